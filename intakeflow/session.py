@@ -85,3 +85,21 @@ def local_path(path: str) -> str:
     """Strip a file: scheme so local helpers can open the path."""
     return path[len("file:"):] if path.startswith("file:") else path
 
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """True when `path` is a folder on its Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def list_subdirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of `path` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]

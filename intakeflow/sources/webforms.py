@@ -9,12 +9,18 @@ over whole columns.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Ship this module's Python helpers to executors by value, so workers need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def parse_object(payload: Column) -> Column:
     """The payload as map<string,string>; null when it is not a JSON object."""

@@ -1,0 +1,33 @@
+"""Keyed tables kept as numbered snapshots, for exactly-once stream merges.
+
+Parquet has no MERGE and a job must not overwrite what it reads, so each
+micro-batch writes a complete new version `v=<batch id>` next to the previous
+ones. A retried batch rewrites its own version, which makes the merge
+idempotent; readers take the newest complete version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ..session import list_subdirs, path_exists
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    out = []
+    for name in list_subdirs(spark, root):
+        if name.startswith("v=") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def latest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The newest complete version (optionally older than `before`), or None."""
+    vs = [v for v in versions(spark, root) if before is None or v < before]
+    if not vs:
+        return None
+    return spark.read.parquet(f"{root}/v={vs[-1]}")
+
+
+def write_version(df: DataFrame, root: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
