@@ -233,3 +233,26 @@ def split_patient_episode(typed: DataFrame, processed_by: Column) -> DataFrame:
         F.col("received_at").alias("ingested_at"),
         processed_by.alias("processed_by"),
         F.inline(kinds))
+
+
+def load_first_wins(batch: DataFrame, target: DataFrame, key: str,
+                    order: Sequence[str]) -> DataFrame:
+    """Rows of `batch` whose key is new to `target`; the first row per key (by `order`) wins.
+
+    Existing keys are never updated. Adds `attempted` (batch rows) and
+    `inserted` (returned rows) to every row. The batch is reduced per key with
+    an aggregate, so a key repeated many times is merged by partial aggregation.
+    """
+    cols = [c for c in batch.columns if c != key]
+    firsts = batch.groupBy(key).agg(
+        F.min_by(F.struct(*cols), F.struct(*order)).alias("_row"))
+    known = target.select(key).distinct()
+    new = firsts.join(known, key, "left_anti").select(key, "_row.*")
+    attempted = batch.agg(F.count(F.lit(1)).alias("attempted"))
+    inserted = new.agg(F.count(F.lit(1)).alias("inserted"))
+    return new.crossJoin(attempted).crossJoin(inserted)
+
+
+def append_rows(df: DataFrame, path: str) -> None:
+    """Append rows to a Parquet table."""
+    df.write.mode("append").parquet(path)
