@@ -47,17 +47,15 @@ def shared_dir(spark: SparkSession) -> str:
     and registered (as in tests); on a cluster an unset value is an error,
     because a machine-local folder is not visible to other executors.
     """
-    value = spark.conf.get(CHECKPOINT_CONF, None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    value = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not value:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder for this job")
-        value = tempfile.mkdtemp(prefix="intakeflow-")
-        spark.conf.set(CHECKPOINT_CONF, value)
-    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="intakeflow-"))
+        value = spark.sparkContext.getCheckpointDir()
+    elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 

@@ -6,11 +6,10 @@ The folder that holds sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
-from intakeflow.session import build_session
+from intakeflow.session import build_session, shared_dir
 
 
 def data_root() -> str:
@@ -22,10 +21,7 @@ def spark():
     session = build_session("local[4]", shuffle_partitions=8, app_name="intakeflow-tests",
                             spark__driver__memory="4g")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="intakeflow-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    shared_dir(session)
     yield session
     session.stop()
 
