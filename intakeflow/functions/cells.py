@@ -13,7 +13,9 @@ from ..presets import clinical
 
 # White space as Python's str.strip() sees it: ASCII blanks and controls, the
 # Unicode space separators, and the line and paragraph separators.
-WS = "[\\s\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]"
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              + "".join(chr(c) for c in range(0x2000, 0x200B))
+              + "\u2028\u2029\u202f\u205f\u3000")
 
 # A decimal number with optional sign and optional fraction; group 1 is the integer part.
 DECIMAL_RE = "^([+-]?[0-9]+)(\\.[0-9]*)?$"
@@ -21,7 +23,7 @@ DECIMAL_RE = "^([+-]?[0-9]+)(\\.[0-9]*)?$"
 
 def strip_ws(c: Column) -> Column:
     """Trim white space (including tabs and non-breaking spaces) from both ends."""
-    return F.regexp_replace(c, f"^{WS}+|{WS}+$", "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def is_missing(c: Column) -> Column:
@@ -40,9 +42,13 @@ def is_decimal(c: Column) -> Column:
 
 
 def integer_part(c: Column) -> Column:
-    """Integer part of a decimal cell as text (truncation toward zero), else null."""
-    t = strip_ws(c)
-    return F.when(t.rlike(DECIMAL_RE), F.regexp_extract(t, DECIMAL_RE, 1))
+    """Integer part of a decimal cell as text (truncation toward zero), else null.
+
+    One regex evaluation: the integer group is non-empty exactly when the
+    trimmed cell is a decimal number.
+    """
+    part = F.regexp_extract(strip_ws(c), DECIMAL_RE, 1)
+    return F.when(part != "", part)
 
 
 def truncated_double(c: Column) -> Column:

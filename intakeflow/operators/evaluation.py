@@ -139,7 +139,7 @@ def best_epoch(history: DataFrame, patience: int = 5) -> DataFrame:
     the non-improvement counter runs over both phases, and the stop epoch is the
     first fine-tune epoch where it reaches `patience`.
     """
-    h = history.dropDuplicates(["run_id", "epoch"])
+    h = history.distinct()
     w_prev = Window.partitionBy("run_id").orderBy("epoch").rowsBetween(
         Window.unboundedPreceding, -1)
     w_upto = Window.partitionBy("run_id").orderBy("epoch").rowsBetween(

@@ -20,7 +20,7 @@ ALERT_COLUMNS = [
 
 
 def unique_events(events: DataFrame) -> DataFrame:
-    return events.dropDuplicates(["event_id"])
+    return events.distinct()
 
 
 def dedup_key(event: Column, correlation_id: Column, level: Column) -> Column:

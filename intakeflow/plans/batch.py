@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ..functions.hashing import set_fingerprint
 from ..operators import intake as ops
 from ..operators.normalize import drop_identifiers
-from ..operators.validation import LINE_KEY, validate_split
+from ..operators.validation import LINE_KEY, distinct_lines, validate_split
 from ..session import cut_lineage, new_run_dir, path_exists
 from ..sources.tables import read_table
 
@@ -84,7 +84,7 @@ def intake_batch_all_job(spark: SparkSession, folder: str, out_dir: str,
                          mode: str = "replace") -> DataFrame:
     """Run the intake over every delivery under `folder`; returns one row per delivery."""
     forms = ops.as_text_cells(read_table(spark, folder, "intake_forms"))
-    validated = cut_lineage(validate_split(forms.dropDuplicates(LINE_KEY)))
+    validated = cut_lineage(validate_split(distinct_lines(forms)))
     catalog = ops.delivery_catalog(validated.drop("reasons", "valid"))
     committed = _committed(spark, out_dir)
     deliveries = cut_lineage(ops.mark_repeats(catalog, committed))

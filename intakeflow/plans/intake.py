@@ -15,9 +15,8 @@ from ..operators.labeling import form_triage_label
 from ..operators.normalize import (coerce_and_clamp as coerce_cells, drop_identifiers,
                                    identifier_report, normalize_categories as normalize_cells,
                                    normalize_multivalue)
-from ..operators.validation import (LINE_KEY, compact, cross_field_warnings,
-                                    enum_reasons, numeric_reasons, pattern_reason_parts,
-                                    required_reasons, validate_split)
+from ..operators.validation import (LINE_KEY, compact, cross_field_warnings, distinct_lines,
+                                    pattern_reason_parts, validate_split, with_reasons)
 from ..presets import clinical
 from ..sources.tables import read_table
 
@@ -29,7 +28,7 @@ def raw_forms(spark: SparkSession, folder: str) -> DataFrame:
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct intake lines (copies merged)."""
-    return raw_forms(spark, folder).dropDuplicates(LINE_KEY)
+    return distinct_lines(raw_forms(spark, folder))
 
 
 def validated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,20 +60,17 @@ def intake_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_required_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Missing required fields of each line as missing_field:<name>."""
-    ls = lines(spark, folder)
-    return ls.select(*LINE_KEY, required_reasons(ls).alias("reasons"))
+    return with_reasons(lines(spark, folder), "required").select(*LINE_KEY, "reasons")
 
 
 def validate_numeric_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Type and inclusive-bound checks of the integer fields of each line."""
-    ls = lines(spark, folder)
-    return ls.select(*LINE_KEY, numeric_reasons(ls).alias("reasons"))
+    return with_reasons(lines(spark, folder), "numeric").select(*LINE_KEY, "reasons")
 
 
 def validate_enum_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Closed-domain checks of the coded fields of each line (exact, untrimmed)."""
-    ls = lines(spark, folder)
-    return ls.select(*LINE_KEY, enum_reasons(ls).alias("reasons"))
+    return with_reasons(lines(spark, folder), "enum").select(*LINE_KEY, "reasons")
 
 
 CORRELATION_ID_PATTERN = "online-[0-9a-f]{12}"

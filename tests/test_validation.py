@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from intakeflow.operators.validation import (cross_field_warnings, enum_reasons, numeric_reasons,
-                                             pattern_reason_parts, compact, validate_split)
+from intakeflow.operators.validation import (compact, cross_field_warnings, pattern_reason_parts,
+                                             validate_split, with_reasons)
 
 from .builders import form_rows
 
@@ -34,8 +34,7 @@ def test_numeric_truncation_and_bounds(spark):
     values = ["0", "120", "120.9", "45.0", "121", "-1", "abc", " 45 ", "\t7\t", "1e2", "NaN",
               "-0.5", "inf"]
     df = form_rows(spark, [{"edad": v} for v in values])
-    got = [r["reasons"] for r in df.select("row_index", numeric_reasons(df).alias("reasons"))
-           .orderBy("row_index").collect()]
+    got = [r["reasons"] for r in with_reasons(df, "numeric").orderBy("row_index").collect()]
     assert got == [[], [], [], [], ["edad:max:120"], ["edad:min:0"], ["edad:type_int"], [], [],
                    ["edad:type_int"], ["edad:missing_value"], [], ["edad:type_int"]]
 
@@ -43,8 +42,7 @@ def test_numeric_truncation_and_bounds(spark):
 def test_enum_is_exact(spark):
     df = form_rows(spark, [{"fumador": "no", "embarazo": "na"}, {"sexo": " F "},
                            {"sexo": "Mujer"}, {"sexo": "f"}, {"fumador": None}, {"sexo": ""}])
-    got = [r["reasons"] for r in df.select("row_index", enum_reasons(df).alias("reasons"))
-           .orderBy("row_index").collect()]
+    got = [r["reasons"] for r in with_reasons(df, "enum").orderBy("row_index").collect()]
     assert got == [[], ["sexo:enum"], ["sexo:enum"], ["sexo:enum"], [], ["sexo:missing_value"]]
 
 
