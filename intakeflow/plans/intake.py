@@ -18,6 +18,7 @@ from ..operators.normalize import (coerce_and_clamp as coerce_cells, drop_identi
 from ..operators.validation import (LINE_KEY, compact, cross_field_warnings, distinct_lines,
                                     pattern_reason_parts, validate_split, with_reasons)
 from ..presets import clinical
+from ..session import cut_lineage
 from ..sources.tables import read_table
 
 
@@ -42,8 +43,13 @@ def _runs(validated: DataFrame) -> DataFrame:
 
 
 def run_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Validated lines of deliveries that load (re-deliveries left out)."""
-    validated = validated_lines(spark, folder)
+    """Validated lines of deliveries that load (re-deliveries left out).
+
+    The validated lines feed both the delivery catalog and the rows themselves,
+    so they are materialised once in the shared checkpoint folder instead of
+    being deduplicated and validated twice.
+    """
+    validated = cut_lineage(validated_lines(spark, folder))
     return validated.join(_runs(validated), ops.DELIVERY, "left_semi")
 
 

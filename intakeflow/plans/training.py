@@ -166,7 +166,7 @@ def importance_audit(spark: SparkSession, folder: str, feature: str = "hora_envi
                     ratio.alias("ratio"), (ratio > threshold).alias("warns"))
 
 
-VERSION_PATTERN = "^(tri|dis|rx)-[a-z0-9]*-?[0-9]{8}-[0-9a-f]{8}$"
+VERSION_PATTERN = "^(tri|dis|rx)-([a-z0-9]+-)?[0-9]{8}-[0-9a-f]{8}$"
 
 
 def model_registry_versions(spark: SparkSession, folder: str) -> DataFrame:
