@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ..presets import clinical
 
+
+
 ALERT_COLUMNS = [
     "dedup_key", "status", "severity", "source_service", "source_event", "source_event_id",
     "correlation_id", "message", "payload", "last_message", "last_payload",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import events as ops
+from ..presets import clinical
 from ..session import new_run_dir
 from ..sources.tables import read_table
 
@@ -79,3 +80,33 @@ def alert_scan_batch(spark: SparkSession, folder: str, as_of: dt.datetime | None
     return snapshot.select("dedup_key", "status", "severity", "source_event", "source_event_id",
                            "correlation_id", "message", "last_message", "first_seen_at",
                            "last_seen_at")
+
+
+def run_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per run for an operations listing: file, start, end, status and counts.
+
+    status is 'failed' when the run logged an error, 'finished' when it reached a
+    terminal event, else 'running'. valid and rejected come from the run's
+    latest validation event; duration is seconds from start to the last
+    terminal event.
+    """
+    ev = ops.unique_events(read_table(spark, folder, "system_events").filter(
+        F.col("correlation_id").isNotNull() & (F.col("correlation_id") != "-")))
+    order = F.struct("timestamp", "event_id")
+    is_start = F.col("event") == "pipeline.run.start"
+    is_validation = F.col("event") == "pipeline.validation.done"
+    terminal = F.col("event").isin(*clinical.TERMINAL_EVENTS)
+    counts = F.from_json("payload", "struct<valid:bigint,rejected:bigint>")
+    g = ev.groupBy("correlation_id").agg(
+        F.max_by(F.get_json_object("payload", "$.file"), F.when(is_start, order)).alias("file"),
+        F.min("timestamp").alias("started_at"),
+        F.max(F.when(terminal, F.col("timestamp"))).alias("ended_at"),
+        F.coalesce(F.bool_or(F.col("level") == "error"), F.lit(False)).alias("_failed"),
+        F.max_by(counts, F.when(is_validation, order)).alias("_counts"))
+    status = (F.when(F.col("_failed"), "failed")
+              .when(F.col("ended_at").isNotNull(), "finished").otherwise("running"))
+    duration = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(1_000_000.0)
+    return g.select("correlation_id", "file", "started_at", "ended_at", status.alias("status"),
+                    F.col("_counts.valid").alias("valid"),
+                    F.col("_counts.rejected").alias("rejected"),
+                    duration.alias("duration_seconds"))

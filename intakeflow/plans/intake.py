@@ -175,6 +175,22 @@ def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
                            (F.col("lines") / F.col("_day_lines")).alias("share")))
 
 
+def reject_counts_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines of each loaded file per reason, with their share of the file's lines.
+
+    Runs as in the run summary (re-deliveries left out); a reason counts once
+    per line. Finds files whose content degrades.
+    """
+    v = run_lines(spark, folder)
+    per_file = v.groupBy("source_file").agg(F.count(F.lit(1)).alias("_file_lines"))
+    reasons = (v.filter(~F.col("valid"))
+                .select("source_file", F.explode(F.array_distinct("reasons")).alias("reason"))
+                .groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("lines")))
+    return (reasons.join(per_file, "source_file")
+                   .select("source_file", "reason", "lines",
+                           (F.col("lines") / F.col("_file_lines")).alias("share")))
+
+
 def _stored_max(df: DataFrame, value) -> DataFrame:
     return df.agg(F.coalesce(F.max(value), F.lit(0)).cast("long").alias("_start"))
 

@@ -79,3 +79,17 @@ def test_triage_model_learns_the_rules(spark, sf0001):
     got = models.triage_training_run(spark, sf0001).first()
     assert got["model_version"].startswith("tri-") and got["test_rows"] > 0
     assert got["accuracy"] > 0.5
+
+
+def test_reject_counts_by_source_match_quarantine(spark, sf0001):
+    from collections import Counter
+
+    from intakeflow.plans import intake
+
+    got = {(r["source_file"], r["reason"]): r["lines"]
+           for r in intake.reject_counts_by_source(spark, sf0001).collect()}
+    expected = Counter()
+    for r in intake.reject_quarantine(spark, sf0001).collect():
+        for reason in set(r["reject_reasons"]):
+            expected[(r["source_file"], reason)] += 1
+    assert got == dict(expected)

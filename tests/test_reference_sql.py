@@ -13,6 +13,7 @@ QUERIES = {
     "event_level_counts": events.event_level_counts,
     "log_search": events.log_search,
     "run_event_timeline": events.run_event_timeline,
+    "run_listing": events.run_listing,
     "latest_episode_per_patient": views.latest_episode_per_patient,
     "latest_prediction_per_patient": views.latest_prediction_per_patient,
     "known_patient_keys": views.known_patient_keys,
