@@ -33,7 +33,8 @@ def dedup_key(event: Column, correlation_id: Column, level: Column) -> Column:
 def timeline(events: DataFrame) -> DataFrame:
     """Per run: event names in time order, count, first and last time, finished, failed."""
     runs = unique_events(events.filter(F.col("correlation_id").isNotNull()
-                                       & (F.col("correlation_id") != "-")))
+                                       & (F.col("correlation_id") != "-"))
+                         .select("event_id", "timestamp", "event", "level", "correlation_id"))
     g = runs.groupBy("correlation_id").agg(
         F.sort_array(F.collect_list(F.struct("timestamp", "event_id", "event"))).alias("_ev"),
         F.count(F.lit(1)).alias("event_count"),

@@ -42,7 +42,7 @@ def _committed_rows(spark: SparkSession, out_dir: str, table: str,
     if committed is None or not path_exists(spark, path):
         return None
     batches = committed.select("batch_id").distinct()
-    return spark.read.parquet(path).join(F.broadcast(batches), "batch_id", "left_semi")
+    return spark.read.parquet(path).join(batches, "batch_id", "left_semi")
 
 
 def _start(values: list[DataFrame]) -> DataFrame:

@@ -35,8 +35,8 @@ def log_search(spark: SparkSession, folder: str, service: str = "pipeline",
     ev = read_table(spark, folder, "system_events").filter(
         (F.col("service") == service) & F.col("message").contains(substring)
         & (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
-    return ops.unique_events(ev).select("event_id", "timestamp", "event", "level",
-                                        "correlation_id", "message")
+    cols = ["event_id", "timestamp", "event", "level", "correlation_id", "message"]
+    return ops.unique_events(ev.select(*cols))
 
 
 def alert_scan(events: DataFrame, stored: DataFrame, as_of: dt.datetime | None = None,

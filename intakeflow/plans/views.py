@@ -70,16 +70,37 @@ def patient_listing_page(spark: SparkSession, folder: str, limit: int = 50, offs
     """One newest-first page of the listing after the class filter, with the total count.
 
     The page is a top-k (offset + limit rows), never a global sort; the total is
-    a separate count joined as one row.
+    a separate count joined as one row. Without a class filter the page is
+    taken from the patient table first, and only the page's keys (at most 500,
+    broadcast) are looked up in the episode and prediction logs.
     """
     if not 1 <= limit <= 500:
         raise ValueError("limit must be between 1 and 500")
     if offset < 0:
         raise ValueError("offset must not be negative")
-    rows = patient_overview(spark, folder, triage_class_filter)
     order = [F.desc_nulls_last("ingested_at"), F.desc("pseudo_id")]
-    page = rows.orderBy(*order).offset(offset).limit(limit)
-    total = rows.agg(F.count(F.lit(1)).alias("total"))
+    if triage_class_filter is None:
+        patients = _t(spark, folder, "patients")
+        page_keys = (patients.select("pseudo_id", "ingested_at").orderBy(*order)
+                     .offset(offset).limit(limit))
+        keys = F.broadcast(page_keys.select("pseudo_id"))
+        rows = ops.overview(
+            patients.join(keys, "pseudo_id", "left_semi"),
+            _t(spark, folder, "episodes").join(
+                keys.withColumnRenamed("pseudo_id", "paciente_pseudo_id"),
+                "paciente_pseudo_id", "left_semi"),
+            _t(spark, folder, "triage_predictions").join(
+                keys.withColumnRenamed("pseudo_id", "patient_pseudo_id"),
+                "patient_pseudo_id", "left_semi"),
+            _t(spark, folder, "disease_predictions").join(
+                keys.withColumnRenamed("pseudo_id", "patient_pseudo_id"),
+                "patient_pseudo_id", "left_semi"))
+        page = rows
+        total = patients.agg(F.count(F.lit(1)).alias("total"))
+    else:
+        rows = patient_overview(spark, folder, triage_class_filter)
+        page = rows.orderBy(*order).offset(offset).limit(limit)
+        total = rows.agg(F.count(F.lit(1)).alias("total"))
     w = Window.orderBy(*order)
     return (page.withColumn("position", F.row_number().over(w) + F.lit(offset))
                 .crossJoin(total)

@@ -93,3 +93,21 @@ def test_reject_counts_by_source_match_quarantine(spark, sf0001):
         for reason in set(r["reject_reasons"]):
             expected[(r["source_file"], reason)] += 1
     assert got == dict(expected)
+
+
+def test_listing_page_with_and_without_filter_agree(spark, sf0001):
+    from intakeflow.plans import views
+
+    overview = views.patient_overview(spark, sf0001).collect()
+    ordered = sorted(overview, key=lambda r: (r["ingested_at"], r["pseudo_id"]), reverse=True)
+    page = views.patient_listing_page(spark, sf0001, limit=7, offset=3).orderBy("position").collect()
+    assert [r["pseudo_id"] for r in page] == [r["pseudo_id"] for r in ordered[3:10]]
+    assert [r["triage_class"] for r in page] == [r["triage_class"] for r in ordered[3:10]]
+    assert [r["position"] for r in page] == list(range(4, 11))
+    assert all(r["total"] == len(overview) for r in page)
+    alta = [r for r in ordered if r["triage_class"] == "Alta"]
+    filtered = views.patient_listing_page(spark, sf0001, limit=5, triage_class_filter="Alta") \
+        .orderBy("position").collect()
+    assert [r["pseudo_id"] for r in filtered] == [r["pseudo_id"] for r in alta[:5]]
+    assert all(r["total"] == len(alta) for r in filtered)
+    assert views.patient_listing_page(spark, sf0001, offset=10 ** 6).count() == 0
