@@ -271,10 +271,12 @@ def episode_scoring_batch(spark: SparkSession, folder: str,
     _, out_dir = episode_scoring_job(spark, folder, None, models_available)
     t = spark.read.parquet(f"{out_dir}/triage_predictions")
     d = spark.read.parquet(f"{out_dir}/disease_predictions")
-    return (t.select("admission_id", "patient_pseudo_id", "triage_status", "probabilities",
-                     "predicted_class")
-            .join(d.select("admission_id", F.col("inference_status").alias("disease_status"),
-                           "differential"), "admission_id"))
+    joined = (t.select("admission_id", "patient_pseudo_id", "triage_status", "probabilities",
+                       "predicted_class")
+              .join(d.select("admission_id", F.col("inference_status").alias("disease_status"),
+                             "differential"), "admission_id"))
+    return joined.select("admission_id", "patient_pseudo_id", "triage_status", "disease_status",
+                         "probabilities", "predicted_class", "differential")
 
 
 def rule_agreement(scored: DataFrame) -> DataFrame:
