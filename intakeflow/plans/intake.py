@@ -7,7 +7,7 @@ a lazy DataFrame. Distinct lines are computed once per plan: rows equal in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import intake as ops
@@ -164,15 +164,23 @@ def reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected lines per reason and UTC day, with their share of the day's lines."""
-    v = validated_lines(spark, folder).withColumn("report_date", F.to_date("received_at"))
-    per_day = v.groupBy("report_date").agg(F.count(F.lit(1)).alias("_day_lines"))
-    reasons = (v.filter(~F.col("valid"))
-                .select("report_date", F.explode(F.array_distinct("reasons")).alias("reason"))
-                .groupBy("report_date", "reason").agg(F.count(F.lit(1)).alias("lines")))
-    return (reasons.join(per_day, "report_date")
-                   .select("report_date", "reason", "lines",
-                           (F.col("lines") / F.col("_day_lines")).alias("share")))
+    """Rejected lines per reason and UTC day, with their share of the day's lines.
+
+    One pass: every line contributes a day-total marker plus each of its
+    distinct reasons; one aggregate counts both, and the day total reaches its
+    reasons through a window over the (small) per-day groups, with no join.
+    """
+    marker = F.lit("\u0000lines")
+    v = validated_lines(spark, folder)
+    tagged = v.select(F.to_date("received_at").alias("report_date"),
+                      F.explode(F.concat(F.array(marker), F.array_distinct("reasons")))
+                      .alias("reason"))
+    counts = tagged.groupBy("report_date", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    day = F.max(F.when(F.col("reason") == marker, F.col("lines"))).over(
+        Window.partitionBy("report_date"))
+    return (counts.withColumn("_day_lines", day).filter(F.col("reason") != marker)
+                  .select("report_date", "reason", "lines",
+                          (F.col("lines") / F.col("_day_lines")).alias("share")))
 
 
 def reject_counts_by_source(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from ..operators.labeling import form_triage_label
 from ..operators.ranking import bucketed_rank
 from ..operators.views import with_differential, with_triage_decision
 from ..presets import clinical
-from ..session import new_run_dir
+from ..session import cut_lineage, new_run_dir
 from .training import split_dataset
 from .views import model_input_assembly
 
@@ -109,9 +109,10 @@ def _run(spark, folder, task, label, labels, weight, prefix, out_dir, params, pr
     version = register_model(spark, out_dir, task, prefix, model,
                              dict(ops.DEFAULT_FOREST, **(params or {})), metrics,
                              train.select("sample_id", label, "features"))
-    summary = ev.quality_summary(per_class, labels[0]).withColumn("model_version",
-                                                                   F.lit(version))
-    data.unpersist()
+    summary = cut_lineage(ev.quality_summary(per_class, labels[0]).withColumn(
+        "model_version", F.lit(version)))
+    for cached in (per_class, matrix, data):
+        cached.unpersist()
     return summary
 
 
@@ -153,7 +154,8 @@ def triage_cross_validation(spark: SparkSession, folder: str, k: int = 5,
     folds = rows[0]
     for r in rows[1:]:
         folds = folds.unionByName(r)
-    folds = folds.cache()
+    folds = cut_lineage(folds)
+    s.unpersist()
     mean = folds.agg(F.lit(0).alias("fold"), F.sum("rows").alias("rows"),
                      F.avg("accuracy").alias("accuracy"), F.avg("macro_f1").alias("macro_f1"),
                      F.stddev_samp("accuracy").alias("acc_std"),
@@ -200,7 +202,9 @@ def permutation_importance(spark: SparkSession, folder: str, repeats: int = 10,
     out = (acc.crossJoin(base).groupBy("fi", "feature").agg(
         (F.first("baseline") - F.avg("acc")).alias("importance"),
         F.coalesce(F.stddev_pop("acc"), F.lit(0.0)).alias("std")))
-    return out.select("feature", "importance", "std")
+    out = cut_lineage(out.select("feature", "importance", "std"))
+    data.unpersist()
+    return out
 
 
 def episode_scoring_job(spark: SparkSession, folder: str, out_dir: str | None = None,
@@ -262,6 +266,8 @@ def episode_scoring_job(spark: SparkSession, folder: str, out_dir: str | None =
         F.current_timestamp().alias("ingested_at"),
         F.concat(F.lit("pipeline:"), F.col("_run")).alias("processed_by"),
     ).write.mode("append").parquet(f"{out_dir}/disease_predictions")
+    if models_available:
+        data.unpersist()
     return scored, out_dir
 
 

@@ -111,3 +111,20 @@ def test_listing_page_with_and_without_filter_agree(spark, sf0001):
     assert [r["pseudo_id"] for r in filtered] == [r["pseudo_id"] for r in alta[:5]]
     assert all(r["total"] == len(alta) for r in filtered)
     assert views.patient_listing_page(spark, sf0001, offset=10 ** 6).count() == 0
+
+
+def test_reject_reason_counts_brute_force(spark, sf0001):
+    from collections import Counter
+
+    from intakeflow.plans import intake
+
+    lines = intake.validate_and_split(spark, sf0001).collect()
+    per_day = Counter(r["received_at"].date() for r in lines)
+    expected = Counter()
+    for r in lines:
+        for reason in set(r["reasons"]):
+            expected[(r["received_at"].date(), reason)] += 1
+    got = intake.reject_reason_counts(spark, sf0001).collect()
+    assert {(r["report_date"], r["reason"]): r["lines"] for r in got} == dict(expected)
+    for r in got:
+        assert abs(r["share"] - r["lines"] / per_day[r["report_date"]]) < 1e-12
