@@ -290,3 +290,28 @@ def rule_agreement(scored: DataFrame) -> DataFrame:
     return scored.agg(F.avg((F.col("predicted_class") == form_triage_label()).cast("double"))
                       .alias("agreement"))
 
+
+
+def fit_current_models(spark: SparkSession, folder: str, params: dict | None = None):
+    """Fit the encoder and both tabular models on the training split, for online scoring.
+
+    Returns (encoder frame, triage model, disease model, version tag). The
+    encoder is one small row; it is materialised so scoring never refits it.
+    """
+    split = split_dataset(spark, folder)
+    encoder = cut_lineage(ops.fit_encoder(split.filter(F.col("split") == "train")))
+    train = ops.encode(split.filter(F.col("split") == "train"), encoder)
+    t_model = ops.train_forest(train, "target", clinical.TRIAGE_LABELS, params=params)
+    d_model = ops.train_forest(train, "disease_target", clinical.DISEASE_LABELS, params=params)
+    version = ops.version_suffix(dict(ops.DEFAULT_FOREST, **(params or {})), "online")
+    return encoder, t_model, d_model, version
+
+
+def score_forms(forms: DataFrame, encoder: DataFrame, t_model, d_model) -> DataFrame:
+    """Triage probabilities, class and condition differential for typed forms."""
+    enc = ops.encode(forms, encoder)
+    t = with_triage_decision(ops.predict(t_model, enc, clinical.TRIAGE_LABELS, TRIAGE_KEYS)
+                             .drop("predicted"))
+    d = ops.predict(d_model, t.withColumnRenamed("probabilities", "triage_probabilities"),
+                    clinical.DISEASE_LABELS).drop("predicted")
+    return with_differential(d.withColumnRenamed("probabilities", "scores")).drop("features")

@@ -4,7 +4,7 @@ Each micro-batch lands the raw submissions, applies the form contract and
 validation, merges one outcome per correlation id into the outcome table
 (keeping the earliest arrival, so retries and late copies never give a second
 outcome), quarantines rejects, loads accepted forms as patient and episode rows
-and appends pending prediction records. Side tables are written under
+and appends prediction records: scored when models are supplied, else pending. Side tables are written under
 `batch_id=<n>` folders with overwrite, so a retried micro-batch replaces its own
 output instead of duplicating it.
 """
@@ -30,10 +30,10 @@ def outcomes(contracted: DataFrame, scored: bool = False) -> DataFrame:
         "outcome", F.when(F.col("accepted"), done).otherwise(F.lit("rejected")))
 
 
-def batch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+def batch_outcomes(spark: SparkSession, folder: str, scored: bool = False) -> DataFrame:
     """The outcome table computed in one batch pass over the whole table."""
     subs = first_submissions(read_table(spark, folder, "web_forms"))
-    return outcomes(apply_form_contract(subs)).select(*OUTCOME_COLUMNS)
+    return outcomes(apply_form_contract(subs), scored).select(*OUTCOME_COLUMNS)
 
 
 def _side_path(out_dir: str, table: str, batch_id: int) -> str:
@@ -41,8 +41,12 @@ def _side_path(out_dir: str, table: str, batch_id: int) -> str:
 
 
 def run_online_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
-                      max_files_per_trigger: int | None = None) -> str:
-    """Process every available submission, then stop; restart resumes from the checkpoint."""
+                      max_files_per_trigger: int | None = None, models=None) -> str:
+    """Process every available submission, then stop; restart resumes from the checkpoint.
+
+    `models` is (encoder, triage model, disease model, version) from
+    `fit_current_models`; without it accepted forms stay pending_triage.
+    """
     out_dir = out_dir or new_run_dir(spark, "online-intake")
     root = f"{out_dir}/outcomes"
     patients = read_table(spark, folder, "patients")
@@ -62,9 +66,10 @@ def run_online_stream(spark: SparkSession, folder: str, out_dir: str | None = No
         else:
             firsts = firsts.withColumn("_known_at", F.lit(None).cast("timestamp"))
             is_new = F.lit(True)
-        contracted = outcomes(apply_form_contract(firsts)).withColumn("_new", is_new).persist()
+        contracted = outcomes(apply_form_contract(firsts), models is not None).withColumn(
+            "_new", is_new).persist()
         fresh = contracted.filter("_new")
-        _write_side_tables(spark, fresh, out_dir, batch_id, patients)
+        _write_side_tables(spark, fresh, out_dir, batch_id, patients, models)
         changed = contracted.select(*OUTCOME_COLUMNS)
         if previous is not None:
             merged = previous.join(changed.select("correlation_id"), "correlation_id",
@@ -95,7 +100,7 @@ def _stored_patient_max(spark: SparkSession, out_dir: str, patients: DataFrame,
 
 
 def _write_side_tables(spark, fresh: DataFrame, out_dir: str, batch_id: int,
-                       patients: DataFrame) -> None:
+                       patients: DataFrame, models=None) -> None:
     rejected = fresh.filter(~F.col("accepted"))
     rejected.select(
         F.lit("paciente").alias("entity"), F.lit("formulario_web").alias("source_file"),
@@ -124,19 +129,34 @@ def _write_side_tables(spark, fresh: DataFrame, out_dir: str, batch_id: int,
                     "intensidad_dolor", "fiebre_subjetiva", "dificultad_respiratoria_subjetiva",
                     "tos", "contacto_covid_reciente", "hora_envio", *lineage).write.mode(
         "overwrite").parquet(_side_path(out_dir, "episodes", batch_id))
-    numbered.select(F.col("correlation_id").alias("prediction_id"),
-                    F.col("pseudo_id").alias("patient_pseudo_id"),
-                    F.lit(None).cast("map<string,double>").alias("probabilities"),
-                    F.lit(None).cast("string").alias("model_version"),
-                    F.lit("pending_triage").alias("triage_status"), "correlation_id",
-                    *lineage).write.mode("overwrite").parquet(
+    if models is not None:
+        from ..plans.models import score_forms
+
+        encoder, t_model, d_model, version = models
+        scored = score_forms(numbered, encoder, t_model, d_model)
+        triage = [F.col("triage_probabilities").alias("probabilities"), "predicted_class",
+                  F.lit(f"tri-online-{version}").alias("model_version"),
+                  F.lit("completed").alias("triage_status")]
+        disease = [F.col("scores"), "differential",
+                   F.lit(f"dis-online-{version}").alias("model_version"),
+                   F.lit("completed").alias("inference_status")]
+    else:
+        scored = numbered
+        triage = [F.lit(None).cast("map<string,double>").alias("probabilities"),
+                  F.lit(None).cast("string").alias("predicted_class"),
+                  F.lit(None).cast("string").alias("model_version"),
+                  F.lit("pending_triage").alias("triage_status")]
+        disease = [F.lit(None).cast("map<string,double>").alias("scores"),
+                   F.lit(None).cast("array<string>").alias("differential"),
+                   F.lit(None).cast("string").alias("model_version"),
+                   F.lit("pending_disease").alias("inference_status")]
+    scored.select(F.col("correlation_id").alias("prediction_id"),
+                  F.col("pseudo_id").alias("patient_pseudo_id"), *triage, "correlation_id",
+                  *lineage).write.mode("overwrite").parquet(
         _side_path(out_dir, "triage_predictions", batch_id))
-    numbered.select(F.col("correlation_id").alias("prediction_id"),
-                    F.col("pseudo_id").alias("patient_pseudo_id"),
-                    F.lit(None).cast("map<string,double>").alias("scores"),
-                    F.lit(None).cast("string").alias("model_version"),
-                    F.lit("pending_disease").alias("inference_status"), "correlation_id",
-                    *lineage).write.mode("overwrite").parquet(
+    scored.select(F.col("correlation_id").alias("prediction_id"),
+                  F.col("pseudo_id").alias("patient_pseudo_id"), *disease, "correlation_id",
+                  *lineage).write.mode("overwrite").parquet(
         _side_path(out_dir, "disease_predictions", batch_id))
     numbered.unpersist()
 
@@ -150,6 +170,15 @@ def current_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     return snap.select(*OUTCOME_COLUMNS)
 
 
-def intake_online_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """One outcome per web submission after the stream has read everything available."""
-    return current_outcomes(spark, run_online_stream(spark, folder))
+def intake_online_stream(spark: SparkSession, folder: str, score: bool = True) -> DataFrame:
+    """One outcome per web submission after the stream has read everything available.
+
+    With `score`, both tabular models are fitted once on the labelled set before
+    the stream starts and accepted forms are scored as they arrive ('completed').
+    """
+    models = None
+    if score:
+        from ..plans.models import fit_current_models
+
+        models = fit_current_models(spark, folder)
+    return current_outcomes(spark, run_online_stream(spark, folder, models=models))

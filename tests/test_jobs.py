@@ -128,3 +128,20 @@ def test_reject_reason_counts_brute_force(spark, sf0001):
     assert {(r["report_date"], r["reason"]): r["lines"] for r in got} == dict(expected)
     for r in got:
         assert abs(r["share"] - r["lines"] / per_day[r["report_date"]]) < 1e-12
+
+
+def test_online_stream_scores_accepted_forms(spark, sf0001):
+    from intakeflow.plans.models import fit_current_models
+
+    out = online_intake.run_online_stream(spark, sf0001, models=fit_current_models(spark, sf0001))
+    outcomes = online_intake.current_outcomes(spark, out)
+    assert outcomes.exceptAll(online_intake.batch_outcomes(spark, sf0001, scored=True)).count() == 0
+    accepted = outcomes.filter("accepted").count()
+    triage = spark.read.parquet(f"{out}/triage_predictions").collect()
+    disease = spark.read.parquet(f"{out}/disease_predictions").collect()
+    assert len(triage) == len(disease) == accepted
+    for r in triage:
+        assert r["triage_status"] == "completed"
+        assert abs(sum(r["probabilities"].values()) - 1.0) < 1e-6
+        assert r["predicted_class"] in ("Alta", "Media", "Baja")
+    assert all(1 <= len(r["differential"]) <= 3 for r in disease)
