@@ -29,15 +29,34 @@ def bucketed_rank(df: DataFrame, order: Sequence[Column], buckets: Sequence[Colu
     bucket_names = [f"_b{i}" for i in range(len(buckets))]
     keyed = df.select("*", *[b.alias(n) for b, n in zip(buckets, bucket_names)])
     counts = keyed.groupBy(*group, *bucket_names).agg(F.count(F.lit(1)).alias("_n"))
-    w_prev = (Window.partitionBy(*group).orderBy(*bucket_names)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    w_all = Window.partitionBy(*group)
     join_keys = group + bucket_names
-    offsets = counts.select(
-        *[F.col(k).alias(f"_o{k}") for k in join_keys],
-        F.coalesce(F.sum("_n").over(w_prev), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(w_all).alias(size_col),
-    )
+    if len(bucket_names) == 1:
+        w_prev = (Window.partitionBy(*group).orderBy(*bucket_names)
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        staged = counts.select(
+            *join_keys, F.coalesce(F.sum("_n").over(w_prev), F.lit(0)).alias("_offset"),
+            F.sum("_n").over(Window.partitionBy(*group)).alias(size_col))
+    else:
+        # Two-level prefix sum: only the coarse keys (all but the last bucket
+        # column) are ordered per group; fine buckets are offset within their
+        # coarse key in parallel.
+        coarse, fine = bucket_names[:-1], bucket_names[-1]
+        totals = counts.groupBy(*group, *coarse).agg(F.sum("_n").alias("_cn"))
+        w_coarse = (Window.partitionBy(*group).orderBy(*coarse)
+                    .rowsBetween(Window.unboundedPreceding, -1))
+        totals = totals.select(
+            *[F.col(k).alias(f"_t{k}") for k in group + coarse],
+            F.coalesce(F.sum("_cn").over(w_coarse), F.lit(0)).alias("_coarse_offset"),
+            F.sum("_cn").over(Window.partitionBy(*group)).alias(size_col))
+        w_fine = (Window.partitionBy(*group, *coarse).orderBy(fine)
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        fine_offsets = counts.withColumn("_fine_offset",
+                                         F.coalesce(F.sum("_n").over(w_fine), F.lit(0)))
+        link = [fine_offsets[k].eqNullSafe(totals[f"_t{k}"]) for k in group + coarse]
+        staged = fine_offsets.join(totals, link).select(
+            *join_keys, (F.col("_coarse_offset") + F.col("_fine_offset")).alias("_offset"),
+            size_col)
+    offsets = staged.select(*[F.col(k).alias(f"_o{k}") for k in join_keys], "_offset", size_col)
     cond = [keyed[k].eqNullSafe(offsets[f"_o{k}"]) for k in join_keys]
     joined = keyed.join(offsets, cond, "inner").drop(*[f"_o{k}" for k in join_keys])
     w_bucket = Window.partitionBy(*join_keys).orderBy(*order)
