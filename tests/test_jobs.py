@@ -145,3 +145,37 @@ def test_online_stream_scores_accepted_forms(spark, sf0001):
         assert abs(sum(r["probabilities"].values()) - 1.0) < 1e-6
         assert r["predicted_class"] in ("Alta", "Media", "Baja")
     assert all(1 <= len(r["differential"]) <= 3 for r in disease)
+
+
+def test_landing_bodies_and_invalid_json_match_python(spark, sf0001):
+    import json
+
+    from intakeflow.plans import online
+
+    web = spark.read.parquet(f"{sf0001}/web_forms.parquet")
+
+    def as_object(text):
+        try:
+            value = json.loads(text)
+        except ValueError:
+            return None
+        return value if isinstance(value, dict) else None
+
+    landed = online.landing_rows(web).collect()
+    payloads = {(r["correlation_id"], r["payload"]) for r in web.collect()}
+    by_key = {}
+    for cid, payload in payloads:
+        obj = as_object(payload)
+        body = json.dumps(obj, ensure_ascii=False, sort_keys=True) if obj is not None else payload
+        by_key[(cid, body)] = obj is not None
+    assert len(landed) == len(by_key)
+    for r in landed:
+        assert by_key[(r["correlation_id"], r["body"])] == r["parsed"]
+        day = r["received_at"].strftime("%Y/%m/%d")
+        assert r["landing_path"] == f"online/{day}/{r['correlation_id']}.json"
+    contract = {r["correlation_id"]: r for r in online.web_form_contract(spark, sf0001).collect()}
+    firsts = {r["correlation_id"]: r["payload"]
+              for r in online.first_submissions(web).collect()}
+    for cid, payload in firsts.items():
+        invalid = contract[cid]["reasons"] == ["invalid_json"]
+        assert invalid == (as_object(payload) is None)
