@@ -179,3 +179,31 @@ def test_landing_bodies_and_invalid_json_match_python(spark, sf0001):
     for cid, payload in firsts.items():
         invalid = contract[cid]["reasons"] == ["invalid_json"]
         assert invalid == (as_object(payload) is None)
+
+
+def test_file_catalog_repeats_match_content_sets(spark):
+    import os
+    from collections import defaultdict
+
+    from intakeflow.plans import intake
+
+    from .conftest import data_root
+
+    path = os.path.join(data_root(), "sf0.1")
+    content = defaultdict(set)
+    for r in intake.lines(spark, path).collect():
+        cells = tuple(v for k, v in sorted(r.asDict().items())
+                      if k not in ("source_file", "received_at"))
+        content[(r["source_file"], r["received_at"])].add(cells)
+    got = {(r["source_file"], r["received_at"]): r for r in intake.file_catalog(spark, path).collect()}
+    assert got.keys() == content.keys()
+    for (source, received), rows in content.items():
+        same = [t for (s, t), other in content.items() if s == source and other == rows]
+        first = min(same)
+        r = got[(source, received)]
+        assert r["lines"] == len(rows)
+        assert r["first_delivery"] == first and r["repeat"] == (received > first)
+        for (s, t), other in content.items():
+            if s == source and t != received:
+                assert (other == rows) == (got[(s, t)]["fingerprint"] == r["fingerprint"])
+    assert any(r["repeat"] for r in got.values())
