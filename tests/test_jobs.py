@@ -207,3 +207,31 @@ def test_file_catalog_repeats_match_content_sets(spark):
             if s == source and t != received:
                 assert (other == rows) == (got[(s, t)]["fingerprint"] == r["fingerprint"])
     assert any(r["repeat"] for r in got.values())
+
+
+def test_batch_report_agrees_with_catalog_and_validation(spark):
+    import os
+    from collections import Counter
+
+    from intakeflow.plans import intake
+
+    from .conftest import data_root
+
+    path = os.path.join(data_root(), "sf0.1")
+    out = new_run_dir(spark, "test-intake-sf01")
+    report = {(r["source_file"], r["received_at"]): r
+              for r in batch.intake_batch_all_job(spark, path, out).collect()}
+    repeats = {(r["source_file"], r["received_at"]): r["repeat"]
+               for r in intake.file_catalog(spark, path).collect()}
+    counts = Counter()
+    for r in intake.validate_and_split(spark, path).collect():
+        counts[(r["source_file"], r["received_at"], r["valid"])] += 1
+    assert report.keys() == repeats.keys()
+    for key, r in report.items():
+        assert r["skipped"] == repeats[key]
+        assert r["valid"] == counts[(*key, True)] and r["rejected"] == counts[(*key, False)]
+        assert r["patients_inserted"] == (0 if r["skipped"] else r["valid"])
+    loaded = sum(r["patients_inserted"] for r in report.values())
+    assert spark.read.parquet(f"{out}/patients").count() == loaded
+    assert spark.read.parquet(f"{out}/rejects").count() == sum(
+        r["rejected"] for r in report.values() if not r["skipped"])
