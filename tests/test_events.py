@@ -77,3 +77,34 @@ def test_audit_events_order_and_levels(spark):
         "pipeline.run.start", "pipeline.validation.done", "pipeline.transformation.done",
         "pipeline.loading.done", "pipeline.rejects.persisted", "pipeline.run.end"]
     assert got[1]["level"] == "warning" and got[1]["records"] == 2
+
+
+def test_alert_scan_matches_python_merge(spark):
+    import os
+
+    from intakeflow.plans.events import alert_scan_batch
+
+    from .conftest import data_root
+
+    path = os.path.join(data_root(), "sf0.01")
+    events = {r["event_id"]: r for r in spark.read.parquet(f"{path}/system_events.parquet").collect()}
+    stored = {r["dedup_key"]: r.asDict() for r in spark.read.parquet(f"{path}/alerts.parquet").collect()}
+    as_of = max(r["timestamp"] for r in events.values())
+    start = as_of - dt.timedelta(minutes=10)
+    scanned = sorted((r for r in events.values()
+                      if r["level"] in ("warning", "error") and start <= r["timestamp"] <= as_of),
+                     key=lambda r: (r["timestamp"], r["event_id"]))
+    expected = {k: dict(v) for k, v in stored.items()}
+    for r in scanned:
+        key = f"{r['event'] or 'unknown'}:{r['correlation_id'] or '-'}:{r['level']}"
+        if key not in expected:
+            expected[key] = {"status": "open", "source_event_id": r["event_id"],
+                             "message": r["message"] or "", "first_seen_at": r["timestamp"]}
+        expected[key]["last_message"] = r["message"]
+        expected[key]["last_seen_at"] = r["timestamp"]
+    got = {r["dedup_key"]: r for r in alert_scan_batch(spark, path).collect()}
+    assert got.keys() == expected.keys()
+    for key, want in expected.items():
+        for field in ("status", "source_event_id", "message", "first_seen_at", "last_message",
+                      "last_seen_at"):
+            assert got[key][field] == want[field], (key, field)
