@@ -64,3 +64,33 @@ def test_plan_has_no_python_udf(spark):
     plan = with_triage_decision(df).select(F.col("predicted_class"))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_decisions_match_python_on_stored_records(spark):
+    import os
+
+    from intakeflow.plans import views
+
+    from .conftest import data_root
+
+    path = os.path.join(data_root(), "sf0.01")
+    severity = {"Alta": 3, "Media": 2, "Baja": 1}
+    names = {"alta": "Alta", "media": "Media", "baja": "Baja"}
+    records = {r["prediction_id"]: r for r in
+               spark.read.parquet(f"{path}/triage_predictions.parquet").collect()}
+    for r in views.triage_decision(spark, path).collect():
+        probs = records[r["prediction_id"]]["probabilities"]
+        if probs is None:
+            assert r["predicted_class"] is None
+            continue
+        top = max(probs.values())
+        near = [names[k] for k, p in probs.items() if k in names and p >= top - 1e-9]
+        assert r["predicted_class"] == max(near, key=severity.get)
+        assert r["low_confidence"] == (top < 0.5)
+    scores = {r["prediction_id"]: r["scores"] for r in
+              spark.read.parquet(f"{path}/disease_predictions.parquet").collect()}
+    for r in views.differential_topk(spark, path).collect():
+        ranked = sorted(scores[r["prediction_id"]].items(), key=lambda kv: (-kv[1], kv[0]))
+        kept = [ranked[0]] + [kv for kv in ranked[1:3] if kv[1] >= 0.7 * ranked[0][1]]
+        assert r["differential"] == [k for k, _ in kept]
+        assert r["low_confidence"] == (ranked[0][1] < 0.4)
