@@ -118,3 +118,15 @@ def identifier_report(df: DataFrame, denylist=clinical.IDENTIFIER_DENYLIST) -> D
     counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"c{i}") for i, c in enumerate(dropped)])
     stack = ", ".join(f"'{c}', c{i}" for i, c in enumerate(dropped))
     return counts.selectExpr(f"stack({len(dropped)}, {stack}) AS (column_name, non_null_cells)")
+
+
+def identifier_warning_events(report: DataFrame, correlation_id: str = "-") -> DataFrame:
+    """One warning event per dropped identifier column (rows of `identifier_report`)."""
+    return report.select(
+        F.current_timestamp().alias("timestamp"),
+        F.lit("pipeline").alias("service"),
+        F.lit("pipeline.transformation.identifier_dropped").alias("event"),
+        F.lit("warning").alias("level"),
+        F.lit(correlation_id).alias("correlation_id"),
+        F.concat(F.lit("Identifier column dropped: "), F.col("column_name")).alias("message"),
+        F.to_json(F.struct("column_name", "non_null_cells")).alias("payload"))

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import set_fingerprint
 from ..operators import intake as ops
-from ..operators.normalize import drop_identifiers
+from ..operators.normalize import (drop_identifiers, identifier_report,
+                                   identifier_warning_events)
 from ..operators.validation import LINE_KEY, distinct_lines, validate_split
 from ..session import cut_lineage, new_run_dir, path_exists
 from ..sources.tables import read_table
@@ -108,6 +109,10 @@ def intake_batch_all_job(spark: SparkSession, folder: str, out_dir: str,
 
 def _load(spark, validated, pending, committed, folder, out_dir, batch_id, mode) -> None:
     lines = validated.join(pending.select(*ops.DELIVERY), ops.DELIVERY, "left_semi")
+    _, dropped = drop_identifiers(lines)
+    if dropped:
+        warnings = identifier_warning_events(identifier_report(lines), f"batch-{batch_id}")
+        _write(warnings, out_dir, "identifier_events", batch_id)
     lines, _ = drop_identifiers(lines)
     rejected = ops.quarantine_rows(lines.filter(~F.col("valid")))
     _write(rejected, out_dir, "rejects", batch_id)

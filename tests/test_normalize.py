@@ -54,3 +54,15 @@ def test_identifier_columns_are_dropped(spark):
     cleaned, dropped = drop_identifiers(df)
     assert dropped == ["Nombre"]
     assert "Nombre" not in cleaned.columns and "edad" in cleaned.columns
+
+
+def test_one_warning_event_per_dropped_column(spark):
+    from intakeflow.operators.normalize import identifier_report, identifier_warning_events
+
+    # Names and phone numbers here are made up for the test.
+    df = form_rows(spark, [{"nombre": "made-up name"}, {"nombre": None}]).withColumn(
+        "Telefono", F.lit("000 000 000"))
+    report = {r["column_name"]: r["non_null_cells"] for r in identifier_report(df).collect()}
+    assert report == {"nombre": 1, "Telefono": 2}
+    events = identifier_warning_events(identifier_report(df)).collect()
+    assert len(events) == 2 and all(e["level"] == "warning" for e in events)
