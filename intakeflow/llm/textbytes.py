@@ -21,6 +21,11 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTES = np.random.Generator(np.random.PCG64(20260101)).integers(1, 1 << 63, 256, dtype=np.uint64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Kinds of byte: 0 space, 1 letter (all beyond ASCII count as such), 2 digit, 3 other mark.
+KINDS = np.full(256, 3, np.uint8)
+KINDS[_SPACE] = 0
+KINDS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = 1
+KINDS[48:58] = 2
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _powers: dict[str, np.ndarray] = {}
@@ -102,16 +107,18 @@ class Texts:
         return np.diff(sums[self.offsets])
 
     def words(self) -> "Words":
-        inside = np.zeros(len(self.data) + 2, bool)
-        np.logical_not(_SPACE[self.data], out=inside[1:-1])
-        change = inside[1:] != inside[:-1]
-        # A word also ends where its text ends: the next text may go on without a space.
-        cuts = self.offsets[1:-1]
-        cuts = np.unique(cuts[inside[cuts] & inside[cuts + 1]]) if len(cuts) else cuts
+        """Runs of anything but white space."""
+        return self.runs((~_SPACE).astype(np.uint8))
+
+    def runs(self, kinds: np.ndarray = KINDS) -> "Words":
+        """Maximal runs of bytes of one kind, without those of kind 0; no run crosses texts."""
+        kind = np.zeros(len(self.data) + 2, np.uint8)
+        kind[1:-1] = kinds[self.data]
+        change = kind[1:] != kind[:-1]
+        change[self.offsets] = True
         edges = np.flatnonzero(change)
-        starts, ends = edges[::2], edges[1::2]
-        if len(cuts):
-            starts, ends = np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
+        full = kind[edges[:-1] + 1] > 0
+        starts, ends = edges[:-1][full], edges[1:][full]
         return Words(self, starts, ends, np.searchsorted(starts, self.offsets))
 
 
