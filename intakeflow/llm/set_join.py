@@ -3,22 +3,23 @@
 A text's set holds the hashes of its distinct n-word shingles. The join follows
 two relations between sets:
 
-* Index lists are skipped block by block. A shingle's list is ordered by the
-  shingle's position in each set (sets are in hash order). Of two sets with
-  similarity J, the first shared shingle lies at positions that add up to r with
-  probability J * (1 - J) ** r, so lists end at position `depth` and blocks whose
-  positions add up to more are passed over. With 16 positions and J >= 0.75 a
-  link is missed with a chance below 3e-10, of the order of a hash collision.
+* Index lists are skipped block by block. Sets are in hash order, and a list holds
+  the sets in which the same two shingles follow each other there, near the start.
+  Its blocks are ordered by position and set size; blocks whose sizes or positions
+  rule out a link are passed over. Of the first r shingles of the union of two sets
+  with similarity 0.75, no two neighbours are shared with probability 0.58 ** r. With
+  32 positions a link at the limit is missed with a chance of 2e-8, a closer one with
+  less, and one of sets with up to 32 shingles never.
 * Answers are derived from those of a similar set. The overlaps of a set with all
   members of a block are taken from the previous set's overlaps by adding the
   lists of the shingles it has gained and subtracting those it has lost, when
   that touches fewer shingles than starting anew.
 
 Three steps keep moved data small and hot groups spread. Equal sets are one row.
-Lists carry a sketch (the smallest hashes) of each set, and link sets whose
-sketches overlap by a third into candidate groups. Only members of such groups
-have their texts moved, once, and are compared exactly. Long lists and large
-groups are cut into blocks whose pairs are separate units of work.
+Sets that meet in several short lists, or in a long one with sketches (the smallest
+hashes) that overlap by a third, form candidate groups. Only members of such groups
+have their texts moved, once, and are compared exactly. Long lists and large groups
+are cut into blocks whose pairs are separate units of work.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ from intakeflow.llm.textbytes import Texts, mix, windows
 from intakeflow.session import cut_lineage
 
 SKETCH = 64
+SHORT = 32
+GAP = 28
 EDGES = "a long, b long"
 
 
@@ -55,17 +58,18 @@ def shingle_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
 
 
 class BlockIndex:
-    """Sets in blocks, ordered by a rank; blocks outside the ranks asked for are skipped."""
+    """Sets in blocks, ordered by position and size; blocks outside the ranges asked for are skipped."""
 
-    def __init__(self, sets: list[np.ndarray], ranks: np.ndarray, size: int = 512):
-        self.order = np.argsort(ranks, kind="stable")
+    def __init__(self, sets: list[np.ndarray], sizes: np.ndarray, places: np.ndarray, size: int = 512):
+        self.order = np.lexsort((sizes, places // 16))
         self.blocks = []
         for at in range(0, len(sets), size):
             own = self.order[at: at + size]
             tokens = np.concatenate([sets[i] for i in own])
             member = np.repeat(np.arange(len(own)), [len(sets[i]) for i in own])
             by = np.argsort(tokens, kind="stable")
-            self.blocks.append({"own": own, "low": ranks[own[0]], "high": ranks[own[-1]],
+            self.blocks.append({"own": own, "sizes": (sizes[own].min(), sizes[own].max()),
+                                "places": (places[own].min(), places[own].max()),
                                 "tokens": tokens[by], "member": member[by], "last": None})
 
     @staticmethod
@@ -75,11 +79,13 @@ class BlockIndex:
         at = np.arange(n.sum()) + np.repeat(lo - np.r_[0, np.cumsum(n)[:-1]], n)
         return np.bincount(block["member"][at], minlength=len(block["own"]))
 
-    def overlaps(self, tokens: np.ndarray, low: float, high: float) -> tuple[np.ndarray, np.ndarray]:
-        """Members of the blocks that reach into [low, high], and how many tokens each shares."""
+    def overlaps(self, tokens: np.ndarray, sizes: tuple[float, float], place: int) -> tuple[np.ndarray, np.ndarray]:
+        """Members of the blocks with such sizes and near places, and how many tokens each shares."""
         members, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for block in self.blocks:
-            if block["low"] > high or block["high"] < low:
+            if block["sizes"][0] > sizes[1] or block["sizes"][1] < sizes[0]:
+                continue
+            if block["places"][0] > place + GAP or block["places"][1] < place - GAP:
                 continue
             found = None
             if block["last"] is not None:
@@ -104,7 +110,7 @@ def _stars(ids: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
 
 
 def text_signatures(docs: DataFrame, key: str, text: str, n: int, depth: int) -> DataFrame:
-    """Per text: set size, a digest equal for equal sets, the sketch, and the first `depth` shingles."""
+    """Per text: set size, a digest equal for equal sets, the sketch, and the first `depth` pairs of neighbours."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,22 +121,23 @@ def text_signatures(docs: DataFrame, key: str, text: str, n: int, depth: int) ->
                 "xor": pa.array([int(np.bitwise_xor.reduce(mix(x), initial=np.uint64(0)).view(np.int64))
                                  for x in sets], pa.int64()),
                 "sketch": pa.array([x[:SKETCH].tobytes() for x in sets], pa.binary()),
-                "tokens": pa.array([x[:depth].view(np.int64) for x in sets], pa.list_(pa.int64()))})
+                "pairs": pa.array([mix(x[:depth][: len(x) - 1] ^ mix(x[1: depth + 1])).view(np.int64) for x in sets],
+                                  pa.list_(pa.int64()))})
 
     return docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text")).mapInArrow(
-        run, "id long, n long, sum long, xor long, sketch binary, tokens array<long>")
+        run, "id long, n long, sum long, xor long, sketch binary, pairs array<long>")
 
 
-def _candidates(unit: pa.Table, depth: int) -> pa.RecordBatch:
+def _candidates(unit: pa.Table, percent: int) -> pa.RecordBatch:
     """Links between the sets of a list whose sketches overlap by a third."""
     ids, place = unit["id"].to_numpy(), unit["pos"].to_numpy()
     sets = [np.frombuffer(x, np.uint64) for x in unit["sketch"].to_pylist()]
-    sizes = np.array([len(x) for x in sets])
-    index = BlockIndex(sets, place)
+    held, sizes = np.array([len(x) for x in sets]), unit["n"].to_numpy()
+    index = BlockIndex(sets, sizes, place)
 
     def linked(i: int) -> np.ndarray:
-        members, shared = index.overlaps(sets[i], 0, depth - 1 - place[i])
-        return members[3 * shared >= np.minimum(sizes[members], sizes[i])]
+        members, shared = index.overlaps(sets[i], (percent * sizes[i] / 100, 100 * sizes[i] / percent), place[i])
+        return members[3 * shared >= np.minimum(held[members], held[i])]
 
     return _stars(ids, connect(len(ids), linked))
 
@@ -140,17 +147,17 @@ def _similar(unit: pa.Table, n: int, percent: int) -> pa.RecordBatch:
     ids = unit["id"].to_numpy()
     sets = list(shingle_sets(unit["text"], n))
     sizes = np.array([len(x) for x in sets])
-    index = BlockIndex(sets, sizes)
+    index = BlockIndex(sets, sizes, np.zeros(len(sets), int))
 
     def linked(i: int) -> np.ndarray:
-        members, shared = index.overlaps(sets[i], percent * sizes[i] / 100, 100 * sizes[i] / percent)
+        members, shared = index.overlaps(sets[i], (percent * sizes[i] / 100, 100 * sizes[i] / percent), 0)
         return members[100 * shared >= percent * (sizes[members] + sizes[i] - shared)]
 
     return _stars(ids, connect(len(ids), linked))
 
 
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 75,
-                  depth: int = 16, most: int = 2048) -> DataFrame:
+                  depth: int = 32, most: int = 2048) -> DataFrame:
     """Components of texts linked by 100 x intersection >= `percent` x union of their shingle sets.
 
     Returns one row per row of `docs`: `id`, `n_shingles` and `component` (the
@@ -163,11 +170,17 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", n: i
     signed = cut_lineage(text_signatures(docs, key, text, n, depth))
     same = ["n", "sum", "xor"]
     classes = cut_lineage(signed.where("n > 0 and id is not null").groupBy(*same).agg(
-        F.min("id").alias("first"), F.any_value("sketch").alias("sketch"), F.any_value("tokens").alias("tokens")))
-    lists = classes.select(F.col("first").alias("id"), F.posexplode("tokens").alias("pos", "token"))
-    shared = lists.groupBy("token").agg(F.count("*").alias("held")).where("held > 1").select("token")
-    carried = lists.join(shared, "token").join(classes.select(F.col("first").alias("id"), "sketch"), "id")
-    near = components(by_unit(work_units(carried, "token", "id", most), lambda u: _candidates(u, depth), EDGES))
+        F.min("id").alias("first"), F.any_value("sketch").alias("sketch"), F.any_value("pairs").alias("pairs")))
+    lists = classes.select(F.col("first").alias("id"), "n", F.posexplode("pairs").alias("pos", "pair"))
+    held = lists.groupBy("pair").agg(F.count("*").alias("held")).where("held > 1")
+    shared = cut_lineage(lists.join(held, "pair"))
+    short, long = shared.where(F.col("held") <= SHORT), shared.where(F.col("held") > SHORT).drop("held")
+    # Sets of up to four shingles may be similar and have one pair of neighbours in common.
+    met = short.select("pair", F.col("id").alias("a"), F.col("n").alias("m")).join(short, "pair").where("id < a").groupBy(
+        "a", F.col("id").alias("b")).agg(F.count("*").alias("lists"), F.min(F.least("m", "n")).alias("least"))
+    often = met.where("lists >= 3 or least <= 4").select("a", "b")
+    carried = work_units(long, "pair", "id", most).join(classes.select(F.col("first").alias("id"), "sketch"), "id")
+    near = components(often.union(by_unit(carried, lambda u: _candidates(u, percent), EDGES)))
     members = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text")).join(near, "id")
     links = by_unit(work_units(members, "component", "id", most).select("unit", "id", "text"),
                     lambda u: _similar(u, n, percent), EDGES)
