@@ -35,7 +35,7 @@ class Rule:
 RULES = (
     Rule("few_words", "n_words < 20"),
     Rule("repeated_passages", "100 * n_repeat_words > 30 * n_words"),
-    Rule("symbols", "100 * n_symbols > 50 * n_words"),
+    Rule("symbols", "100 * n_symbols > 40 * n_words"),
     Rule("repeated_lines", "100 * n_dup_lines > 50 * n_lines"),
     Rule("long_words", "word_chars > 25 * n_words"),
     Rule("capitals", "n_upper > n_lower"),
@@ -56,7 +56,10 @@ def _repeats(texts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndar
     keys = mix(hashes ^ (texts.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
     order = np.argsort(keys, kind="stable")
     same = keys[order][1:] == keys[order][:-1]
-    return order[np.r_[same, False] | np.r_[False, same]], order[1:][same]
+    twice = np.zeros(len(keys), bool)
+    twice[1:] |= same
+    twice[:-1] |= same
+    return order[twice], order[1:][same]
 
 
 def measure(column: pa.Array) -> dict[str, np.ndarray]:
