@@ -18,6 +18,8 @@ import hashlib
 import json
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
+from operator import itemgetter
 
 import pyarrow as pa
 import regex
@@ -50,9 +52,11 @@ class ByteBpe:
         self.id_of = {b: i for i, b in self.bytes_of.items()}
         pairs = [m.split(" ") if isinstance(m, str) else m for m in told["model"]["merges"]]
         self.merges = [(spell(a), spell(b)) for a, b in pairs]
-        self.ranks = {(self.id_of[a], self.id_of[b]): (rank, self.id_of[a + b]) for rank, (a, b) in enumerate(self.merges)}
+        self.ranks = {(self.id_of[a], self.id_of[b]): rank for rank, (a, b) in enumerate(self.merges)}
+        self.made = [self.id_of[a + b] for a, b in self.merges]
         self.special = {t["content"]: t["id"] for t in told.get("added_tokens", ())}
         self.bytes_of.update({i: t.encode() for t, i in self.special.items()})
+        self.names = {i: str(i) for i in self.bytes_of}
         self.cut = re.compile("|".join(f"({re.escape(t)})" for t in sorted(self.special, key=len, reverse=True)) or "(?!)")
         self.single = [self.id_of[bytes([b])] for b in range(256)]
         self.lookahead = self._lookahead()
@@ -75,21 +79,16 @@ class ByteBpe:
     def merge(self, data: bytes) -> list[int]:
         """Tokens of one piece: merge the pair of best rank, leftmost first, until none is left."""
         ids = [self.single[b] for b in data]
-        ranks = self.ranks
-        while len(ids) > 1:
-            found = [ranks[p] for p in zip(ids, ids[1:]) if p in ranks]
-            if not found:
-                break
-            best = min(found)
-            out, i, last = [], 0, len(ids) - 1
-            while i <= last:
-                if i < last and ranks.get((ids[i], ids[i + 1])) == best:
-                    out.append(best[1])
-                    i += 2
-                else:
-                    out.append(ids[i])
-                    i += 1
-            ids = out
+        rank_of, none = self.ranks.get, len(self.made)
+        ranks = [rank_of(pair, none) for pair in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) < none:
+            i = ranks.index(best)
+            ids[i: i + 2] = [self.made[best]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank_of((ids[i - 1], ids[i]), none)
+            if i < len(ranks):
+                ranks[i] = rank_of((ids[i], ids[i + 1]), none)
         return ids
 
     def long_piece(self, blocks: Iterable[bytes]) -> Iterator[int]:
@@ -126,16 +125,19 @@ class ByteBpe:
             self.known[text] = found
         return found
 
-    def encode(self, text: str) -> Iterator[tuple[int, ...]]:
-        """Tokens of a text, chunk after chunk; the strings of special tokens are those tokens."""
-        known, at = self.known, 0
+    def encode(self, text: str, size: int = 4096) -> Iterator[list[int]]:
+        """Tokens of a text, in groups of `size` chunks; the strings of special tokens are those tokens."""
+        at = 0
         for special in [*self.cut.finditer(text), None]:
-            upto = special.start() if special else len(text)
-            for chunk in CHUNK.finditer(text, at, upto) if upto == len(text) else CHUNK.finditer(text[at:upto]):
-                word = chunk[0]
-                yield known.get(word) or self.chunk(word)
+            part = text[at: special.start()] if special else text[at:] if at else text
+            words = map(itemgetter(0), CHUNK.finditer(part))
+            while some := list(islice(words, size)):
+                found = list(map(self.known.get, some))
+                if None in found:
+                    found = [ids or self.known.get(word) or self.chunk(word) for ids, word in zip(found, some)]
+                yield list(chain.from_iterable(found))
             if special:
-                yield (self.special[special[0]],)
+                yield [self.special[special[0]]]
                 at = special.end()
 
     def decode(self, ids: Iterable[Iterable[int]]) -> Iterator[str]:
@@ -143,31 +145,19 @@ class ByteBpe:
         state = codecs.getincrementaldecoder("utf-8")("replace")
         spelled = self.bytes_of
         for group in ids:
-            if text := state.decode(b"".join([spelled[i] for i in group])):
+            if text := state.decode(b"".join(map(spelled.__getitem__, group))):
                 yield text
         yield state.decode(b"", final=True)
 
 
-def grouped(groups: Iterator[tuple[int, ...]], size: int = 4096) -> Iterator[list[int]]:
-    """The same tokens in lists of about `size`."""
-    held: list[int] = []
-    for group in groups:
-        held += group
-        if len(held) >= size:
-            yield held
-            held = []
-    if held:
-        yield held
-
-
 def digests(bpe: ByteBpe, text: str) -> tuple[int, str, str]:
     """Number of tokens, SHA-256 of the ids joined by commas, and SHA-256 of the decoded text."""
     count, ids, decoded = 0, hashlib.sha256(), hashlib.sha256()
 
     def watched() -> Iterator[list[int]]:
         nonlocal count
-        for group in grouped(bpe.encode(text)):
-            ids.update(("," * (count > 0) + ",".join(map(str, group))).encode())
+        for group in bpe.encode(text):
+            ids.update(("," * (count > 0) + ",".join(map(bpe.names.__getitem__, group))).encode())
             count += len(group)
             yield group
 
