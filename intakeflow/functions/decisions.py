@@ -42,7 +42,7 @@ def ranked_entries(scores: Column) -> Column:
 def differential_topk(scores: Column, ratio: float = 0.70, k: int = 3) -> Column:
     """The top label plus ranks 2..k whose score is at least `ratio` times the top score."""
     ranked = ranked_entries(scores)
-    top = F.element_at(ranked, 1)["probability"]
+    top = F.get(ranked, 0)["probability"]
     return F.filter(ranked, lambda e, i: (i == 0) | ((i < k) & (e["probability"] >= top * ratio)))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.cells import is_missing, truncated_int
 from ..functions.hashing import row_fingerprint, set_fingerprint
 from ..presets import clinical
-from .normalize import normalize_multivalue
+from .normalize import drop_identifiers, normalize_multivalue
 from .ranking import bucketed_rank
 from .validation import cell
 
@@ -48,19 +48,42 @@ def typed_form_columns(df: DataFrame) -> list[Column]:
     return out
 
 
-def delivery_catalog(lines: DataFrame) -> DataFrame:
-    """One row per delivery: its line count and an order-free content fingerprint.
+HASHES = ("_hash1", "_hash2")
+IDENTIFIERS = "_identifiers"
 
-    The fingerprint covers row_index and every form and identifier cell; it is
-    equal for two deliveries exactly when their sets of lines are equal.
+
+def without_identifiers(forms: DataFrame) -> DataFrame:
+    """Forms whose identifier cells are gone before anything shuffles or is written.
+
+    Two hashes over every cell keep deliveries comparable, and `_identifiers`
+    names the identifier columns that were filled, without their values.
     """
-    cells = [c for c in lines.columns if c not in ("source_file", "received_at")]
+    cells = [c for c in forms.columns if c not in DELIVERY]
     cols = [F.col(f"`{c}`") for c in sorted(cells)]
-    h1 = row_fingerprint(*cols)
-    h2 = row_fingerprint(F.lit("second"), *cols)
+    _, names = drop_identifiers(forms)
+    filled = F.array_compact(F.array(*[F.when(F.col(f"`{c}`").isNotNull(), c) for c in names]).cast("array<string>"))
+    hashed = forms.withColumns({HASHES[0]: row_fingerprint(*cols), IDENTIFIERS: filled,
+                                HASHES[1]: row_fingerprint(F.lit("second"), *cols)})
+    return drop_identifiers(hashed)[0]
+
+
+def delivery_catalog(lines: DataFrame, *counts: Column) -> DataFrame:
+    """One row per delivery: its line count, an order-free content fingerprint, and `counts`.
+
+    The fingerprint covers row_index and every form and identifier cell; it is
+    equal for two deliveries exactly when their sets of lines are equal. Takes
+    lines from `without_identifiers`.
+    """
     return lines.groupBy(*DELIVERY).agg(
         F.count(F.lit(1)).alias("lines"),
-        set_fingerprint(h1, h2).alias("fingerprint"))
+        set_fingerprint(*[F.col(h) for h in HASHES]).alias("fingerprint"), *counts)
+
+
+def identifier_counts(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Filled cells of each identifier column, from lines of `without_identifiers`."""
+    held = lines.agg(*[F.count_if(F.array_contains(IDENTIFIERS, c)).alias(f"c{i}") for i, c in enumerate(names)])
+    stack = ", ".join(f"'{c}', c{i}" for i, c in enumerate(names))
+    return held.selectExpr(f"stack({len(names)}, {stack}) AS (column_name, non_null_cells)")
 
 
 def mark_repeats(catalog: DataFrame, committed: DataFrame | None = None) -> DataFrame:
@@ -197,7 +220,7 @@ def consecutive_ids(lines: DataFrame, start_after: Column, row_bits: int = 16) -
 
 def pseudo_id_number(pseudo_id: Column) -> Column:
     """The number after 'PAT-' as a long, null when the key has another form."""
-    return F.regexp_extract(pseudo_id, "^PAT-([0-9]+)$", 1).cast("long")
+    return F.regexp_extract(pseudo_id, "^PAT-([0-9]+)$", 1).try_cast("long")
 
 
 def format_pseudo_id(n: Column) -> Column:
@@ -256,3 +279,9 @@ def load_first_wins(batch: DataFrame, target: DataFrame, key: str,
 def append_rows(df: DataFrame, path: str) -> None:
     """Append rows to a Parquet table."""
     df.write.mode("append").parquet(path)
+
+
+def overwrite_days(days: DataFrame, path: str) -> None:
+    """Replace the partitions of the days in `days`; other days stay as they are."""
+    (days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("report_date").parquet(path))

@@ -49,8 +49,8 @@ def with_differential(df: DataFrame, scores_col: str = "scores") -> DataFrame:
     return (df.withColumn("_kept", kept)
               .withColumn("differential", F.transform("_kept", lambda e: e["label"]))
               .withColumn("probabilities", F.transform("_kept", lambda e: e["probability"]))
-              .withColumn("top_label", F.element_at("differential", 1))
-              .withColumn("top_probability", F.element_at("probabilities", 1))
+              .withColumn("top_label", F.get("differential", 0))
+              .withColumn("top_probability", F.get("probabilities", 0))
               .withColumn("low_confidence",
                           F.col("top_probability") < F.lit(clinical.DIFFERENTIAL_LOW_CONFIDENCE))
               .drop("_kept"))

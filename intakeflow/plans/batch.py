@@ -7,6 +7,7 @@ Layout of the job's warehouse folder:
     episodes/batch_id=<b>       new episodes (consecutive ids)
     rejects/batch_id=<b>        quarantined lines
     events/batch_id=<b>         audit events of each run
+    run_summaries/batch_id=<b>  counts of each run
     daily_metrics/report_date=  one row per UTC day
 
 The batch id is a hash of the pending deliveries, so a job that stops part way
@@ -14,6 +15,7 @@ and is run again writes the same batch folders (overwriting its partial output)
 and commits the catalog last. Rows of a batch that was never committed are
 ignored by every reader. Deliveries whose file and fingerprint are already in
 the catalog are skipped, so a second run on the same input adds nothing.
+Identifier cells are dropped where the forms are read: no file holds them.
 """
 
 from __future__ import annotations
@@ -25,8 +27,7 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import set_fingerprint
 from ..operators import intake as ops
-from ..operators.normalize import (drop_identifiers, identifier_report,
-                                   identifier_warning_events)
+from ..operators.normalize import drop_identifiers, identifier_warning_events
 from ..operators.validation import LINE_KEY, distinct_lines, validate_split
 from ..session import cut_lineage, new_run_dir, path_exists
 from ..sources.tables import read_table
@@ -57,36 +58,29 @@ def _write(df: DataFrame, out_dir: str, table: str, batch_id: str) -> None:
     df.write.mode("overwrite").parquet(f"{out_dir}/{table}/batch_id={batch_id}")
 
 
-def _merge_daily(spark: SparkSession, out_dir: str, summary: DataFrame, mode: str) -> None:
-    """Update the days touched by this batch; other days are left as they are."""
-    fresh = ops.daily_metrics(summary, mode)
-    path = f"{out_dir}/daily_metrics"
-    if path_exists(spark, path):
-        old = spark.read.parquet(path).join(fresh.select("report_date"), "report_date",
-                                            "left_semi")
-        both = old.unionByName(fresh.select(*old.columns))
-        counters = ["records_in", "valid", "rejected", "pacientes_insertados",
-                    "ingresos_insertados"]
-        order = F.struct("run_received_at", "run_source_file")
-        keep = F.max_by(F.struct("run_source_file", "run_received_at", *counters), order)
-        aggs = [keep.alias("_k"), F.sum("runs").alias("runs")]
-        if mode == "sum":
-            aggs += [F.sum(c).alias(f"_s_{c}") for c in counters]
-        g = both.groupBy("report_date").agg(*aggs)
-        fresh = g.select("report_date", "_k.run_source_file", "_k.run_received_at", "runs",
-                         *[(F.col(f"_s_{c}") if mode == "sum" else F.col(f"_k.{c}")).alias(c)
-                           for c in counters])
-        fresh = cut_lineage(fresh)
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report_date").parquet(path))
+def _refresh_daily(spark: SparkSession, out_dir: str, summary: DataFrame,
+                   committed: DataFrame | None, batch_id: str, mode: str) -> None:
+    """Derive the days of this batch anew from the run summaries of all committed batches and its own.
+
+    Nothing is added to earlier figures, so a run that is repeated after a stop gives the same days.
+    """
+    _write(summary, out_dir, "run_summaries", batch_id)
+    runs = spark.read.parquet(f"{out_dir}/run_summaries/batch_id={batch_id}")
+    days = runs.select(F.to_date("received_at").alias("report_date")).distinct()
+    earlier = _committed_rows(spark, out_dir, "run_summaries", committed)
+    if earlier is not None:
+        runs = runs.unionByName(earlier.filter(F.col("batch_id") != batch_id).select(*runs.columns))
+    touched = ops.daily_metrics(runs, mode).join(days, "report_date", "left_semi")
+    ops.overwrite_days(touched, f"{out_dir}/daily_metrics")
 
 
 def intake_batch_all_job(spark: SparkSession, folder: str, out_dir: str,
                          mode: str = "replace") -> DataFrame:
     """Run the intake over every delivery under `folder`; returns one row per delivery."""
     forms = ops.as_text_cells(read_table(spark, folder, "intake_forms"))
-    validated = cut_lineage(validate_split(distinct_lines(forms)))
-    catalog = ops.delivery_catalog(validated.drop("reasons", "valid"))
+    _, identifiers = drop_identifiers(forms)
+    validated = cut_lineage(validate_split(distinct_lines(ops.without_identifiers(forms))))
+    catalog = ops.delivery_catalog(validated)
     committed = _committed(spark, out_dir)
     deliveries = cut_lineage(ops.mark_repeats(catalog, committed))
     counts = ops.run_counts(validated)
@@ -97,7 +91,7 @@ def intake_batch_all_job(spark: SparkSession, folder: str, out_dir: str,
     n_pending = int(digest["d"].split("-")[0])
     if n_pending:
         batch_id = hashlib.sha256(digest["d"].encode()).hexdigest()[:16]
-        _load(spark, validated, pending, committed, folder, out_dir, batch_id, mode)
+        _load(spark, validated, identifiers, pending, committed, folder, out_dir, batch_id, mode)
         commit = pending.select("source_file", "received_at", "fingerprint", "lines",
                                 F.current_timestamp().alias("committed_at"))
         _write(commit, out_dir, "catalog", batch_id)
@@ -107,13 +101,11 @@ def intake_batch_all_job(spark: SparkSession, folder: str, out_dir: str,
                          inserted.alias("patients_inserted"), inserted.alias("episodes_inserted"))
 
 
-def _load(spark, validated, pending, committed, folder, out_dir, batch_id, mode) -> None:
+def _load(spark, validated, identifiers, pending, committed, folder, out_dir, batch_id, mode) -> None:
     lines = validated.join(pending.select(*ops.DELIVERY), ops.DELIVERY, "left_semi")
-    _, dropped = drop_identifiers(lines)
-    if dropped:
-        warnings = identifier_warning_events(identifier_report(lines), f"batch-{batch_id}")
+    if identifiers:
+        warnings = identifier_warning_events(ops.identifier_counts(lines, identifiers), f"batch-{batch_id}")
         _write(warnings, out_dir, "identifier_events", batch_id)
-    lines, _ = drop_identifiers(lines)
     rejected = ops.quarantine_rows(lines.filter(~F.col("valid")))
     _write(rejected, out_dir, "rejects", batch_id)
 
@@ -150,7 +142,7 @@ def _load(spark, validated, pending, committed, folder, out_dir, batch_id, mode)
 
     summary = ops.run_summary(ops.run_counts(lines))
     _write(ops.audit_events(summary), out_dir, "events", batch_id)
-    _merge_daily(spark, out_dir, summary, mode)
+    _refresh_daily(spark, out_dir, summary, committed, batch_id, mode)
 
 
 def intake_batch_all(spark: SparkSession, folder: str) -> DataFrame:

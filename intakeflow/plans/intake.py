@@ -18,7 +18,7 @@ from ..operators.normalize import (coerce_and_clamp as coerce_cells, drop_identi
 from ..operators.validation import (LINE_KEY, compact, cross_field_warnings, distinct_lines,
                                     pattern_reason_parts, validate_split, with_reasons)
 from ..presets import clinical
-from ..session import cut_lineage
+from ..session import cut_lineage, new_run_dir
 from ..sources.tables import read_table
 
 
@@ -36,10 +36,16 @@ def validated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return validate_split(lines(spark, folder))
 
 
-def _runs(validated: DataFrame) -> DataFrame:
-    """Deliveries that are not re-deliveries of identical content."""
-    catalog = ops.mark_repeats(ops.delivery_catalog(validated.drop("reasons", "valid")))
-    return catalog.filter(~F.col("skipped")).select(*ops.DELIVERY)
+def private_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct, validated lines without identifier cells, with hashes to compare deliveries."""
+    return validate_split(distinct_lines(ops.without_identifiers(raw_forms(spark, folder))))
+
+
+def _stored(spark: SparkSession, rows: DataFrame, table: str, out_dir: str | None) -> DataFrame:
+    """Append `rows` to a table under `out_dir` (a fresh folder by default) and read the table."""
+    path = f"{out_dir or new_run_dir(spark, 'intake')}/{table}"
+    ops.append_rows(rows, path)
+    return spark.read.parquet(path)
 
 
 def run_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,10 +53,11 @@ def run_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     The validated lines feed both the delivery catalog and the rows themselves,
     so they are materialised once in the shared checkpoint folder instead of
-    being deduplicated and validated twice.
+    being deduplicated and validated twice. Identifier cells are dropped before.
     """
-    validated = cut_lineage(validated_lines(spark, folder))
-    return validated.join(_runs(validated), ops.DELIVERY, "left_semi")
+    validated = cut_lineage(private_lines(spark, folder))
+    runs = ops.mark_repeats(ops.delivery_catalog(validated)).filter(~F.col("skipped"))
+    return validated.join(runs.select(*ops.DELIVERY), ops.DELIVERY, "left_semi")
 
 
 def intake_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,12 +137,15 @@ def drop_identifier_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivery with its line count, content fingerprint and repeat flag."""
-    cat = ops.mark_repeats(ops.delivery_catalog(lines(spark, folder)))
+    cat = ops.mark_repeats(ops.delivery_catalog(distinct_lines(ops.without_identifiers(raw_forms(spark, folder)))))
     return cat.select(*ops.DELIVERY, "lines", "fingerprint", "first_delivery", "repeat")
 
 
 def _run_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.run_counts(run_lines(spark, folder))
+    """Counts of every run: one aggregate per delivery, which also tells re-deliveries."""
+    catalog = ops.delivery_catalog(private_lines(spark, folder), F.count_if("valid").alias("valid"))
+    return ops.mark_repeats(catalog).filter(~F.col("skipped")).select(
+        *ops.DELIVERY, F.col("lines").alias("records_in"), "valid", (F.col("lines") - F.col("valid")).alias("rejected"))
 
 
 def intake_run_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,22 +153,29 @@ def intake_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ops.run_summary(_run_counts(spark, folder))
 
 
-def daily_intake_metrics(spark: SparkSession, folder: str, mode: str = "replace") -> DataFrame:
-    """One metrics row per UTC day; by default the day's latest run replaces the counters."""
-    return ops.daily_metrics(ops.run_summary(_run_counts(spark, folder)), mode)
+def daily_intake_metrics(spark: SparkSession, folder: str, mode: str = "replace",
+                         out_dir: str | None = None) -> DataFrame:
+    """One metrics row per UTC day; by default the day's latest run replaces the counters.
+
+    Overwrites only the days of these runs in `daily_metrics` under `out_dir`.
+    """
+    days = ops.daily_metrics(ops.run_summary(_run_counts(spark, folder)), mode)
+    path = f"{out_dir or new_run_dir(spark, 'intake')}/daily_metrics"
+    ops.overwrite_days(days, path)
+    return spark.read.parquet(path).select(*days.columns)
 
 
-def run_audit_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The stage events of each intake run."""
+def run_audit_events(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The stage events of each intake run, appended to the event log under `out_dir`."""
     ev = ops.audit_events(ops.run_summary(_run_counts(spark, folder)))
-    return ev.select(*ops.DELIVERY, "seq", "event", "level", "records", "correlation_id",
-                     "timestamp")
+    return _stored(spark, ev, "events", out_dir).select(
+        *ops.DELIVERY, "seq", "event", "level", "records", "correlation_id", "timestamp")
 
 
-def reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected line of a run with raw record, reasons and lineage."""
+def reject_quarantine(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every rejected line of a run with raw record, reasons and lineage, appended to `rejects`."""
     rejected = run_lines(spark, folder).filter(~F.col("valid"))
-    q = ops.quarantine_rows(rejected)
+    q = _stored(spark, ops.quarantine_rows(rejected), "rejects", out_dir)
     return q.select("entity", "source_file", "received_at", "row_index", "raw_record",
                     "reject_reason", "reject_reasons", "severity")
 
@@ -212,16 +229,17 @@ def pseudo_id_assignment(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.select(*LINE_KEY, ops.format_pseudo_id(F.col("_id")).alias("pseudo_id"))
 
 
-def append_episodes_with_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """New episodes with consecutive ids after the stored maximum."""
+def append_episodes_with_ids(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """New episodes with consecutive ids after the stored maximum, appended to `episodes`."""
     valid = run_lines(spark, folder).filter("valid")
     start = _stored_max(read_table(spark, folder, "episodes"), F.col("id"))
     typed = valid.select(*LINE_KEY, *ops.typed_form_columns(valid))
     numbered = ops.consecutive_ids(typed.crossJoin(F.broadcast(start)), F.col("_start"))
-    return numbered.select(F.col("_id").alias("id"), "source_file", "row_index",
-                           F.col("received_at").alias("fecha_ingreso"),
-                           F.col("motivo_principal").alias("motivo"),
-                           "intensidad_dolor", "hora_envio")
+    episodes = numbered.select(F.col("_id").alias("id"), "source_file", "row_index",
+                               F.col("received_at").alias("fecha_ingreso"),
+                               F.col("motivo_principal").alias("motivo"),
+                               "intensidad_dolor", "hora_envio")
+    return _stored(spark, episodes, "episodes", out_dir)
 
 
 def split_patient_episode(spark: SparkSession, folder: str) -> DataFrame:

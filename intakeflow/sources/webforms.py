@@ -23,8 +23,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def parse_object(payload: Column) -> Column:
-    """The payload as map<string,string>; null when it is not a JSON object."""
-    return F.from_json(payload, "map<string,string>", {"mode": "PERMISSIVE"})
+    """The payload as map<string,string>; null when it is not a JSON object.
+
+    Names and texts in single quotes, and text after the closing brace, are not JSON.
+    """
+    parsed = F.from_json(payload, "map<string,string>", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(payload.rlike(r"(?s)\}\s*\z"), parsed)
 
 
 def form_cell(parsed: Column, name: str) -> Column:

@@ -7,10 +7,12 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from intakeflow.plans import batch, models, training
-from intakeflow.session import new_run_dir
+from intakeflow.plans import batch, intake, models, training
+from intakeflow.session import new_run_dir, shared_dir
+from intakeflow.sources.tables import read_table
 from intakeflow.streaming import online_intake, reject_rate
 
 
@@ -235,3 +237,46 @@ def test_batch_report_agrees_with_catalog_and_validation(spark):
     assert spark.read.parquet(f"{out}/patients").count() == loaded
     assert spark.read.parquet(f"{out}/rejects").count() == sum(
         r["rejected"] for r in report.values() if not r["skipped"])
+
+
+def written_files(spark) -> set[str]:
+    root = shared_dir(spark).removeprefix("file:")
+    return {os.path.join(d, f) for d, _, names in os.walk(root) for f in names if not f.endswith(".crc")}
+
+
+def test_batch_intake_survives_a_stop_and_writes_no_identifiers(spark, sf0001, monkeypatch):
+    """The job stops before its last write and is run again: the tables equal those of a clean run."""
+    clean, stopped, before = new_run_dir(spark, "clean"), new_run_dir(spark, "stopped"), written_files(spark)
+    batch.intake_batch_all_job(spark, sf0001, clean, "sum")
+    write = batch._write
+
+    def stops(df, out_dir, table, batch_id):
+        if table == "catalog":
+            raise InterruptedError
+        write(df, out_dir, table, batch_id)
+
+    monkeypatch.setattr(batch, "_write", stops)
+    with pytest.raises(InterruptedError):
+        batch.intake_batch_all_job(spark, sf0001, stopped, "sum")
+    monkeypatch.setattr(batch, "_write", write)
+    batch.intake_batch_all_job(spark, sf0001, stopped, "sum")
+    for table in ("patients", "episodes", "rejects", "events", "daily_metrics", "run_summaries"):
+        got, want = (spark.read.parquet(f"{d}/{table}") for d in (stopped, clean))
+        if table == "rejects":
+            got, want = (x.withColumn("raw_record", F.to_json("raw_record")) for x in (got, want))
+        assert want.count() == got.count() and want.exceptAll(got).count() == 0
+    forms = read_table(spark, sf0001, "intake_forms").select("email").where("email like '%@%'").distinct()
+    emails = [r["email"].encode() for r in forms.limit(50).collect()]
+    files = written_files(spark) - before
+    assert emails and files
+    for path in files:
+        with open(path, "rb") as file:
+            data = file.read()
+        assert not any(e in data for e in emails), path
+
+
+def test_written_tables_can_be_read_back(spark, sf0001):
+    out = new_run_dir(spark, "written")
+    for query, table in ((intake.append_episodes_with_ids, "episodes"), (intake.reject_quarantine, "rejects"),
+                         (intake.run_audit_events, "events"), (intake.daily_intake_metrics, "daily_metrics")):
+        assert query(spark, sf0001, out_dir=out).count() == spark.read.parquet(f"{out}/{table}").count() > 0

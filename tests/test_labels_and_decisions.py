@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from intakeflow.functions.decisions import differential_topk
+from intakeflow.operators.intake import pseudo_id_number
 from intakeflow.operators.labeling import form_disease_label, form_triage_label
 from intakeflow.operators.views import with_differential, with_triage_decision
+from intakeflow.sources.webforms import parse_object
 
 FORM = ("edad int, sexo string, motivo_principal string, duracion_sintomas string, "
         "intensidad_dolor int, fiebre_subjetiva string, dificultad_respiratoria_subjetiva string, "
@@ -94,3 +97,19 @@ def test_decisions_match_python_on_stored_records(spark):
         kept = [ranked[0]] + [kv for kv in ranked[1:3] if kv[1] >= 0.7 * ranked[0][1]]
         assert r["differential"] == [k for k, _ in kept]
         assert r["low_confidence"] == (ranked[0][1] < 0.4)
+
+
+def test_differential_of_an_empty_score_map(spark):
+    rows = spark.sql("select map_from_arrays(cast(array() as array<string>), cast(array() as array<double>)) as scores")
+    assert rows.select(differential_topk(F.col("scores")).alias("d")).first()["d"] == []
+
+
+def test_payloads_that_are_not_json_objects(spark):
+    # Payloads made up for the test.
+    rows = spark.createDataFrame([("{'a': 1}",), ('{"a": 1} and more',), ('{"a": "x}"} \n',)], "payload string")
+    assert [r[0] for r in rows.select(parse_object(F.col("payload"))).collect()] == [None, None, {"a": "x}"}]
+
+
+def test_foreign_patient_keys_have_no_number(spark):
+    rows = spark.createDataFrame([("PAT-000012",), ("ext-7",), (None,)], "k string")
+    assert [r[0] for r in rows.select(pseudo_id_number(F.col("k"))).collect()] == [12, None, None]
