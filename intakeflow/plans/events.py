@@ -44,33 +44,32 @@ def alert_scan(events: DataFrame, stored: DataFrame, as_of: dt.datetime | None =
     """Merge the events of the lookback window into the stored alerts.
 
     Returns (merged alerts with bookkeeping columns, stats). With as_of unset the
-    greatest event timestamp is used, so replays give the same table.
+    greatest event timestamp is used, so replays give the same table. It is fetched
+    first: as constants, the window's bounds reach the scan of the event log.
     """
     if as_of is None:
-        end = events.agg(F.max("timestamp").alias("_end"))
-        bounds = end.select("_end", (F.col("_end") - F.expr(
-            f"make_dt_interval(0, 0, 0, {lookback_minutes * 60.0})")).alias("_start"))
-        ev = events.crossJoin(F.broadcast(bounds)).filter(
-            (F.col("timestamp") >= F.col("_start")) & (F.col("timestamp") <= F.col("_end")))
-        cand = ops.alert_candidates(ev.drop("_start", "_end"), None, None)
+        end = F.timestamp_micros(F.lit(events.agg(F.unix_micros(F.max("timestamp"))).first()[0]).cast("long"))
     else:
-        end_c = F.lit(as_of).cast("timestamp")
-        start_c = end_c - F.expr(f"make_dt_interval(0, 0, 0, {lookback_minutes * 60.0})")
-        cand = ops.alert_candidates(events, start_c, end_c)
+        end = F.lit(as_of).cast("timestamp")
+    start = end - F.expr(f"make_dt_interval(0, 0, 0, {lookback_minutes * 60.0})")
+    cand = ops.alert_candidates(events, start, end)
     merged = ops.merge_alerts(stored, cand)
     return merged, ops.merge_stats(merged)
 
 
 def alert_scan_job(spark: SparkSession, folder: str, out_dir: str | None = None,
                    as_of: dt.datetime | None = None, lookback_minutes: float = 10.0):
-    """Scan, merge and write the alert table as a new snapshot; returns (snapshot, stats)."""
+    """Scan, merge and write the alert table as a new snapshot; returns (snapshot, stats).
+
+    The counts of the scan are written beside the snapshot, in `scan_counts`.
+    """
     merged, _ = alert_scan(read_table(spark, folder, "system_events"),
                            read_table(spark, folder, "alerts"), as_of, lookback_minutes)
     out_dir = out_dir or new_run_dir(spark, "alerts")
     merged.write.mode("overwrite").parquet(f"{out_dir}/snapshot")
     snapshot = spark.read.parquet(f"{out_dir}/snapshot")
-    stats = ops.merge_stats(snapshot)
-    return snapshot.select(*ops.ALERT_COLUMNS), stats
+    ops.merge_stats(snapshot).write.mode("overwrite").parquet(f"{out_dir}/scan_counts")
+    return snapshot.select(*ops.ALERT_COLUMNS), spark.read.parquet(f"{out_dir}/scan_counts")
 
 
 def alert_scan_batch(spark: SparkSession, folder: str, as_of: dt.datetime | None = None,

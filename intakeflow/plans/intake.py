@@ -7,18 +7,19 @@ a lazy DataFrame. Distinct lines are computed once per plan: rows equal in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import intake as ops
 from ..operators.labeling import form_triage_label
-from ..operators.normalize import (coerce_and_clamp as coerce_cells, drop_identifiers,
-                                   identifier_report, normalize_categories as normalize_cells,
-                                   normalize_multivalue)
+from ..operators.normalize import (coerce_and_clamp as coerce_cells, identifier_report,
+                                   normalize_categories as normalize_cells, normalize_multivalue)
 from ..operators.validation import (LINE_KEY, compact, cross_field_warnings, distinct_lines,
                                     pattern_reason_parts, validate_split, with_reasons)
 from ..presets import clinical
-from ..session import cut_lineage, new_run_dir
+from ..session import cut_lineage, new_run_dir, path_exists
 from ..sources.tables import read_table
 
 
@@ -27,9 +28,12 @@ def raw_forms(spark: SparkSession, folder: str) -> DataFrame:
     return ops.as_text_cells(read_table(spark, folder, "intake_forms"))
 
 
-def lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct intake lines (copies merged)."""
-    return distinct_lines(raw_forms(spark, folder))
+def lines(spark: SparkSession, folder: str, cells: Sequence[str] = clinical.FORM_COLUMNS) -> DataFrame:
+    """Distinct intake lines (copies merged) with the named cells.
+
+    Copies of a line agree in every cell, so only the cells in use are read and shuffled.
+    """
+    return distinct_lines(raw_forms(spark, folder).select(*LINE_KEY, *cells))
 
 
 def validated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,17 +77,17 @@ def intake_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_required_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Missing required fields of each line as missing_field:<name>."""
-    return with_reasons(lines(spark, folder), "required").select(*LINE_KEY, "reasons")
+    return with_reasons(lines(spark, folder, clinical.REQUIRED_FIELDS), "required").select(*LINE_KEY, "reasons")
 
 
 def validate_numeric_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Type and inclusive-bound checks of the integer fields of each line."""
-    return with_reasons(lines(spark, folder), "numeric").select(*LINE_KEY, "reasons")
+    return with_reasons(lines(spark, folder, clinical.INT_FIELDS), "numeric").select(*LINE_KEY, "reasons")
 
 
 def validate_enum_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Closed-domain checks of the coded fields of each line (exact, untrimmed)."""
-    return with_reasons(lines(spark, folder), "enum").select(*LINE_KEY, "reasons")
+    return with_reasons(lines(spark, folder, clinical.ENUM_FIELDS), "enum").select(*LINE_KEY, "reasons")
 
 
 CORRELATION_ID_PATTERN = "online-[0-9a-f]{12}"
@@ -113,19 +117,19 @@ def validate_cross_field_warnings(spark: SparkSession, folder: str) -> DataFrame
 
 def coerce_and_clamp(spark: SparkSession, folder: str) -> DataFrame:
     """Model-ready integers of each line: null-like to null, truncate, default, clamp."""
-    c = coerce_cells(lines(spark, folder))
+    c = coerce_cells(lines(spark, folder, clinical.NUMERIC_FEATURES))
     return c.select(*LINE_KEY, "edad", "peso_kg", "altura_cm", "intensidad_dolor", "hora_envio")
 
 
 def normalize_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical codes of the nine coded fields of each line."""
-    n = normalize_cells(lines(spark, folder))
+    n = normalize_cells(lines(spark, folder, list(clinical.CATEGORY_SYNONYMS)))
     return n.select(*LINE_KEY, *clinical.CATEGORY_SYNONYMS.keys())
 
 
 def normalize_chronic_conditions(spark: SparkSession, folder: str) -> DataFrame:
     """Clean chronic-condition list of each line."""
-    ls = lines(spark, folder)
+    ls = lines(spark, folder, ["enfermedades_cronicas"])
     return ls.select(*LINE_KEY, normalize_multivalue(F.col("enfermedades_cronicas"))
                      .alias("enfermedades_cronicas"))
 
@@ -271,7 +275,23 @@ def intake_batch_file(spark: SparkSession, folder: str, source_file: str | None
         target = (ls.filter(F.col("source_file") == source_file)
                     .groupBy("source_file").agg(F.min("received_at").alias("received_at")))
     delivery = ls.join(F.broadcast(target), ops.DELIVERY, "left_semi")
-    delivery, _ = drop_identifiers(delivery)
     v = cross_field_warnings(validate_split(delivery).filter("valid"))
     return v.select("source_file", "row_index", *ops.typed_form_columns(v), "warning_count")
 
+
+def load_patients_first_wins(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Patients sent by another centre whose key is new, appended to `patients` under `out_dir`.
+
+    Of several rows with one key the first sent wins. Stored patients are never
+    changed, and loading the same batch again inserts nothing.
+    """
+    batch, stored = read_table(spark, folder, "patient_imports"), read_table(spark, folder, "patients")
+    path = f"{out_dir or new_run_dir(spark, 'intake')}/patients"
+    keys = stored.select("pseudo_id")
+    if path_exists(spark, path):
+        keys = keys.unionByName(spark.read.parquet(path).select("pseudo_id"))
+    new = cut_lineage(ops.load_first_wins(batch, keys, "pseudo_id", ["import_id"]))
+    lineage = {"ingested_at": F.col("received_at"), "created_at": F.col("received_at"),
+               "processed_by": F.concat(F.lit("import:"), "source")}
+    ops.append_rows(new.withColumns(lineage).select(*stored.columns), path)
+    return new.select("pseudo_id", "import_id", "edad", "sexo", "attempted", "inserted")

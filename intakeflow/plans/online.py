@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.intake import typed_form_columns
+from ..operators.intake import append_rows, typed_form_columns
 from ..operators.validation import validate_split
 from ..presets import clinical
-from ..session import new_run_dir
+from ..session import new_run_dir, path_exists
 from ..sources.tables import read_table
 from ..sources.webforms import form_cell, parse_object, sorted_json
 
@@ -112,3 +112,34 @@ def dedup_first_wins(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_first_wins_frame(web, "correlation_id", ["received_at", "payload"]).select(
         "correlation_id", "received_at", "payload", "kept", "reason")
 
+
+def submission_events(forms: DataFrame) -> DataFrame:
+    """The audit events of each judged submission: start, raw form kept, then rejected or finished.
+
+    Events carry reason codes, never values of the form. Their ids derive from the
+    submission, so a repeated run makes the same events.
+    """
+    def event(name, level="info", reasons=None):
+        return F.struct(F.lit(name).alias("event"), F.lit(level).alias("level"),
+                        (F.lit(None) if reasons is None else reasons).cast("array<string>").alias("reasons"))
+
+    last = F.when(F.col("accepted"), event("pipeline.online.end")).otherwise(
+        event("pipeline.online.rejected", "warning", F.col("reasons")))
+    steps = F.array(event("pipeline.online.start"), event("pipeline.online.raw_persisted"), last)
+    rows = forms.select("correlation_id", "received_at", F.posexplode(steps).alias("at", "step"))
+    seq = (F.col("at") + 1).cast("int")
+    return rows.select("correlation_id", seq.alias("seq"), "step.*",
+                       F.concat_ws("-", "correlation_id", seq.cast("string")).alias("event_id"),
+                       F.col("received_at").alias("timestamp"))
+
+
+def online_run_events(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Events of every web submission, appended to the event log under `out_dir` unless it has them."""
+    path = f"{out_dir or new_run_dir(spark, 'online')}/events"
+    forms = apply_form_contract(first_submissions(read_table(spark, folder, "web_forms")))
+    new = submission_events(forms).withColumns({
+        "service": F.lit("pipeline"), "message": F.col("event"), "payload": F.to_json(F.struct("reasons"))})
+    if path_exists(spark, path):
+        new = new.join(spark.read.parquet(path).select("event_id"), "event_id", "left_anti")
+    append_rows(new, path)
+    return spark.read.parquet(path).select("correlation_id", "seq", "event", "level", "reasons", "event_id", "timestamp")
