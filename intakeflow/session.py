@@ -79,12 +79,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme so local helpers can open the path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-
 def is_dir(spark: SparkSession, path: str) -> bool:
     """True when `path` is a folder on its Hadoop file system."""
     jvm = spark.sparkContext._jvm

@@ -1,76 +1,98 @@
-"""Delivered CSV files: listing, whole-file checks and text ingestion.
-
-Files are listed with Spark's binaryFile source (path, size, SHA-256 of the
-bytes). A file is rejected whole when its bytes are not valid UTF-8
-('encoding') or when any line has more fields than the header ('parser');
-the other files are read with a fixed all-text schema, nothing inferred. The
-parsed rows are checkpointed once, since both the file checks and the rows
-read them. Row
-indexes follow the file's line order: each file split is numbered from its
-first record, and splits are offset by the records of earlier splits of the
-same file, so no file is ever numbered by a single task.
+"""Intake files as delivered: CSV text whose cells are read by the names in each file's header.
+
+Deliveries are rows with the file's bytes, from a table or from `stored_files`.
+Every file has a header of its own (other orders, absent and additional columns),
+quoted cells may hold line breaks, and a damaged file is rejected whole; so each
+file is parsed where its bytes are, in one pass to check it and one to hand out its
+records in small batches. Additional columns, identifiers among them, go no further.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import io
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from ..session import cut_lineage
+END = "end of file"
+BATCH = 4096
+
 
+def stored_files(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
+    """Every matching file under `root` as a delivery: source_file, received_at, length, content.
 
-def list_files(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
-    """path, length, modification_time and sha256 of every matching file under root."""
+    A file comes as one value, which Spark limits to 2 GB.
+    """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", glob).load(root))
-    return files.select("path", "length", "modificationTime",
-                        F.sha2("content", 256).alias("sha256"),
-                        F.expr("is_valid_utf8(cast(content AS STRING))").alias("utf8"))
-
-
-def _read_text(spark: SparkSession, paths: DataFrame, columns: Sequence[str], root: str,
-               glob: str) -> DataFrame:
-    schema = StructType([StructField(c, StringType()) for c in columns]
-                        + [StructField("_corrupt", StringType())])
-    rows = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", "_corrupt").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", glob).option("encoding", "UTF-8").csv(root))
-    return rows.select("*", F.col("_metadata.file_path").alias("path"),
-                       F.col("_metadata.file_block_start").alias("_block"),
-                       F.monotonically_increasing_id().alias("_seq"))
-
-
-def ingest_prefix(spark: SparkSession, root: str, columns: Sequence[str],
-                  glob: str = "*.csv") -> tuple[DataFrame, DataFrame]:
-    """Read every CSV under root. Returns (rows of accepted files, one status row per file).
-
-    rows: the named cells as text plus source_file, row_index (from 0) and
-    content_hash. files: path, length, sha256, status ('ok', 'encoding',
-    'parser') and rows read.
+    return files.select(F.col("path").alias("source_file"), F.col("modificationTime").alias("received_at"),
+                        "length", "content")
+
+
+def _records(text: str) -> Iterator[list[str]]:
+    """Records without empty lines, then the record [END], unless an open quote swallows it."""
+    return (r for r in csv.reader(io.StringIO(f"{text}\n{END}", newline="")) if r)
+
+
+def file_reason(text: str) -> str | None:
+    """Why a file is rejected whole: no header, a record longer than it, or a quote left open."""
+    records = _records(text)
+    header = last = next(records)
+    if header == [END]:
+        return "read_error"
+    for last in records:
+        if len(last) > len(header):
+            return "parser"
+    return None if last == [END] else "parser"
+
+
+def _cells(text: str, columns: Sequence[str]) -> Iterator[list[str | None]]:
+    records = _records(text)
+    header = next(records)
+    places = [header.index(c) if c in header else len(header) for c in columns]
+    held = next(records)
+    for following in records:
+        yield [held[p] if p < len(held) else None for p in places]
+        held = following
+
+
+def delivered_records(deliveries: DataFrame, columns: Sequence[str], key: str = "delivery_id") -> DataFrame:
+    """The records of every delivered file as (key, file_reason, row_index, *columns), all cells text.
+
+    `file_reason` is 'encoding' (not UTF-8), 'read_error' (no header) or 'parser' (a
+    record longer than the header, or an open quote). A file with a reason, and one
+    without records, gives a single row whose row_index is null. A byte-order mark is
+    dropped, short records lack their last cells, null content counts as empty.
     """
-    listed = list_files(spark, root, glob)
-    raw = cut_lineage(_read_text(spark, listed, columns, root, glob))
-    expected = len(columns)
-    surplus = F.col("_corrupt").isNotNull() & (F.size(F.split("_corrupt", ",", -1)) > expected)
-    per_file = raw.groupBy("path").agg(F.count(F.lit(1)).alias("rows"),
-                                       F.count_if(surplus).alias("_surplus"))
-    files = (listed.join(per_file, "path", "left")
-             .withColumn("status", F.when(~F.col("utf8"), "encoding")
-                         .when(F.coalesce("_surplus", F.lit(0)) > 0, "parser").otherwise("ok"))
-             .select("path", "length", "sha256", "status",
-                     F.coalesce("rows", F.lit(0)).alias("rows")))
-    ok = files.filter(F.col("status") == "ok").select("path", F.col("sha256").alias(
-        "content_hash"))
-    blocks = raw.groupBy("path", "_block").agg(F.count(F.lit(1)).alias("_n"),
-                                               F.min("_seq").alias("_first"))
-    w = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("path", "_block", "_first",
-                            F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    rows = (raw.join(ok, "path").join(offsets, ["path", "_block"])
-            .select(F.col("path").alias("source_file"),
-                    (F.col("_offset") + F.col("_seq") - F.col("_first")).alias("row_index"),
-                    *columns, "content_hash"))
-    return rows, files
+    kind = deliveries.schema[key].dataType.simpleString()
+    schema = ", ".join([f"`{key}` {kind}", "file_reason string", "row_index long", *[f"`{c}` string" for c in columns]])
+
+    def rows(name: pa.Scalar, reason: str | None, start: int | None, cells: list[list[str | None]]) -> pa.RecordBatch:
+        n = len(cells)
+        index = pa.nulls(n, pa.int64()) if start is None else pa.array(range(start, start + n), pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [pa.array([name.as_py()] * n, name.type), pa.array([reason] * n, pa.string()), index,
+             *[pa.array(c, pa.string()) for c in zip(*cells)]], [key, "file_reason", "row_index", *columns])
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2 ** 31 - 1)
+        for batch in batches:
+            for name, content in zip(batch[key], batch["content"]):
+                text = ""
+                try:
+                    text = str(content.as_buffer() or b"", "utf-8-sig") if content.is_valid else ""
+                    reason = file_reason(text)
+                except UnicodeDecodeError:
+                    reason = "encoding"
+                start, records = 0, iter(()) if reason else _cells(text, columns)
+                while cells := list(islice(records, BATCH)):
+                    yield rows(name, None, start, cells)
+                    start += len(cells)
+                if not start:
+                    yield rows(name, reason, None, [[None] * len(columns)])
+
+    return deliveries.select(key, "content").mapInArrow(parse, schema)
