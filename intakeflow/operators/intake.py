@@ -106,24 +106,25 @@ def mark_repeats(catalog: DataFrame, committed: DataFrame | None = None) -> Data
     return out
 
 
-def run_id(source_file: Column, received_at: Column) -> Column:
+def run_id(source_file: Column, received_at: Column, *more: Column) -> Column:
     """Deterministic run id of a delivery, so a retried run keeps its id."""
-    key = F.concat_ws("|", source_file, F.date_format(received_at, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+    key = F.concat_ws("|", source_file, F.date_format(received_at, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
+                      *[c.cast("string") for c in more])
     return F.concat(F.lit("run-"), F.substring(F.sha2(key, 256), 1, 16))
 
 
-def run_counts(validated: DataFrame) -> DataFrame:
+def run_counts(validated: DataFrame, key: Sequence[str] = DELIVERY) -> DataFrame:
     """Per delivery: records_in, valid, rejected (from lines with a `valid` flag)."""
-    return validated.groupBy(*DELIVERY).agg(
+    return validated.groupBy(*key).agg(
         F.count(F.lit(1)).alias("records_in"),
         F.count_if(F.col("valid")).alias("valid"),
         F.count_if(~F.col("valid")).alias("rejected"))
 
 
-def run_summary(counts: DataFrame) -> DataFrame:
+def run_summary(counts: DataFrame, key: Sequence[str] = DELIVERY) -> DataFrame:
     """Counts of a run as the loader reports them."""
     return counts.select(
-        *DELIVERY, "records_in", "valid", "rejected",
+        *key, "records_in", "valid", "rejected",
         F.col("rejected").alias("rejects_stored"),
         F.col("valid").alias("patients_inserted"),
         F.col("valid").alias("episodes_inserted"))
@@ -156,8 +157,13 @@ def daily_metrics(summary: DataFrame, mode: str = "replace") -> DataFrame:
         pick("episodes_inserted").alias("ingresos_insertados"))
 
 
-def audit_events(summary: DataFrame, at: Column | None = None) -> DataFrame:
-    """The stage events of each run, numbered from 1, as rows for the event log."""
+def audit_events(summary: DataFrame, at: Column | None = None, key: Sequence[str] = DELIVERY,
+                 scored: bool | None = None) -> DataFrame:
+    """The stage events of each run, numbered from 1, as rows for the event log.
+
+    `scored` adds the scoring stage: true when models scored the episodes, false
+    when their records are pending.
+    """
     at = F.col("received_at") if at is None else at
     rejected = F.col("rejected") > 0
 
@@ -173,34 +179,35 @@ def audit_events(summary: DataFrame, at: Column | None = None) -> DataFrame:
         ev("pipeline.transformation.done", info, F.col("valid")),
         ev("pipeline.loading.done", info, F.col("valid")),
         F.when(rejected, ev("pipeline.rejects.persisted", info, F.col("rejected"))),
+        *([] if scored is None else [ev("pipeline.ml.done", F.lit("info" if scored else "warning"), F.col("valid"))]),
         ev("pipeline.run.end", info, F.col("records_in")),
     )
     return (summary
-            .select(*DELIVERY, "valid", "rejected", "records_in",
+            .select(*key, "valid", "rejected", "records_in",
                     F.posexplode(F.array_compact(stages)).alias("_pos", "_ev"))
-            .select(*DELIVERY,
+            .select(*key,
                     (F.col("_pos") + 1).cast("int").alias("seq"),
                     F.col("_ev.event").alias("event"), F.col("_ev.level").alias("level"),
                     F.col("_ev.records").alias("records"),
-                    run_id(F.col("source_file"), F.col("received_at")).alias("correlation_id"),
+                    run_id(*[F.col(c) for c in key]).alias("correlation_id"),
                     at.alias("timestamp"),
                     F.lit("pipeline").alias("service"),
                     F.to_json(F.struct(F.col("valid"), F.col("rejected"),
                                        F.col("records_in"))).alias("payload")))
 
 
-def quarantine_rows(rejected: DataFrame, entity: str = "paciente") -> DataFrame:
+def quarantine_rows(rejected: DataFrame, entity: str = "paciente", key: Sequence[str] = DELIVERY) -> DataFrame:
     """Reject rows: raw cells (missing ones omitted), first reason, all reasons, lineage."""
     entries = F.array(*[F.struct(F.lit(c).alias("key"), cell(rejected, c).alias("value"))
                         for c in clinical.FORM_COLUMNS])
     raw = F.map_from_entries(F.filter(entries, lambda e: ~is_missing(e["value"])))
     return rejected.select(
-        F.lit(entity).alias("entity"), "source_file", "received_at", "row_index",
+        F.lit(entity).alias("entity"), *key, "row_index",
         raw.alias("raw_record"),
         F.try_element_at(F.col("reasons"), F.lit(1)).alias("reject_reason"),
         F.col("reasons").alias("reject_reasons"),
         F.lit("error").alias("severity"),
-        run_id(F.col("source_file"), F.col("received_at")).alias("correlation_id"))
+        run_id(*[F.col(c) for c in key]).alias("correlation_id"))
 
 
 def consecutive_ids(lines: DataFrame, start_after: Column, row_bits: int = 16) -> DataFrame:

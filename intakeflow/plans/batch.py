@@ -1,4 +1,4 @@
-"""The batch intake job over every delivered form file.
+"""The batch intake jobs over every delivered form file.
 
 Layout of the job's warehouse folder:
 
@@ -8,6 +8,8 @@ Layout of the job's warehouse folder:
     rejects/batch_id=<b>        quarantined lines
     events/batch_id=<b>         audit events of each run
     run_summaries/batch_id=<b>  counts of each run
+    triage_predictions/, disease_predictions/batch_id=<b>  one record per new episode
+    file_events/batch_id=<b>    CSV files rejected whole
     daily_metrics/report_date=  one row per UTC day
 
 The batch id is a hash of the pending deliveries, so a job that stops part way
@@ -28,9 +30,13 @@ from pyspark.sql import functions as F
 from ..functions.hashing import set_fingerprint
 from ..operators import intake as ops
 from ..operators.normalize import drop_identifiers, identifier_warning_events
-from ..operators.validation import LINE_KEY, distinct_lines, validate_split
+from ..operators.validation import distinct_lines, validate_split
+from ..presets import clinical
 from ..session import cut_lineage, new_run_dir, path_exists
+from ..sources.csv_files import delivered_records
 from ..sources.tables import read_table
+from .deliveries import csv_files
+from .scoring import Models, prediction_records, registered_models, stored_scores
 
 
 def _committed(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -74,9 +80,18 @@ def _refresh_daily(spark: SparkSession, out_dir: str, summary: DataFrame,
     ops.overwrite_days(touched, f"{out_dir}/daily_metrics")
 
 
+def _batch_id(pending: DataFrame, *cols: str) -> str | None:
+    """A name for the set of pending deliveries, the same when they are tried again; None without any."""
+    digest = pending.agg(set_fingerprint(F.xxhash64(*cols), F.xxhash64(F.lit("b"), *cols)).alias("d")).first()["d"]
+    return hashlib.sha256(digest.encode()).hexdigest()[:16] if int(digest.split("-")[0]) else None
+
+
 def intake_batch_all_job(spark: SparkSession, folder: str, out_dir: str,
-                         mode: str = "replace") -> DataFrame:
-    """Run the intake over every delivery under `folder`; returns one row per delivery."""
+                         mode: str = "replace", models: Models | None = None) -> DataFrame:
+    """Run the intake over every delivery under `folder`; returns one row per delivery.
+
+    New episodes are scored with `models`; without them their prediction records are pending.
+    """
     forms = ops.as_text_cells(read_table(spark, folder, "intake_forms"))
     _, identifiers = drop_identifiers(forms)
     validated = cut_lineage(validate_split(distinct_lines(ops.without_identifiers(forms))))
@@ -85,13 +100,13 @@ def intake_batch_all_job(spark: SparkSession, folder: str, out_dir: str,
     deliveries = cut_lineage(ops.mark_repeats(catalog, committed))
     counts = ops.run_counts(validated)
     pending = deliveries.filter(~F.col("skipped"))
-    digest = pending.agg(set_fingerprint(
-        F.xxhash64("source_file", "received_at", "fingerprint"),
-        F.xxhash64(F.lit("b"), "source_file", "received_at", "fingerprint")).alias("d")).first()
-    n_pending = int(digest["d"].split("-")[0])
-    if n_pending:
-        batch_id = hashlib.sha256(digest["d"].encode()).hexdigest()[:16]
-        _load(spark, validated, identifiers, pending, committed, folder, out_dir, batch_id, mode)
+    batch_id = _batch_id(pending, "source_file", "received_at", "fingerprint")
+    if batch_id:
+        lines = validated.join(pending.select(*ops.DELIVERY), ops.DELIVERY, "left_semi")
+        if identifiers:
+            warnings = identifier_warning_events(ops.identifier_counts(lines, identifiers), f"batch-{batch_id}")
+            _write(warnings, out_dir, "identifier_events", batch_id)
+        _load(spark, lines, committed, folder, out_dir, batch_id, mode, models)
         commit = pending.select("source_file", "received_at", "fingerprint", "lines",
                                 F.current_timestamp().alias("committed_at"))
         _write(commit, out_dir, "catalog", batch_id)
@@ -101,15 +116,11 @@ def intake_batch_all_job(spark: SparkSession, folder: str, out_dir: str,
                          inserted.alias("patients_inserted"), inserted.alias("episodes_inserted"))
 
 
-def _load(spark, validated, identifiers, pending, committed, folder, out_dir, batch_id, mode) -> None:
-    lines = validated.join(pending.select(*ops.DELIVERY), ops.DELIVERY, "left_semi")
-    if identifiers:
-        warnings = identifier_warning_events(ops.identifier_counts(lines, identifiers), f"batch-{batch_id}")
-        _write(warnings, out_dir, "identifier_events", batch_id)
-    rejected = ops.quarantine_rows(lines.filter(~F.col("valid")))
-    _write(rejected, out_dir, "rejects", batch_id)
+def _load(spark, lines, committed, folder, out_dir, batch_id, mode, models, key=ops.DELIVERY) -> None:
+    """Everything that validated lines of new deliveries become: rejects, patients, episodes, predictions, metrics."""
+    _write(ops.quarantine_rows(lines.filter(~F.col("valid")), key=key), out_dir, "rejects", batch_id)
 
-    typed = lines.filter("valid").select(*LINE_KEY, *ops.typed_form_columns(lines))
+    typed = lines.filter("valid").select(*key, "row_index", *ops.typed_form_columns(lines))
     patient_nums = [read_table(spark, folder, "patients").select(
         ops.pseudo_id_number(F.col("pseudo_id")).alias("n"))]
     episode_nums = [read_table(spark, folder, "episodes").select(F.col("id").alias("n"))]
@@ -123,7 +134,7 @@ def _load(spark, validated, identifiers, pending, committed, folder, out_dir, ba
         _start(episode_nums).withColumnRenamed("_start", "_ep_start"))
     numbered = ops.consecutive_ids(typed.crossJoin(F.broadcast(starts)), F.col("_start"))
     numbered = cut_lineage(numbered.withColumn("_episode_id", F.col("_ep_start") + F.col("_n")))
-    run = ops.run_id(F.col("source_file"), F.col("received_at"))
+    run = ops.run_id(*[F.col(c) for c in key])
     lineage = [F.concat(F.lit("csv_batch:"), F.col("source_file")).alias("source"),
                F.col("received_at").alias("ingested_at"),
                F.concat(F.lit("pipeline:"), run).alias("processed_by")]
@@ -140,8 +151,14 @@ def _load(spark, validated, identifiers, pending, committed, folder, out_dir, ba
                            "hora_envio", *lineage),
            out_dir, "episodes", batch_id)
 
-    summary = ops.run_summary(ops.run_counts(lines))
-    _write(ops.audit_events(summary), out_dir, "events", batch_id)
+    new = numbered.select(F.col("_episode_id").alias("id"), pseudo.alias("paciente_pseudo_id"),
+                          *clinical.FORM_COLUMNS, run.alias("correlation_id"), *lineage)
+    records = prediction_records(stored_scores(spark, new, models), models)
+    for table, rows in zip(("triage_predictions", "disease_predictions"), records):
+        _write(rows, out_dir, table, batch_id)
+
+    summary = ops.run_summary(ops.run_counts(lines, key), key)
+    _write(ops.audit_events(summary, key=key, scored=models is not None), out_dir, "events", batch_id)
     _refresh_daily(spark, out_dir, summary, committed, batch_id, mode)
 
 
@@ -150,3 +167,60 @@ def intake_batch_all(spark: SparkSession, folder: str) -> DataFrame:
     out_dir = new_run_dir(spark, "intake")
     report = intake_batch_all_job(spark, folder, out_dir)
     return cut_lineage(report)
+
+
+CSV_DELIVERY = [*ops.DELIVERY, "delivery_id"]
+
+
+def csv_batch_intake_job(spark: SparkSession, deliveries: DataFrame, folder: str, out_dir: str,
+                         models: Models | None = None, mode: str = "replace") -> DataFrame:
+    """Run the intake over delivered CSV files; returns one row per file.
+
+    Each file is parsed once, and of its columns only those of the form go on. An
+    unreadable file is rejected alone, with an event; bytes that an earlier delivery
+    or an earlier run brought are a duplicate and load nothing.
+    """
+    files = csv_files(deliveries)
+    parsed, records_dir = deliveries.where(F.col("source_file").endswith(".csv")), new_run_dir(spark, "csv-records")
+    parsed = delivered_records(parsed.withColumn("delivery", F.struct(*CSV_DELIVERY)), clinical.FORM_COLUMNS, "delivery")
+    validate_split(parsed.select("delivery.*", "file_reason", "row_index", *clinical.FORM_COLUMNS)).write.parquet(records_dir)
+    records = spark.read.parquet(records_dir)
+    isrecord = F.col("row_index").isNotNull()
+    counts = records.groupBy("delivery_id").agg(
+        F.max("file_reason").alias("reason"), F.count("row_index").alias("records_in"),
+        F.count_if(isrecord & F.col("valid")).alias("valid"), F.count_if(isrecord & ~F.col("valid")).alias("rejected"))
+    committed, report = _committed(spark, out_dir), files.join(counts, "delivery_id")
+    if committed is None:
+        report = report.withColumns({"seen": F.lit(False), "noted": F.lit(False)})
+    else:
+        seen = committed.select("digest", F.lit(True).alias("seen")).distinct()
+        noted = committed.select("delivery_id", F.lit(True).alias("noted")).distinct()
+        report = report.join(seen, "digest", "left").join(noted, "delivery_id", "left").fillna(False, ["seen", "noted"])
+    status = F.when(F.col("reason").isNotNull(), "rejected").when(F.col("repeated") | F.col("seen"), "duplicate").otherwise("loaded")
+    report = cut_lineage(report.withColumn("status", status))
+    pending = report.where(~F.col("noted"))
+    batch_id = _batch_id(pending, "delivery_id", "digest")
+    if batch_id:
+        unreadable = pending.where("status = 'rejected'")
+        _write(unreadable.select(
+            *CSV_DELIVERY, F.lit("pipeline.file.rejected").alias("event"), F.lit("error").alias("level"),
+            ops.run_id(*[F.col(c) for c in CSV_DELIVERY]).alias("correlation_id"), F.col("received_at").alias("timestamp"),
+            F.lit("pipeline").alias("service"), F.to_json(F.struct("source_file", "reason")).alias("payload")),
+            out_dir, "file_events", batch_id)
+        loaded = pending.where("status = 'loaded'").select("delivery_id")
+        _load(spark, records.where(isrecord).join(loaded, "delivery_id", "left_semi"), committed, folder, out_dir,
+              batch_id, mode, models, CSV_DELIVERY)
+        _write(pending.select(*CSV_DELIVERY, "digest", "status", F.current_timestamp().alias("committed_at")),
+               out_dir, "catalog", batch_id)
+    inserted = F.when(F.col("status") == "loaded", F.col("valid")).otherwise(0).cast("long")
+    none = F.lit(0).cast("long")
+    return report.select(
+        "delivery_id", "source_file", "status", "reason", "records_in", "valid", "rejected",
+        inserted.alias("patients_inserted"), inserted.alias("episodes_inserted"),
+        (inserted if models else none).alias("triage_completed"), (none if models else inserted).alias("triage_pending"))
+
+
+def csv_batch_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch intake of every delivered CSV file into a fresh warehouse folder, scored with the registered models."""
+    return csv_batch_intake_job(spark, read_table(spark, folder, "csv_deliveries"), folder, new_run_dir(spark, "csv-intake"),
+                                registered_models(spark, folder))

@@ -15,11 +15,11 @@ ORDER = ["received_at", "delivery_id"]
 
 
 def csv_files(deliveries: DataFrame) -> DataFrame:
-    """Deliveries of `.csv` files, with `repeated`: an earlier one has the same bytes."""
-    files = deliveries.where(F.col("source_file").endswith(".csv")).withColumn("digest", F.sha2("content", 256))
+    """Deliveries of `.csv` files with the digest of their bytes, and `repeated`: an earlier one has the same."""
+    files = deliveries.where(F.col("source_file").endswith(".csv")).withColumn("digest", F.sha2(F.coalesce("content", F.lit(b"")), 256))
     firsts = files.groupBy("digest").agg(F.min_by("delivery_id", F.struct(*ORDER)).alias("first"))
     return files.select("delivery_id", "source_file", "received_at", "length", "digest").join(firsts, "digest").select(
-        "delivery_id", "source_file", "received_at", "length", (F.col("delivery_id") != F.col("first")).alias("repeated"))
+        "delivery_id", "source_file", "received_at", "length", "digest", (F.col("delivery_id") != F.col("first")).alias("repeated"))
 
 
 def reason_counts(deliveries: DataFrame) -> DataFrame:

@@ -1,16 +1,20 @@
-"""Tabular model jobs: encoding, training runs, cross-validation, permutation
-importance and batch scoring of episodes.
+"""Tabular model jobs: encoding, training runs, the registry, cross-validation and
+permutation importance.
 
 Models are MLlib random forests over the 19 encoded features. A training run
-saves the fitted model with its parameters and metrics under the run folder and
-appends a row to the model registry table there.
+saves the fitted model with its encoder, parameters and metrics, and appends a
+row to the model registry; `current_model` loads the newest one as it was saved.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
+import uuid
+from typing import NamedTuple
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,17 +22,27 @@ from ..functions.hashing import row_fingerprint, seeded_hash, set_fingerprint
 from ..operators import evaluation as ev
 from ..operators import models as ops
 from ..operators import sampling
-from ..operators.labeling import form_triage_label
 from ..operators.ranking import bucketed_rank
-from ..operators.views import with_differential, with_triage_decision
 from ..presets import clinical
-from ..session import cut_lineage, new_run_dir
+from ..session import cut_lineage, path_exists, shared_dir
 from .training import split_dataset
-from .views import model_input_assembly
 
 TRIAGE_KEYS = ["alta", "media", "baja"]
 
 
+class SavedModel(NamedTuple):
+    """A registered model as loaded: its version, the forest, and the one-row encoder frame."""
+
+    version: str
+    forest: RandomForestClassificationModel
+    encoder: DataFrame
+
+
+def model_store(spark: SparkSession, folder: str) -> str:
+    """Where the models trained on the tables of `folder` are kept, the same for every session."""
+    return f"{shared_dir(spark)}/models-{hashlib.sha256(folder.encode()).hexdigest()}"
+
+
 def encoded_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The split labelled set with `features` encoded by an encoder fitted on train rows."""
     s = split_dataset(spark, folder)
@@ -50,9 +64,9 @@ def dataset_fingerprint(rows: DataFrame) -> str:
 
 
 def register_model(spark: SparkSession, out_dir: str, task: str, prefix: str, model,
-                   params: dict, metrics: dict, train_rows: DataFrame,
+                   encoder: DataFrame, params: dict, metrics: dict, train_rows: DataFrame,
                    trained_on: dt.date | None = None) -> str:
-    """Save the model, its parameters and metrics, and append it to the registry.
+    """Save the model, its encoder, parameters and metrics, and append it to the registry.
 
     The version is '<prefix>-<yyyymmdd>-<hash8>', the hash taken over the sorted
     parameters and an order-free fingerprint of the training rows. The newest
@@ -60,8 +74,9 @@ def register_model(spark: SparkSession, out_dir: str, task: str, prefix: str, mo
     """
     day = (trained_on or dt.datetime.now(dt.timezone.utc).date()).strftime("%Y%m%d")
     version = f"{prefix}-{day}-{ops.version_suffix(params, dataset_fingerprint(train_rows))}"
-    artifact = f"{out_dir}/models/{task}/{version}"
-    model.write().overwrite().save(f"{artifact}/model")
+    artifact = f"{out_dir}/{task}/{version}/{uuid.uuid4().hex}"
+    model.save(f"{artifact}/model")
+    encoder.write.parquet(f"{artifact}/encoder")
     entry = spark.createDataFrame(
         [(artifact, task, version, "random_forest", json.dumps(params, sort_keys=True),
           json.dumps(metrics, sort_keys=True))],
@@ -80,6 +95,15 @@ def current_models(spark: SparkSession, out_dir: str) -> DataFrame:
     return reg.withColumn("is_current", F.struct("created_at", "version") == newest)
 
 
+def current_model(spark: SparkSession, out_dir: str, task: str) -> SavedModel | None:
+    """The current model of a task as it was saved, or None when none is registered."""
+    if not path_exists(spark, f"{out_dir}/registry"):
+        return None
+    row = current_models(spark, out_dir).where(F.col("is_current") & (F.col("task") == task)).first()
+    return row and SavedModel(row["version"], RandomForestClassificationModel.load(f"{row['artifact_dir']}/model"),
+                              spark.read.parquet(f"{row['artifact_dir']}/encoder"))
+
+
 def _metrics_dict(per_class: DataFrame, labels, matrix: DataFrame) -> dict:
     """Small metrics summary for the artifact (label-count sized, safe to collect)."""
     summary = ev.quality_summary(per_class, labels[0]).first().asDict()
@@ -91,7 +115,9 @@ def _metrics_dict(per_class: DataFrame, labels, matrix: DataFrame) -> dict:
 
 
 def _run(spark, folder, task, label, labels, weight, prefix, out_dir, params, prob_keys=None):
-    data = encoded_dataset(spark, folder).cache()
+    split = split_dataset(spark, folder)
+    encoder = cut_lineage(ops.fit_encoder(split.filter(F.col("split") == "train")))
+    data = ops.encode(split, encoder).cache()
     train = data.filter(F.col("split") == "train")
     if weight:
         counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
@@ -104,9 +130,10 @@ def _run(spark, folder, task, label, labels, weight, prefix, out_dir, params, pr
     test = ops.predict(model, data.filter(F.col("split") == "test"), labels, prob_keys)
     matrix = ev.confusion_matrix(test, label, "predicted", labels).cache()
     per_class = ev.per_class_metrics(matrix, labels).cache()
-    out_dir = out_dir or new_run_dir(spark, f"{task}-training")
-    metrics = _metrics_dict(per_class, labels, matrix)
-    version = register_model(spark, out_dir, task, prefix, model,
+    validated = ops.predict(model, data.filter(F.col("split") == "val"), labels, prob_keys)
+    right = validated.agg(F.avg((F.col("predicted") == F.col(label)).cast("double")).alias("share")).first()
+    metrics = dict(_metrics_dict(per_class, labels, matrix), validation_accuracy=right["share"])
+    version = register_model(spark, out_dir or model_store(spark, folder), task, prefix, model, encoder,
                              dict(ops.DEFAULT_FOREST, **(params or {})), metrics,
                              train.select("sample_id", label, "features"))
     summary = cut_lineage(ev.quality_summary(per_class, labels[0]).withColumn(
@@ -205,113 +232,3 @@ def permutation_importance(spark: SparkSession, folder: str, repeats: int = 10,
     out = cut_lineage(out.select("feature", "importance", "std"))
     data.unpersist()
     return out
-
-
-def episode_scoring_job(spark: SparkSession, folder: str, out_dir: str | None = None,
-                        models_available: bool = True, params: dict | None = None):
-    """Score every episode with both models and append one record per log.
-
-    When a model is unavailable every record is pending, with null results.
-    Returns (scored episodes, out_dir).
-    """
-    out_dir = out_dir or new_run_dir(spark, "scoring")
-    inputs = model_input_assembly(spark, folder)
-    run = F.lit(f"scoring-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}")
-    if models_available:
-        data = encoded_dataset(spark, folder).cache()
-        train = data.filter(F.col("split") == "train")
-        encoder = ops.fit_encoder(split_dataset(spark, folder).filter(F.col("split") == "train"))
-        t_model = ops.train_forest(train, "target", clinical.TRIAGE_LABELS, params=params)
-        d_model = ops.train_forest(train, "disease_target", clinical.DISEASE_LABELS,
-                                   params=params)
-        enc = ops.encode(inputs, encoder)
-        t = ops.predict(t_model, enc, clinical.TRIAGE_LABELS, TRIAGE_KEYS).drop("predicted")
-        t = with_triage_decision(t)
-        d = ops.predict(d_model, t.withColumnRenamed("probabilities", "_tp"),
-                        clinical.DISEASE_LABELS).drop("predicted")
-        d = with_differential(d.withColumnRenamed("probabilities", "scores"))
-        scored = d.select(
-            "*", F.col("_tp").alias("triage_probabilities"),
-            F.lit("completed").alias("triage_status"), F.lit("completed").alias("disease_status"))
-    else:
-        scored = inputs.select(
-            "*", F.lit(None).cast("map<string,double>").alias("triage_probabilities"),
-            F.lit(None).cast("string").alias("predicted_class"),
-            F.lit(None).cast("map<string,double>").alias("scores"),
-            F.lit(None).cast("array<string>").alias("differential"),
-            F.lit("pending_triage").alias("triage_status"),
-            F.lit("pending_disease").alias("disease_status"))
-    scored = scored.withColumn("_run", run)
-    snapshot = F.struct(*[F.col(c) for c in [
-        "edad", "sexo", "motivo_principal", "duracion_sintomas", "intensidad_dolor",
-        "fiebre_subjetiva", "dificultad_respiratoria_subjetiva", "tos",
-        "contacto_covid_reciente", "enfermedades_cronicas", "hora_envio"]])
-    pid = F.substring(F.sha2(F.concat_ws("|", F.col("_run"), F.col("id").cast("string")), 256),
-                      1, 24)
-    scored.select(
-        pid.alias("prediction_id"), F.col("paciente_pseudo_id").alias("patient_pseudo_id"),
-        F.col("id").alias("admission_id"), snapshot.alias("ficha_snapshot"),
-        "predicted_class", F.col("triage_probabilities").alias("probabilities"),
-        F.when(F.col("triage_status") == "completed", F.lit("random_forest"))
-        .alias("model_version"), F.col("triage_status"), F.col("_run").alias("correlation_id"),
-        F.lit("batch_scoring").alias("source"), F.current_timestamp().alias("ingested_at"),
-        F.concat(F.lit("pipeline:"), F.col("_run")).alias("processed_by"),
-    ).write.mode("append").parquet(f"{out_dir}/triage_predictions")
-    scored.select(
-        pid.alias("prediction_id"), F.col("paciente_pseudo_id").alias("patient_pseudo_id"),
-        F.col("id").alias("admission_id"), "scores", "differential",
-        F.when(F.col("disease_status") == "completed", F.lit("random_forest"))
-        .alias("model_version"), F.col("disease_status").alias("inference_status"),
-        F.col("_run").alias("correlation_id"), F.lit("batch_scoring").alias("source"),
-        F.current_timestamp().alias("ingested_at"),
-        F.concat(F.lit("pipeline:"), F.col("_run")).alias("processed_by"),
-    ).write.mode("append").parquet(f"{out_dir}/disease_predictions")
-    if models_available:
-        data.unpersist()
-    return scored, out_dir
-
-
-def episode_scoring_batch(spark: SparkSession, folder: str,
-                          models_available: bool = True) -> DataFrame:
-    """Both model results per episode, as appended to the prediction logs."""
-    _, out_dir = episode_scoring_job(spark, folder, None, models_available)
-    t = spark.read.parquet(f"{out_dir}/triage_predictions")
-    d = spark.read.parquet(f"{out_dir}/disease_predictions")
-    joined = (t.select("admission_id", "patient_pseudo_id", "triage_status", "probabilities",
-                       "predicted_class")
-              .join(d.select("admission_id", F.col("inference_status").alias("disease_status"),
-                             "differential"), "admission_id"))
-    return joined.select("admission_id", "patient_pseudo_id", "triage_status", "disease_status",
-                         "probabilities", "predicted_class", "differential")
-
-
-def rule_agreement(scored: DataFrame) -> DataFrame:
-    """Share of scored episodes whose predicted class equals the triage rule label."""
-    return scored.agg(F.avg((F.col("predicted_class") == form_triage_label()).cast("double"))
-                      .alias("agreement"))
-
-
-
-def fit_current_models(spark: SparkSession, folder: str, params: dict | None = None):
-    """Fit the encoder and both tabular models on the training split, for online scoring.
-
-    Returns (encoder frame, triage model, disease model, version tag). The
-    encoder is one small row; it is materialised so scoring never refits it.
-    """
-    split = split_dataset(spark, folder)
-    encoder = cut_lineage(ops.fit_encoder(split.filter(F.col("split") == "train")))
-    train = ops.encode(split.filter(F.col("split") == "train"), encoder)
-    t_model = ops.train_forest(train, "target", clinical.TRIAGE_LABELS, params=params)
-    d_model = ops.train_forest(train, "disease_target", clinical.DISEASE_LABELS, params=params)
-    version = ops.version_suffix(dict(ops.DEFAULT_FOREST, **(params or {})), "online")
-    return encoder, t_model, d_model, version
-
-
-def score_forms(forms: DataFrame, encoder: DataFrame, t_model, d_model) -> DataFrame:
-    """Triage probabilities, class and condition differential for typed forms."""
-    enc = ops.encode(forms, encoder)
-    t = with_triage_decision(ops.predict(t_model, enc, clinical.TRIAGE_LABELS, TRIAGE_KEYS)
-                             .drop("predicted"))
-    d = ops.predict(d_model, t.withColumnRenamed("probabilities", "triage_probabilities"),
-                    clinical.DISEASE_LABELS).drop("predicted")
-    return with_differential(d.withColumnRenamed("probabilities", "scores")).drop("features")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import views as ops
@@ -248,6 +248,13 @@ def orphan_predictions(spark: SparkSession, folder: str,
 CURRENT_TRIAGE_VERSION = "tri-20260521-0c4d8e19"
 
 
+def rescore_reason(current_version: str) -> Column:
+    """Why an episode needs scoring, from its latest record's status and version; null if it doesn't."""
+    return (F.when(F.col("triage_status").isNull(), "missing")
+            .when(F.col("triage_status") == "pending_triage", "pending")
+            .when(~F.col("model_version").eqNullSafe(F.lit(current_version)), "stale_model"))
+
+
 def pending_predictions_retry(spark: SparkSession, folder: str,
                               current_version: str = CURRENT_TRIAGE_VERSION) -> DataFrame:
     """Episodes whose latest triage record is missing, pending or from another model."""
@@ -256,10 +263,7 @@ def pending_predictions_retry(spark: SparkSession, folder: str,
         "admission_id", ["ingested_at", "prediction_id"], ["triage_status", "model_version"])
     j = _t(spark, folder, "episodes").select("id", "paciente_pseudo_id").join(
         latest.withColumnRenamed("admission_id", "id"), "id", "left")
-    reason = (F.when(F.col("triage_status").isNull(), "missing")
-              .when(F.col("triage_status") == "pending_triage", "pending")
-              .when(~F.col("model_version").eqNullSafe(F.lit(current_version)), "stale_model"))
-    return (j.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    return (j.withColumn("reason", rescore_reason(current_version)).filter(F.col("reason").isNotNull())
              .select("id", "paciente_pseudo_id", "reason"))
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from ..operators import intake as intake_ops
 from ..plans.online import apply_form_contract, first_submissions, landing_rows
+from ..plans.scoring import prediction_records, registered_models, stored_scores
+from ..presets import clinical
 from ..session import new_run_dir, path_exists
 from ..sources.tables import read_table, table_stream
 from . import snapshots
@@ -44,8 +46,7 @@ def run_online_stream(spark: SparkSession, folder: str, out_dir: str | None = No
                       max_files_per_trigger: int | None = None, models=None) -> str:
     """Process every available submission, then stop; restart resumes from the checkpoint.
 
-    `models` is (encoder, triage model, disease model, version) from
-    `fit_current_models`; without it accepted forms stay pending_triage.
+    `models` come from `registered_models`; without them accepted forms stay pending_triage.
     """
     out_dir = out_dir or new_run_dir(spark, "online-intake")
     root = f"{out_dir}/outcomes"
@@ -129,35 +130,11 @@ def _write_side_tables(spark, fresh: DataFrame, out_dir: str, batch_id: int,
                     "intensidad_dolor", "fiebre_subjetiva", "dificultad_respiratoria_subjetiva",
                     "tos", "contacto_covid_reciente", "hora_envio", *lineage).write.mode(
         "overwrite").parquet(_side_path(out_dir, "episodes", batch_id))
-    if models is not None:
-        from ..plans.models import score_forms
-
-        encoder, t_model, d_model, version = models
-        scored = score_forms(numbered, encoder, t_model, d_model)
-        triage = [F.col("triage_probabilities").alias("probabilities"), "predicted_class",
-                  F.lit(f"tri-online-{version}").alias("model_version"),
-                  F.lit("completed").alias("triage_status")]
-        disease = [F.col("scores"), "differential",
-                   F.lit(f"dis-online-{version}").alias("model_version"),
-                   F.lit("completed").alias("inference_status")]
-    else:
-        scored = numbered
-        triage = [F.lit(None).cast("map<string,double>").alias("probabilities"),
-                  F.lit(None).cast("string").alias("predicted_class"),
-                  F.lit(None).cast("string").alias("model_version"),
-                  F.lit("pending_triage").alias("triage_status")]
-        disease = [F.lit(None).cast("map<string,double>").alias("scores"),
-                   F.lit(None).cast("array<string>").alias("differential"),
-                   F.lit(None).cast("string").alias("model_version"),
-                   F.lit("pending_disease").alias("inference_status")]
-    scored.select(F.col("correlation_id").alias("prediction_id"),
-                  F.col("pseudo_id").alias("patient_pseudo_id"), *triage, "correlation_id",
-                  *lineage).write.mode("overwrite").parquet(
-        _side_path(out_dir, "triage_predictions", batch_id))
-    scored.select(F.col("correlation_id").alias("prediction_id"),
-                  F.col("pseudo_id").alias("patient_pseudo_id"), *disease, "correlation_id",
-                  *lineage).write.mode("overwrite").parquet(
-        _side_path(out_dir, "disease_predictions", batch_id))
+    forms = numbered.select(F.col("correlation_id").alias("id"), F.col("pseudo_id").alias("paciente_pseudo_id"),
+                            *clinical.FORM_COLUMNS, "correlation_id", *lineage)
+    records = prediction_records(stored_scores(spark, forms, models), models)
+    for table, rows in zip(("triage_predictions", "disease_predictions"), records):
+        rows.write.mode("overwrite").parquet(_side_path(out_dir, table, batch_id))
     numbered.unpersist()
 
 
@@ -173,12 +150,7 @@ def current_outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
 def intake_online_stream(spark: SparkSession, folder: str, score: bool = True) -> DataFrame:
     """One outcome per web submission after the stream has read everything available.
 
-    With `score`, both tabular models are fitted once on the labelled set before
-    the stream starts and accepted forms are scored as they arrive ('completed').
+    With `score`, the current registered models score accepted forms as they arrive ('completed').
     """
-    models = None
-    if score:
-        from ..plans.models import fit_current_models
-
-        models = fit_current_models(spark, folder)
+    models = registered_models(spark, folder) if score else None
     return current_outcomes(spark, run_online_stream(spark, folder, models=models))

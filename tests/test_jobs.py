@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from intakeflow.plans import batch, intake, models, training
+from intakeflow.plans import batch, intake, models, scoring, training
 from intakeflow.session import new_run_dir, shared_dir
 from intakeflow.sources.tables import read_table
 from intakeflow.streaming import online_intake, reject_rate
@@ -133,9 +133,7 @@ def test_reject_reason_counts_brute_force(spark, sf0001):
 
 
 def test_online_stream_scores_accepted_forms(spark, sf0001):
-    from intakeflow.plans.models import fit_current_models
-
-    out = online_intake.run_online_stream(spark, sf0001, models=fit_current_models(spark, sf0001))
+    out = online_intake.run_online_stream(spark, sf0001, models=scoring.registered_models(spark, sf0001))
     outcomes = online_intake.current_outcomes(spark, out)
     assert outcomes.exceptAll(online_intake.batch_outcomes(spark, sf0001, scored=True)).count() == 0
     accepted = outcomes.filter("accepted").count()
