@@ -214,12 +214,12 @@ def consecutive_ids(lines: DataFrame, start_after: Column, row_bits: int = 16) -
     """Add `_n`, the 1-based position in (received_at, source_file, row_index) order,
     plus `_id` = start_after + _n.
 
-    Buckets are deliveries cut into row_index ranges of 2**row_bits, so one huge
-    file is numbered by many tasks.
+    Buckets are hours, the deliveries of an hour, and row_index ranges of 2**row_bits:
+    one huge file is numbered by many tasks, and only the hours are ordered whole.
     """
     ranked = bucketed_rank(
         lines, [F.col(c) for c in LINE_ORDER],
-        [F.col("received_at"), F.col("source_file"), F.shiftright(F.col("row_index"), row_bits)],
+        [F.date_trunc("hour", "received_at"), F.struct("received_at", "source_file"), F.shiftright("row_index", row_bits)],
         rank_col="_n0")
     return (ranked.withColumn("_n", F.col("_n0") + 1).drop("_n0", "_group_rows")
                   .withColumn("_id", start_after + F.col("_n")))

@@ -16,6 +16,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _offsets(counts: DataFrame, group: list[str], buckets: list[str], size_col: str) -> DataFrame:
+    """Rows that precede each bucket in its group, one bucket column at a time.
+
+    A bucket comes after those before it under the same parent, plus all that
+    precedes the parent. Only the buckets of the first column are ordered whole.
+    """
+    parents, last = buckets[:-1], buckets[-1]
+    siblings = Window.partitionBy(*group, *parents)
+    before = F.coalesce(F.sum("_n").over(siblings.orderBy(last).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    if not parents:
+        return counts.select(*group, last, before.alias("_offset"), F.sum("_n").over(siblings).alias(size_col))
+    keys = group + parents
+    above = _offsets(counts.groupBy(*keys).agg(F.sum("_n").alias("_n")), group, parents, size_col)
+    above = above.select(*[F.col(k).alias(f"_t{k}") for k in keys], F.col("_offset").alias("_above"), size_col)
+    here = counts.withColumn("_before", before)
+    return here.join(above, [here[k].eqNullSafe(above[f"_t{k}"]) for k in keys]).select(
+        *group, *buckets, (F.col("_above") + F.col("_before")).alias("_offset"), size_col)
+
+
 def bucketed_rank(df: DataFrame, order: Sequence[Column], buckets: Sequence[Column],
                   group: Sequence[str] = (), rank_col: str = "_rank",
                   size_col: str = "_group_rows") -> DataFrame:
@@ -30,32 +49,7 @@ def bucketed_rank(df: DataFrame, order: Sequence[Column], buckets: Sequence[Colu
     keyed = df.select("*", *[b.alias(n) for b, n in zip(buckets, bucket_names)])
     counts = keyed.groupBy(*group, *bucket_names).agg(F.count(F.lit(1)).alias("_n"))
     join_keys = group + bucket_names
-    if len(bucket_names) == 1:
-        w_prev = (Window.partitionBy(*group).orderBy(*bucket_names)
-                  .rowsBetween(Window.unboundedPreceding, -1))
-        staged = counts.select(
-            *join_keys, F.coalesce(F.sum("_n").over(w_prev), F.lit(0)).alias("_offset"),
-            F.sum("_n").over(Window.partitionBy(*group)).alias(size_col))
-    else:
-        # Two-level prefix sum: only the coarse keys (all but the last bucket
-        # column) are ordered per group; fine buckets are offset within their
-        # coarse key in parallel.
-        coarse, fine = bucket_names[:-1], bucket_names[-1]
-        totals = counts.groupBy(*group, *coarse).agg(F.sum("_n").alias("_cn"))
-        w_coarse = (Window.partitionBy(*group).orderBy(*coarse)
-                    .rowsBetween(Window.unboundedPreceding, -1))
-        totals = totals.select(
-            *[F.col(k).alias(f"_t{k}") for k in group + coarse],
-            F.coalesce(F.sum("_cn").over(w_coarse), F.lit(0)).alias("_coarse_offset"),
-            F.sum("_cn").over(Window.partitionBy(*group)).alias(size_col))
-        w_fine = (Window.partitionBy(*group, *coarse).orderBy(fine)
-                  .rowsBetween(Window.unboundedPreceding, -1))
-        fine_offsets = counts.withColumn("_fine_offset",
-                                         F.coalesce(F.sum("_n").over(w_fine), F.lit(0)))
-        link = [fine_offsets[k].eqNullSafe(totals[f"_t{k}"]) for k in group + coarse]
-        staged = fine_offsets.join(totals, link).select(
-            *join_keys, (F.col("_coarse_offset") + F.col("_fine_offset")).alias("_offset"),
-            size_col)
+    staged = _offsets(counts, group, bucket_names, size_col)
     offsets = staged.select(*[F.col(k).alias(f"_o{k}") for k in join_keys], "_offset", size_col)
     cond = [keyed[k].eqNullSafe(offsets[f"_o{k}"]) for k in join_keys]
     joined = keyed.join(offsets, cond, "inner").drop(*[f"_o{k}" for k in join_keys])

@@ -63,17 +63,20 @@ def dataset_fingerprint(rows: DataFrame) -> str:
     return rows.agg(set_fingerprint(h1, h2).alias("f")).first()["f"]
 
 
+def model_version(prefix: str, params: dict, train_rows: DataFrame, trained_on: dt.date | None = None) -> str:
+    """'<prefix>-<yyyymmdd>-<hash8>': the hash covers the sorted parameters and the set of training rows."""
+    day = (trained_on or dt.datetime.now(dt.timezone.utc).date()).strftime("%Y%m%d")
+    return f"{prefix}-{day}-{ops.version_suffix(params, dataset_fingerprint(train_rows))}"
+
+
 def register_model(spark: SparkSession, out_dir: str, task: str, prefix: str, model,
                    encoder: DataFrame, params: dict, metrics: dict, train_rows: DataFrame,
                    trained_on: dt.date | None = None) -> str:
     """Save the model, its encoder, parameters and metrics, and append it to the registry.
 
-    The version is '<prefix>-<yyyymmdd>-<hash8>', the hash taken over the sorted
-    parameters and an order-free fingerprint of the training rows. The newest
-    registry row of a task is its current model.
+    The newest registry row of a task is its current model. Returns the version.
     """
-    day = (trained_on or dt.datetime.now(dt.timezone.utc).date()).strftime("%Y%m%d")
-    version = f"{prefix}-{day}-{ops.version_suffix(params, dataset_fingerprint(train_rows))}"
+    version = model_version(prefix, params, train_rows, trained_on)
     artifact = f"{out_dir}/{task}/{version}/{uuid.uuid4().hex}"
     model.save(f"{artifact}/model")
     encoder.write.parquet(f"{artifact}/encoder")

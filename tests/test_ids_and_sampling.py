@@ -80,3 +80,10 @@ def test_first_wins_never_updates(spark):
         spark.createDataFrame([("PAT-000002", 40)], "pseudo_id string, edad int")),
         "pseudo_id", ["sample_id"])
     assert again.count() == 0
+
+
+def test_many_single_line_deliveries_get_ids_in_order(spark):
+    rows = [(f"f{i % 7}-{i}.csv", dt.datetime(2026, 1, 1) + dt.timedelta(minutes=17 * (i // 3)), i % 2) for i in range(400)]
+    frame = spark.createDataFrame(rows, "source_file string, received_at timestamp, row_index bigint").repartition(5)
+    got = {(r["received_at"], r["source_file"], r["row_index"]): r["_id"] for r in consecutive_ids(frame, F.lit(10)).collect()}
+    assert [got[key] for key in sorted(got)] == list(range(11, 411))
