@@ -3,10 +3,15 @@
 A text is coded word by word, each word as its bytes and a closing space, and the
 end of the text as an empty word. Every bit is predicted from several hashed
 contexts: the last one to four bytes of the word, learned from all distinct words
-of the corpus, and the whole word so far, learned from the frequent words by their
-counts. A gate, chosen by how much two of the contexts have seen, picks the weights
-that mix the predictions; the weights are learned online, word after word. The mix
-is then refined by an adaptive map from (bits so far, prediction) to what happened.
+of the corpus, and the whole word so far, learned from all words by their counts.
+A gate, chosen by how much two of the contexts have seen, picks the weights that mix
+the predictions; the weights are learned online, word after word. The mix is then
+refined by an adaptive map from (bits so far, prediction) to what happened.
+
+The distinct words are kept in order of their spelling, so words with the same
+beginning stand together, and what followed it is counted exactly where they are.
+Only the few beginnings that reach over the end of a block of words are counted
+across blocks. Nothing that a task holds grows with the number of words.
 
 Contexts do not reach across words. So a word costs the same wherever it stands, and
 is scored once for the whole corpus rather than once per occurrence.
@@ -15,11 +20,13 @@ is scored once for the whole corpus rather than once per occurrence.
 from __future__ import annotations
 
 import copy
+import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +34,12 @@ from intakeflow.llm.dense import sum_arrays
 from intakeflow.llm.textbytes import Texts, mix
 from intakeflow.session import cut_lineage
 
-ORDERS, BITS, PREFIX_BITS = 4, 20, 22
-INPUTS, GATES, STEPS = ORDERS + 2, 16, 24
+ORDERS, BITS = 4, 20
+INPUTS, STEPS = ORDERS + 2, 24
+# How often a word's beginning has been seen, and its last four bytes: together they choose the gate.
+BEGUN, SEEN = (1, 2, 8, 64, 1024), (1, 8, 64)
+GATES = (len(BEGUN) + 1) * (len(SEEN) + 1)
+WORDS = "token long, word binary, count long"
 END = np.uint64(0x5EED0E2D5EED0E2D)
 NO_ID = -(1 << 63)
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
@@ -46,10 +57,14 @@ def squash(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Coded:
-    """Symbols with the hashes of their contexts; a word is its bytes and a space."""
+    """Symbols with the hashes of their contexts; a word is its bytes and a space.
+
+    `begun` holds, for each of a symbol's bits, how often zeros and ones followed the same beginning.
+    """
 
     symbols: np.ndarray
     contexts: np.ndarray
+    begun: np.ndarray | None = None
 
     @classmethod
     def of(cls, words: pa.Array) -> tuple["Coded", np.ndarray]:
@@ -88,102 +103,133 @@ class Coded:
         return self.only(first), keys[first], which
 
     def only(self, rows: np.ndarray) -> "Coded":
-        return Coded(self.symbols[rows], self.contexts[:, rows])
+        return Coded(self.symbols[rows], self.contexts[:, rows], None if self.begun is None else self.begun[:, :, rows])
 
     def bits(self) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-        """For each of a symbol's eight bits: the bits before it, the bit, and its slot in every table."""
+        """For each of a symbol's eight bits: the bits before it, the bit, and its slot in the table of each short context."""
         node = np.ones(len(self.symbols), np.int64)
         for bit in range(7, -1, -1):
             value = (self.symbols >> bit) & 1
             salt = node.astype(np.uint64) * _STEP
-            slots = [((c ^ salt) * _SPREAD >> np.uint64(64 - (PREFIX_BITS if i == ORDERS else BITS))).astype(np.int64)
-                     for i, c in enumerate(self.contexts)]
+            slots = [((c ^ salt) * _SPREAD >> np.uint64(64 - BITS)).astype(np.int64) for c in self.contexts[:ORDERS]]
             yield node, value, slots
             node = node * 2 + value
 
 
-def _parts(words: pa.Array, *columns: np.ndarray, size: int = 100_000) -> Iterator[tuple]:
-    for at in range(0, len(words), size):
-        yield (words.slice(at, size), *[c[at: at + size] for c in columns])
-
-
 def _learn_contexts(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     """How often each bit followed each of the short contexts, over distinct words."""
     seen = np.zeros((ORDERS, 2 << BITS), np.float32)
     for batch in batches:
-        for (words,) in _parts(batch["word"]):
-            coded, _ = Coded.of(words)
-            coded.contexts[ORDERS] = 0
-            some, _, which = coded.distinct()
-            each = np.bincount(which, minlength=len(some.symbols)).astype(np.float32)
-            for _, value, slots in some.bits():
-                for order in range(ORDERS):
-                    np.add.at(seen[order], 2 * slots[order] + value, each)
-    return seen
-
-
-def _learn_prefixes(words: pa.Array, counts: np.ndarray) -> np.ndarray:
-    """How often each bit followed each beginning of a frequent word, over their occurrences."""
-    seen = np.zeros(2 << PREFIX_BITS, np.float32)
-    for some, n in _parts(words, counts):
-        coded, starts = Coded.of(some)
+        coded, _ = Coded.of(batch["word"])
+        coded.contexts[ORDERS] = 0
         some, _, which = coded.distinct()
-        each = np.bincount(which, np.repeat(n, np.diff(starts)), len(some.symbols)).astype(np.float32)
+        each = np.bincount(which, minlength=len(some.symbols)).astype(np.float32)
         for _, value, slots in some.bits():
-            np.add.at(seen, 2 * slots[ORDERS] + value, each)
+            for order in range(ORDERS):
+                np.add.at(seen[order], 2 * slots[order] + value, each)
     return seen
 
 
+def followed(contexts: np.ndarray, symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each of a symbol's eight bits, how often a zero and a one followed the same context and bits."""
+    order = np.lexsort((symbols, contexts))
+    context, symbol, n = contexts[order], symbols[order].astype(np.int64), counts[order].astype(float)
+    out = np.zeros((8, 2, len(order)), np.float32)
+    if len(order):
+        new = np.r_[True, context[1:] != context[:-1]]
+        for k, bit in enumerate(range(7, -1, -1)):
+            before = symbol >> (bit + 1)
+            first = new | np.r_[True, before[1:] != before[:-1]]
+            start, which = np.flatnonzero(first), np.cumsum(first) - 1
+            for value in (0, 1):
+                out[k, value, order] = np.add.reduceat(n * ((symbol >> bit & 1) == value), start)[which]
+    return out
+
+
+def _block_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """First and last word of each block."""
+    for batch in batches:
+        if batch.num_rows:
+            yield pa.record_batch({"first": batch["word"].slice(0, 1), "last": batch["word"].slice(batch.num_rows - 1)})
+
+
+def _edges(batch: pa.RecordBatch) -> tuple[Coded, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct symbols in context of a block, how often each was seen, which each symbol has, and where words start."""
+    coded, starts = Coded.of(batch["word"])
+    some, _, which = coded.distinct()
+    return some, np.bincount(which, np.repeat(batch["count"].to_numpy(), np.diff(starts)), len(some.symbols)), which, starts
+
+
+def shared_beginnings(words: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What followed the beginnings that words of several blocks have: context, symbol and count.
+
+    Blocks are in order, so these are the beginnings that the last word of a block
+    shares with the first word of the next one: a few for each block.
+    """
+    blocks = sorted((bytes(r.first), bytes(r.last)) for r in words.mapInArrow(_block_edges, "first binary, last binary").collect())
+    common = {os.path.commonprefix([a[1], b[0]]) for a, b in zip(blocks, blocks[1:])}
+    shared = np.unique(Coded.of(pa.array(sorted(common), pa.binary()))[0].contexts[ORDERS]) if common else np.zeros(0, np.uint64)
+    held = words.sparkSession.sparkContext.broadcast(shared)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            some, each, _, _ = _edges(batch)
+            own = np.isin(some.contexts[ORDERS], held.value) & (each > 0)
+            yield pa.record_batch({"context": some.contexts[ORDERS][own].view(np.int64), "symbol": some.symbols[own].astype(np.int32),
+                                   "n": each[own].astype(np.int64)})
+
+    found = words.mapInArrow(count, "context long, symbol int, n long").groupBy("context", "symbol").agg(
+        F.sum("n").alias("n")).toArrow().combine_chunks()
+    return (found["context"].to_numpy().view(np.uint64), found["symbol"].to_numpy().astype(np.uint8), found["n"].to_numpy())
+
+
 class ContextMixer:
-    """The tables, mixing weights and refinement; `bits` gives the cost of words."""
+    """The tables, mixing weights and refinement; `bits` gives the cost of words.
+
+    Words are learned and priced in the blocks from which `shared` was counted.
+    """
 
-    def __init__(self, contexts: np.ndarray, words: pa.Array, counts: np.ndarray):
-        self.contexts, self.words, self.counts = contexts, words, counts
+    def __init__(self, shared: tuple[np.ndarray, np.ndarray, np.ndarray]):
+        self.shared, self.contexts = shared, np.zeros((ORDERS, 0), np.float32)
         # Start from trust in the beginnings of words that are well known, and in the longest contexts elsewhere.
+        known = len(SEEN) + 1
         self.weights = np.zeros((GATES, INPUTS))
-        self.weights[:4, :ORDERS] = (0.1, 0.2, 0.3, 0.4)
-        self.weights[4:8, :ORDERS] = (0.0, 0.1, 0.1, 0.2)
-        self.weights[4:, ORDERS] = (0.6,) * 4 + (1.0,) * 8
+        self.weights[:known, :ORDERS] = (0.1, 0.2, 0.3, 0.4)
+        self.weights[known: 3 * known, :ORDERS] = (0.0, 0.1, 0.1, 0.2)
+        self.weights[known:, ORDERS] = (0.6,) * 2 * known + (1.0,) * (GATES - 3 * known)
         self.refined = np.zeros((GATES * 256, STEPS + 1, 2))
-        self.prefixes: np.ndarray | None = None
-        self.costs = (np.zeros(0, np.uint64), np.zeros(0))
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"prefixes": None, "costs": (np.zeros(0, np.uint64), np.zeros(0))}
+    def on(self, contexts: np.ndarray) -> "ContextMixer":
+        """This model with the tables of short contexts, which are large and so sent to tasks only once."""
+        own = copy.copy(self)
+        own.contexts = contexts
+        return own
 
     def fresh(self) -> "ContextMixer":
         """A learner that starts from these weights and leaves them as they are."""
-        self._table()
         own = copy.copy(self)
         own.weights, own.refined = self.weights.copy(), np.zeros_like(self.refined)
         return own
 
-    def _table(self) -> np.ndarray:
-        """The table of word beginnings: made from the frequent words where it is needed, not sent."""
-        if self.prefixes is None:
-            self.prefixes = _learn_prefixes(self.words, self.counts)
-        return self.prefixes
-
-    def _coded(self, words: pa.Array) -> tuple[Coded, np.ndarray]:
-        """Symbols of words; beginnings that no frequent word has are one context, which has seen nothing."""
-        coded, starts = Coded.of(words)
-        so_far, seen = coded.contexts[ORDERS], self._table()
-        slots = ((so_far ^ _STEP) * _SPREAD >> np.uint64(64 - PREFIX_BITS)).astype(np.int64)
-        so_far[seen[2 * slots] + seen[2 * slots + 1] == 0] = 0
-        return coded, starts
-
-    def _inputs(self, coded: Coded, value: np.ndarray, slots: list[np.ndarray], own: float) -> tuple[np.ndarray, np.ndarray]:
+    def _coded(self, block: pa.RecordBatch) -> tuple[Coded, np.ndarray, np.ndarray, np.ndarray]:
+        """As `_edges`, with what followed each beginning in the whole corpus."""
+        some, each, which, starts = _edges(block)
+        beginnings, (context, symbol, n) = some.contexts[ORDERS], self.shared
+        begun = followed(np.r_[beginnings, context], np.r_[some.symbols, symbol],
+                         np.r_[np.where(np.isin(beginnings, context), 0, each), n])
+        return replace(some, begun=begun[:, :, : len(beginnings)]), each, which, starts
+
+    def _inputs(self, value: np.ndarray, slots: list[np.ndarray], begun: np.ndarray, own: float) -> tuple[np.ndarray, np.ndarray]:
         """Stretched predictions and the gate; `own` takes a word's own evidence out while learning."""
         x = np.empty((len(value), INPUTS))
         for order in range(ORDERS):
             zeros, ones = (np.maximum(self.contexts[order][2 * slots[order] + b] - own * (value == b), 0) for b in (0, 1))
             x[:, order] = stretch(ones, zeros, 0.2)
-        sure = np.digitize(ones + zeros, (1, 8, 64))
-        known, prefixes = coded.contexts[ORDERS] != 0, self._table()
-        zeros, ones = (prefixes[2 * slots[ORDERS] + b] * known for b in (0, 1))
+        sure = np.digitize(ones + zeros, SEEN)
+        zeros, ones = (np.maximum(begun[b] - own * (value == b), 0) for b in (0, 1))
         x[:, ORDERS] = stretch(ones, zeros, 0.4)
         x[:, ORDERS + 1] = 0.3
-        return x, 4 * np.digitize((ones + zeros) / max(float(self.counts.sum()), 1.0), (1e-9, 1e-5, 1e-3)) + sure
+        return x, (len(SEEN) + 1) * np.digitize(ones + zeros, BEGUN) + sure
 
     def _refine(self, node: np.ndarray, gate: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, ...]:
         """The prediction corrected by what followed similar ones, with the place of its evidence."""
@@ -193,53 +239,36 @@ class ContextMixer:
         hits = self.refined[row, low] * (1 - part)[:, None] + self.refined[row, low + 1] * part[:, None]
         return (hits[:, 1] + 20 * squash(mixed)) / (hits.sum(axis=1) + 20), row, low, part
 
-    def learn(self, words: pa.Array, counts: np.ndarray, rate: float = 0.02, group: int = 5000) -> None:
+    def learn(self, block: pa.RecordBatch, rate: float = 0.02, group: int = 5000) -> None:
         """One online pass: after each group of symbols in context, weights and refinement are updated."""
-        for some, n in _parts(words, counts):
-            coded, starts = self._coded(some)
-            coded, _, which = coded.distinct()
-            each = np.bincount(which, np.repeat(n, np.diff(starts)), len(coded.symbols))
-            order = np.random.default_rng(len(each)).permutation(len(each))
-            for at in range(0, len(order), group):
-                own, held = coded.only(order[at: at + group]), each[order[at: at + group]]
-                for node, value, slots in own.bits():
-                    x, gate = self._inputs(own, value, slots, 1.0)
-                    mixed = np.einsum("ij,ij->i", x, self.weights[gate])
-                    wrong = (value - squash(mixed)) * held
-                    total = np.bincount(gate, held * (x ** 2).sum(axis=1), GATES) + 1
-                    for k in range(INPUTS):
-                        self.weights[:, k] += rate * np.bincount(gate, wrong * x[:, k], GATES) / total
-                    _, row, low, part = self._refine(node, gate, mixed)
-                    np.add.at(self.refined, (row, low, value), held * (1 - part))
-                    np.add.at(self.refined, (row, low + 1, value), held * part)
+        coded, each, _, _ = self._coded(block)
+        taught = np.flatnonzero(each)
+        order = taught[np.random.default_rng(len(taught)).permutation(len(taught))]
+        for at in range(0, len(order), group):
+            own, held = coded.only(order[at: at + group]), each[order[at: at + group]]
+            for (node, value, slots), begun in zip(own.bits(), own.begun):
+                x, gate = self._inputs(value, slots, begun, 1.0)
+                mixed = np.einsum("ij,ij->i", x, self.weights[gate])
+                wrong = (value - squash(mixed)) * held
+                total = np.bincount(gate, held * (x ** 2).sum(axis=1), GATES) + 1
+                for k in range(INPUTS):
+                    self.weights[:, k] += rate * np.bincount(gate, wrong * x[:, k], GATES) / total
+                _, row, low, part = self._refine(node, gate, mixed)
+                np.add.at(self.refined, (row, low, value), held * (1 - part))
+                np.add.at(self.refined, (row, low + 1, value), held * part)
 
     def _price(self, coded: Coded) -> np.ndarray:
         cost = np.zeros(len(coded.symbols))
-        for node, value, slots in coded.bits():
-            x, gate = self._inputs(coded, value, slots, 0.0)
+        for (node, value, slots), begun in zip(coded.bits(), coded.begun):
+            x, gate = self._inputs(value, slots, begun, 0.0)
             likely = self._refine(node, gate, np.einsum("ij,ij->i", x, self.weights[gate]))[0]
             cost -= np.log2(np.clip(np.where(value == 1, likely, 1 - likely), 1e-7, 1))
         return cost
 
-    def bits(self, words: pa.Array, remembered: int = 2_000_000) -> np.ndarray:
-        """Bits that each word and its closing space cost; symbols in a context met before are looked up."""
-        out = [np.zeros(0)]
-        for (some,) in _parts(words):
-            coded, starts = self._coded(some)
-            own, keys, which = coded.distinct()
-            known, prices = self.costs
-            place = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
-            found = known[place] == keys if len(known) else np.zeros(len(keys), bool)
-            cost = np.empty(len(keys))
-            cost[found] = prices[place[found]]
-            cost[~found] = self._price(own.only(np.flatnonzero(~found)))
-            if len(known) + (~found).sum() > remembered:
-                known, prices = known[:0], prices[:0]
-            known, prices = np.r_[known, keys[~found]], np.r_[prices, cost[~found]]
-            order = np.argsort(known)
-            self.costs = known[order], prices[order]
-            out.append(np.add.reduceat(cost[which], starts[:-1]))
-        return np.concatenate(out)
+    def bits(self, block: pa.RecordBatch) -> np.ndarray:
+        """Bits that each word of a block and its closing space cost."""
+        coded, _, which, starts = self._coded(block)
+        return np.add.reduceat(self._price(coded)[which], starts[:-1]) if len(which) else np.zeros(0)
 
 
 def _distinct_words(column: pa.Array) -> Iterator[tuple[int, Texts, np.ndarray, np.ndarray, object]]:
@@ -269,7 +298,7 @@ def corpus_words(docs: DataFrame) -> DataFrame:
                     None, pa.py_buffer(np.r_[0, ends].astype(np.int64)), pa.py_buffer(texts.data[take])]).cast(pa.binary())
                 yield pa.record_batch({"token": tokens[order[first]].view(np.int64), "word": spelled, "count": held})
 
-    return docs.select("text", "teaches").mapInArrow(run, "token long, word binary, count long").groupBy("token", "word").agg(
+    return docs.select("text", "teaches").mapInArrow(run, WORDS).groupBy("token", "word").agg(
         F.sum("count").alias("count"))
 
 
@@ -284,28 +313,29 @@ def scored_texts(docs: DataFrame, teaches: Column, key: str = "doc_id", text: st
 
     Words that make up at least the share `frequent` of all tokens, 1 / `frequent` at
     most, are looked up in a broadcast table; only the others are joined, so no join
-    key is hot.
+    key is hot. The share does not change any score.
     """
     texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text).cast("string").alias("text"),
                         F.coalesce(teaches, F.lit(False)).alias("teaches"))
-    words = cut_lineage(corpus_words(texts))
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Every pass reads this stored frame whole, so its batches are the same blocks of words each time.
+    words = cut_lineage(corpus_words(texts).repartitionByRange(ranges, "word").sortWithinPartitions("word"))
     total = words.where("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     common = F.col("count") >= max(2.0, frequent * total.n)
-    top = words.where(common).select("word", "count").toArrow().combine_chunks()
     tasks = 2 * docs.sparkSession.sparkContext.defaultParallelism
     taught = words.where("count > 0").select("word", "count")
     contexts = sum_arrays(taught.coalesce(tasks), _learn_contexts, ORDERS * (2 << BITS)).reshape(ORDERS, -1)
-    spelled = pa.concat_arrays(top["word"].chunks) if top.num_rows else pa.array([], pa.binary())
-    model = ContextMixer(contexts, spelled, top["count"].to_numpy())
-    model = _trained(taught.coalesce(tasks), model)
+    tables = docs.sparkSession.sparkContext.broadcast(contexts)
+    model = _trained(words, ContextMixer(shared_beginnings(words)), tables)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value.on(tables.value)
         for batch in batches:
-            yield pa.record_batch({"token": batch["token"], "count": batch["count"],
-                                   "log": pa.array(shared.value.bits(batch["word"]) * -np.log10(2))})
+            yield pa.record_batch({"token": batch["token"], "count": batch["count"], "log": pa.array(own.bits(batch) * -np.log10(2))})
 
     priced = cut_lineage(words.mapInArrow(cost, "token long, count long, log double"))
+    tables.destroy()
     known = priced.where(common).toArrow().combine_chunks().sort_by("token")
     table = docs.sparkSession.sparkContext.broadcast([known[c].to_numpy() for c in ("token", "count", "log")])
 
@@ -346,17 +376,16 @@ def scored_texts(docs: DataFrame, teaches: Column, key: str = "doc_id", text: st
                        "score", (F.col("score") / -F.log10(F.lit(2.0)) / F.greatest("bytes", F.lit(1))).alias("bits_per_byte"))
 
 
-def _trained(words: DataFrame, model: ContextMixer) -> ContextMixer:
+def _trained(words: DataFrame, model: ContextMixer, tables: Broadcast) -> ContextMixer:
     """Each task learns online from its words; weights are averaged by the tokens behind them."""
     shared = words.sparkSession.sparkContext.broadcast(model)
     size = model.weights.size
 
     def collect(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        own, held = shared.value.fresh(), 0.0
+        own, held = shared.value.on(tables.value).fresh(), 0.0
         for batch in batches:
-            counts = batch["count"].to_numpy()
-            own.learn(batch["word"], counts)
-            held += counts.sum()
+            own.learn(batch)
+            held += batch["count"].to_numpy().sum()
         return np.r_[held, own.weights.ravel() * held, own.refined.ravel() if held else np.zeros(own.refined.size)]
 
     sums = sum_arrays(words, collect, 1 + size + model.refined.size)

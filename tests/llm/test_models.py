@@ -6,9 +6,11 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from intakeflow.llm.context_mix import scored_texts
+from intakeflow.llm.context_mix import WORDS, ContextMixer, scored_texts, shared_beginnings
 from intakeflow.llm.language_id import identified, train
 from intakeflow.llm.quality_model import quality_scores
 
@@ -56,3 +58,32 @@ def test_text_probabilities(spark):
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
         assert math.isclose(got[i].base_score, base, rel_tol=1e-9, abs_tol=1e-9) and got[i].score < 0
     assert got[len(texts) - 1].bits_per_byte > 1.5 * max(got[i].bits_per_byte for i in range(120))
+
+
+def test_scores_use_the_counts_of_all_words(spark):
+    stock = prose(5, 200)
+    texts = [" ".join(random.Random(i).choices(stock, k=60)) for i in range(60)]
+    few, many = ({r.id: r.score for r in scored_texts(documents(spark, texts), F.col("doc_id") % 7 != 2, frequent=f).collect()}
+                 for f in (0.5, 1e-9))
+    assert all(math.isclose(few[i], many[i], rel_tol=1e-6) for i in range(len(texts)))
+
+
+def test_beginnings_are_counted_across_blocks(spark):
+    counts = {w: i % 4 for i, w in enumerate(sorted(set(prose(3, 300, "abc")) | {""}))}
+    words = spark.createDataFrame([(i, w.encode(), n) for i, (w, n) in enumerate(counts.items())], WORDS).repartitionByRange(
+        3, "word").sortWithinPartitions("word")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        model = ContextMixer(shared_beginnings(words))
+
+        def seen(batches):
+            for batch in batches:
+                coded, _, which, starts = model._coded(batch)
+                each = np.split(coded.begun[0].sum(axis=0)[which].astype(np.int64), starts[1:-1])
+                yield pa.record_batch({"word": batch["word"], "seen": pa.array([x.tolist() for x in each], pa.list_(pa.int64()))})
+
+        got = {bytes(r.word).decode(): r.seen for r in words.mapInArrow(seen, "word binary, seen array<long>").collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert got == {w: [sum(n for o, n in counts.items() if o.startswith(w[:i])) for i in range(len(w) + 1)] for w in counts}
