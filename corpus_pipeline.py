@@ -28,14 +28,23 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that fail no rule of the current policy."""
-    kept = ledger(docs).where(passes(POLICY)).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    # Whole rows go through the ledger, as ids may be null or repeated.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return ledger(rows, "row").where(passes(POLICY)).select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of similar ones, that with the smallest id."""
-    kept = similar_texts(docs).where("id = component").select(F.col("id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of similar ones, that with the smallest id; one without an id if none has any.
+
+    Ids may be null or repeated, so rows are told apart by a key that is stored with them.
+    """
+    folder = new_run_dir(spark, "keyed")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)
+    keyed = spark.read.parquet(folder)
+    found = similar_texts(keyed, "row_key").join(keyed.select(F.col("row_key").alias("id"), "doc_id"), "id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id")).alias("first")
+    kept = found.groupBy("component").agg(first).select(F.col("first.id").alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
