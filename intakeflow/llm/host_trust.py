@@ -65,21 +65,23 @@ def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, left: floa
     """Personalised PageRank of several walks at once, as (walk, host, mass).
 
     `edges` has (walk, src, dst, links) and `seeds` (walk, host, mass). Each round
-    passes the damped mass on, split over a host's edges by their links; rounds end
-    when no more than the share `left` of the seeds' mass is still on its way.
-    Mass that reaches a host without edges stays there.
+    passes the damped mass on, split over a host's edges by their links. A walk ends
+    when no more than the share `left` of what its first round moved is still on its
+    way, whatever the other walks do. Mass that reaches a host without edges stays there.
     """
     total = edges.groupBy("walk", "src").agg(F.sum("links").alias("total"))
     shares = cut_lineage(edges.join(total, ["walk", "src"]).select(
         "walk", F.col("src").alias("host"), "dst", (F.col("links") / F.col("total")).alias("share")))
     moving = cut_lineage(seeds)
-    start = now = moving.agg(F.sum("mass")).first()[0] or 0.0
-    steps = [moving]
-    while now > left * start:
+    steps, start = [moving], None
+    while start is None or moved:
         moving = cut_lineage(moving.join(shares, ["walk", "host"]).groupBy("walk", F.col("dst").alias("host")).agg(
             F.sum(F.col("mass") * F.col("share") * damping).alias("mass")))
-        now = moving.agg(F.sum("mass")).first()[0] or 0.0
         steps.append(moving)
+        moved = {r.walk: r.mass for r in moving.groupBy("walk").agg(F.sum("mass").alias("mass")).collect()}
+        start = moved if start is None else start
+        moved = {w: mass for w, mass in moved.items() if mass > left * start[w]}
+        moving = moving.where(F.col("walk").isin(list(moved)))
     together = steps[0]
     for step in steps[1:]:
         together = together.unionByName(step)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from intakeflow.llm.host_trust import HostRule, judge_pages
+from intakeflow.llm.host_trust import HostRule, judge_pages, spread
 from intakeflow.llm.rule_ledger import RULES, ablation, ledger, passes
 from intakeflow.llm.source_mix import mixed_documents, taken_words
 
@@ -77,3 +77,10 @@ def test_pages_follow_the_longest_rule_then_links(spark):
         2: ("notexample.com", "/en/", "com/", "allow"), 3: ("bad.net", "/x", "bad.net/", "block"),
         4: ("shill.org", "/", None, "block"), 5: ("friend.org", "", None, "allow"), 6: ("", "", None, "allow"),
         7: ("", "", None, "allow"), 8: ("com", "", None, "allow"), 9: ("plain.org", "/", None, "allow")}
+
+
+def test_a_small_walk_goes_on_beside_a_large_one(spark):
+    edges = spark.createDataFrame([("distrust", "bad", "near", 1), ("distrust", "near", "far", 1)], "walk string, src string, dst string, links long")
+    seeds = [("trust", f"h{i}", 1.0) for i in range(200)] + [("distrust", "bad", 1.0)]
+    got = {r.host: r.mass for r in spread(edges, spark.createDataFrame(seeds, "walk string, host string, mass double")).collect()}
+    assert abs(got["far"] - 0.15 * 0.85 ** 2) < 1e-12
