@@ -15,6 +15,7 @@ from intakeflow.llm.bpe_stream import round_trips
 from intakeflow.llm.context_mix import scored_texts
 from intakeflow.llm.host_trust import HostRule, judge_pages
 from intakeflow.llm.language_id import identified, train
+from intakeflow.llm.license_scan import scanned
 from intakeflow.llm.quality_model import quality_scores
 from intakeflow.llm.rule_ledger import ledger, passes
 from intakeflow.llm.set_join import similar_texts
@@ -110,3 +111,20 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     found = similar_texts(read_table(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every document names: where the plain names stand, all labels, and how sure the best is."""
+    found = scanned(read_table(spark, folder, "documents"))
+    plain = F.filter("found", lambda d: d["base"])
+    best = F.filter("found", lambda d: ~d["suppressed"])
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda d: d["label"]))), ",")
+
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", F.size(plain).cast("long").alias("n_base"),
+        F.array_min(F.transform(plain, lambda d: d["first_word"])).alias("first_word"),
+        F.array_max(F.transform(plain, lambda d: d["first_word"])).alias("last_word"),
+        labels(plain).alias("base_labels"), labels(F.concat(plain, best)).alias("labels"),
+        F.coalesce(F.array_max(F.transform(best, lambda d: d["confidence"])), F.lit(0.0)).alias("score"))
