@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from intakeflow.llm.bpe_stream import round_trips
+from intakeflow.llm.collocations import collocations
 from intakeflow.llm.context_mix import scored_texts
 from intakeflow.llm.host_trust import HostRule, judge_pages
 from intakeflow.llm.language_id import identified, train
@@ -128,3 +129,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_max(F.transform(plain, lambda d: d["first_word"])).alias("last_word"),
         labels(plain).alias("base_labels"), labels(F.concat(plain, best)).alias("labels"),
         F.coalesce(F.array_max(F.transform(best, lambda d: d["confidence"])), F.lit(0.0)).alias("score"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 firmest phrases of each language in the documents."""
+    return collocations(read_table(spark, folder, "documents"))

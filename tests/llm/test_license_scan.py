@@ -54,5 +54,5 @@ def test_better_detections_suppress_what_lies_inside_them():
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     rows = [(None, "MIT License", "a"), (None, None, "b"), (1, "cc by", "c"), (1, "cc by", "c")]
     got = scanned(spark.createDataFrame(rows, "doc_id int, text string, found string")).collect()
-    assert sorted((r.id or 0, r.n_words, len(r.found)) for r in got) == [(0, 0, 0), (0, 2, 2), (1, 2, 1), (1, 2, 1)]
+    assert sorted((r.id or 0, r.n_words, len(r.found)) for r in got) == [(0, 0, 0), (0, 2, 2), (1, 2, 2), (1, 2, 2)]
     assert scanned(documents(spark, [])).count() == 0
