@@ -115,7 +115,7 @@ def _filters(docs: DataFrame, lengths: list[int], parts: int, table=None) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch["lang"].fill_null("und")
-            for at, block in Texts.of(batch["text"], lower=True).blocks(1 << 24):
+            for at, block in Texts.of(batch["text"], lower=True).blocks(1 << 22):
                 words = Words(block, langs.slice(at, len(block)))
                 if not len(words.ids):
                     continue
