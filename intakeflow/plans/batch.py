@@ -5,6 +5,7 @@ Layout of the job's warehouse folder:
     catalog/batch_id=<b>        committed deliveries with their fingerprints
     patients/batch_id=<b>       new patients (consecutive PAT- ids)
     episodes/batch_id=<b>       new episodes (consecutive ids)
+    ids/patients, ids/episodes  id ranges reserved by this and other jobs
     rejects/batch_id=<b>        quarantined lines
     events/batch_id=<b>         audit events of each run
     run_summaries/batch_id=<b>  counts of each run
@@ -24,7 +25,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import set_fingerprint
@@ -32,13 +33,17 @@ from ..operators import intake as ops
 from ..operators.normalize import drop_identifiers, identifier_warning_events
 from ..operators.validation import distinct_lines, validate_split
 from ..presets import clinical
-from ..session import cut_lineage, new_run_dir, path_exists
+from ..session import cut_lineage, new_run_dir, path_exists, store
+from ..sources.claims import reserve_ids
 from ..sources.csv_files import delivered_records
 from ..sources.tables import read_table
 from .deliveries import csv_files
 from .scoring import Models, prediction_records, registered_models, stored_scores
 
 
+ORIGIN = ["source_file", "row_index", "submission_id"]
+
+
 def _committed(spark: SparkSession, out_dir: str) -> DataFrame | None:
     path = f"{out_dir}/catalog"
     return spark.read.parquet(path) if path_exists(spark, path) else None
@@ -53,11 +58,34 @@ def _committed_rows(spark: SparkSession, out_dir: str, table: str,
     return spark.read.parquet(path).join(batches, "batch_id", "left_semi")
 
 
-def _start(values: list[DataFrame]) -> DataFrame:
-    union = values[0]
-    for v in values[1:]:
-        union = union.unionByName(v)
-    return union.agg(F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("_start"))
+def with_new_ids(typed: DataFrame, folder: str, out_dir: str, owner: str) -> DataFrame:
+    """Forms with `pseudo_id` and `episode_id` above all ids stored in `folder`, numbered in order of arrival.
+
+    The ids come from ranges that no other job writing to `out_dir` gets, so jobs may overlap.
+    A job repeated after a stop gives the same ids.
+    """
+    spark, count = typed.sparkSession, typed.count()
+    stored = {"patients": F.max(ops.pseudo_id_number(F.col("pseudo_id"))), "episodes": F.max("id")}
+    patient, episode = (
+        reserve_ids(spark, f"{out_dir}/ids/{table}", owner, count, read_table(spark, folder, table).agg(last).first()[0] or 0)
+        for table, last in stored.items())
+    numbered = ops.consecutive_ids(typed, F.lit(patient - 1).cast("long"))
+    return store(numbered.withColumns({"pseudo_id": ops.format_pseudo_id(F.col("_id")),
+                                       "episode_id": F.col("_n") + F.lit(episode - 1).cast("long")}).drop("_id", "_n"), "numbered")
+
+
+def patient_rows(numbered: DataFrame, *lineage: Column) -> DataFrame:
+    """New patients as stored, with the line or submission that each came from."""
+    return numbered.select("pseudo_id", "edad", "sexo", "peso_kg", "altura_cm", "fumador", "embarazo", "enfermedades_cronicas",
+                           *lineage, F.col("received_at").alias("created_at"), *ORIGIN)
+
+
+def episode_rows(numbered: DataFrame, *lineage: Column) -> DataFrame:
+    """New episodes as stored, with the line or submission that each came from."""
+    return numbered.select(
+        F.col("episode_id").alias("id"), F.col("pseudo_id").alias("paciente_pseudo_id"), F.col("received_at").alias("fecha_ingreso"),
+        F.col("motivo_principal").alias("motivo"), "duracion_sintomas", "intensidad_dolor", "fiebre_subjetiva",
+        "dificultad_respiratoria_subjetiva", "tos", "contacto_covid_reciente", "hora_envio", *lineage, *ORIGIN)
 
 
 def _write(df: DataFrame, out_dir: str, table: str, batch_id: str) -> None:
@@ -94,7 +122,7 @@ def intake_batch_all_job(spark: SparkSession, folder: str, out_dir: str,
     """
     forms = ops.as_text_cells(read_table(spark, folder, "intake_forms"))
     _, identifiers = drop_identifiers(forms)
-    validated = cut_lineage(validate_split(distinct_lines(ops.without_identifiers(forms))))
+    validated = store(validate_split(distinct_lines(ops.without_identifiers(forms))), "lines")
     catalog = ops.delivery_catalog(validated)
     committed = _committed(spark, out_dir)
     deliveries = cut_lineage(ops.mark_repeats(catalog, committed))
@@ -120,38 +148,17 @@ def _load(spark, lines, committed, folder, out_dir, batch_id, mode, models, key=
     """Everything that validated lines of new deliveries become: rejects, patients, episodes, predictions, metrics."""
     _write(ops.quarantine_rows(lines.filter(~F.col("valid")), key=key), out_dir, "rejects", batch_id)
 
-    typed = lines.filter("valid").select(*key, "row_index", *ops.typed_form_columns(lines))
-    patient_nums = [read_table(spark, folder, "patients").select(
-        ops.pseudo_id_number(F.col("pseudo_id")).alias("n"))]
-    episode_nums = [read_table(spark, folder, "episodes").select(F.col("id").alias("n"))]
-    prior_p = _committed_rows(spark, out_dir, "patients", committed)
-    prior_e = _committed_rows(spark, out_dir, "episodes", committed)
-    if prior_p is not None:
-        patient_nums.append(prior_p.select(ops.pseudo_id_number(F.col("pseudo_id")).alias("n")))
-    if prior_e is not None:
-        episode_nums.append(prior_e.select(F.col("id").alias("n")))
-    starts = _start(patient_nums).crossJoin(
-        _start(episode_nums).withColumnRenamed("_start", "_ep_start"))
-    numbered = ops.consecutive_ids(typed.crossJoin(F.broadcast(starts)), F.col("_start"))
-    numbered = cut_lineage(numbered.withColumn("_episode_id", F.col("_ep_start") + F.col("_n")))
+    typed = lines.filter("valid").select(*key, "row_index", F.lit(None).cast("string").alias("submission_id"),
+                                         *ops.typed_form_columns(lines))
+    numbered = with_new_ids(typed, folder, out_dir, batch_id)
     run = ops.run_id(*[F.col(c) for c in key])
     lineage = [F.concat(F.lit("csv_batch:"), F.col("source_file")).alias("source"),
                F.col("received_at").alias("ingested_at"),
                F.concat(F.lit("pipeline:"), run).alias("processed_by")]
-    pseudo = ops.format_pseudo_id(F.col("_id"))
-    _write(numbered.select(pseudo.alias("pseudo_id"), "edad", "sexo", "peso_kg", "altura_cm",
-                           "fumador", "embarazo", "enfermedades_cronicas", *lineage,
-                           F.col("received_at").alias("created_at")),
-           out_dir, "patients", batch_id)
-    _write(numbered.select(F.col("_episode_id").alias("id"), pseudo.alias("paciente_pseudo_id"),
-                           F.col("received_at").alias("fecha_ingreso"),
-                           F.col("motivo_principal").alias("motivo"), "duracion_sintomas",
-                           "intensidad_dolor", "fiebre_subjetiva",
-                           "dificultad_respiratoria_subjetiva", "tos", "contacto_covid_reciente",
-                           "hora_envio", *lineage),
-           out_dir, "episodes", batch_id)
-
-    new = numbered.select(F.col("_episode_id").alias("id"), pseudo.alias("paciente_pseudo_id"),
+    _write(patient_rows(numbered, *lineage), out_dir, "patients", batch_id)
+    _write(episode_rows(numbered, *lineage), out_dir, "episodes", batch_id)
+
+    new = numbered.select(F.col("episode_id").alias("id"), F.col("pseudo_id").alias("paciente_pseudo_id"),
                           *clinical.FORM_COLUMNS, run.alias("correlation_id"), *lineage)
     records = prediction_records(stored_scores(spark, new, models), models)
     for table, rows in zip(("triage_predictions", "disease_predictions"), records):

@@ -19,7 +19,7 @@ from ..operators.normalize import (coerce_and_clamp as coerce_cells, identifier_
 from ..operators.validation import (LINE_KEY, compact, cross_field_warnings, distinct_lines,
                                     pattern_reason_parts, validate_split, with_reasons)
 from ..presets import clinical
-from ..session import cut_lineage, new_run_dir, path_exists
+from ..session import cut_lineage, new_run_dir, path_exists, store
 from ..sources.tables import read_table
 
 
@@ -53,15 +53,15 @@ def _stored(spark: SparkSession, rows: DataFrame, table: str, out_dir: str | Non
 
 
 def run_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Validated lines of deliveries that load (re-deliveries left out).
+    """Validated lines of deliveries that load (re-deliveries left out), without identifier cells.
 
-    The validated lines feed both the delivery catalog and the rows themselves,
-    so they are materialised once in the shared checkpoint folder instead of
-    being deduplicated and validated twice. Identifier cells are dropped before.
+    Re-deliveries are found from the hashes of the lines alone; whole lines are only read
+    and shuffled for the deliveries that load.
     """
-    validated = cut_lineage(private_lines(spark, folder))
-    runs = ops.mark_repeats(ops.delivery_catalog(validated)).filter(~F.col("skipped"))
-    return validated.join(runs.select(*ops.DELIVERY), ops.DELIVERY, "left_semi")
+    forms = ops.without_identifiers(raw_forms(spark, folder))
+    hashes = forms.select(*LINE_KEY, *ops.HASHES).distinct()
+    runs = ops.mark_repeats(ops.delivery_catalog(hashes)).filter(~F.col("skipped")).select(*ops.DELIVERY)
+    return validate_split(distinct_lines(forms.drop(*ops.HASHES).join(runs, ops.DELIVERY, "left_semi")))
 
 
 def intake_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,7 +210,7 @@ def reject_counts_by_source(spark: SparkSession, folder: str) -> DataFrame:
     Runs as in the run summary (re-deliveries left out); a reason counts once
     per line. Finds files whose content degrades.
     """
-    v = run_lines(spark, folder)
+    v = store(run_lines(spark, folder).select("source_file", "valid", "reasons"), "judged")
     per_file = v.groupBy("source_file").agg(F.count(F.lit(1)).alias("_file_lines"))
     reasons = (v.filter(~F.col("valid"))
                 .select("source_file", F.explode(F.array_distinct("reasons")).alias("reason"))

@@ -71,6 +71,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame, name: str = "rows") -> DataFrame:
+    """Write a frame that is read more than once as Parquet in the shared folder, and read it back."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when `path` exists on its Hadoop file system."""
     jvm = spark.sparkContext._jvm

@@ -25,10 +25,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def parse_object(payload: Column) -> Column:
     """The payload as map<string,string>; null when it is not a JSON object.
 
-    Names and texts in single quotes, and text after the closing brace, are not JSON.
+    Names and texts in single quotes, and text after the closing brace, are not JSON. As the
+    JSON reader stops at the end of a value, the payload is read inside an object whose last
+    value is the payload's hash: it is only found if nothing stands between.
     """
-    parsed = F.from_json(payload, "map<string,string>", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    return F.when(payload.rlike(r"(?s)\}\s*\z"), parsed)
+    end = F.xxhash64(payload).cast("string")
+    framed = F.concat(F.lit('{"form":'), payload, F.lit(',"end":"'), end, F.lit('"}'))
+    parsed = F.from_json(framed, "form map<string,string>, end string", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(parsed["end"] == end, parsed["form"])
 
 
 def form_cell(parsed: Column, name: str) -> Column:

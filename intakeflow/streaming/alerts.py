@@ -1,7 +1,7 @@
 """Alert table kept current from the event stream.
 
 Each micro-batch is reduced to one candidate per dedup key and merged into the
-previous alert snapshot. Hidden columns remember the first and last event seen
+parts of the alert table that hold these keys. Hidden columns remember the first and last event seen
 by the stream for each key, so late events and repeated deliveries give the
 same final table as one scan over the whole log.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import events as ev
 from ..session import new_run_dir
 from ..sources.tables import read_table, table_stream
-from . import snapshots
+from .keyed import KeyedTable
 
 STATE_EXTRA = ["_first_key", "_last_key", "_from_stream"]
 
@@ -75,6 +75,14 @@ def merge_state(state: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
+def alert_table(spark: SparkSession, out_dir: str, stored: DataFrame) -> KeyedTable:
+    """The alert table under `out_dir`, begun with the stored alerts."""
+    table = KeyedTable(spark, f"{out_dir}/alerts", "dedup_key")
+    if not table.batches():
+        table.replace(0, range(table.parts), initial_state(stored))
+    return table
+
+
 def run_alert_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
                      max_files_per_trigger: int | None = None) -> str:
     """Run the alert stream over everything available, then stop; returns out_dir.
@@ -82,14 +90,16 @@ def run_alert_stream(spark: SparkSession, folder: str, out_dir: str | None = Non
     Restarting with the same out_dir resumes from the checkpoint.
     """
     out_dir = out_dir or new_run_dir(spark, "alert-stream")
-    root = f"{out_dir}/alerts"
     stored = read_table(spark, folder, "alerts")
+    table = alert_table(spark, out_dir, stored)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = snapshots.latest(spark, root, before=batch_id)
-        state = previous if previous is not None else initial_state(stored)
-        candidates = ev.alert_candidates(batch, None, None)
-        snapshots.write_version(merge_state(state, candidates), root, batch_id)
+        candidates = ev.alert_candidates(batch, None, None).persist()
+        parts = table.touched(candidates)
+        state = table.read(batch_id + 1, parts)
+        merged = merge_state(initial_state(stored).limit(0) if state is None else state, candidates)
+        table.replace(batch_id + 1, parts, merged)
+        candidates.unpersist()
 
     query = (table_stream(spark, folder, "system_events", max_files_per_trigger)
              .writeStream.foreachBatch(merge_batch)
@@ -100,10 +110,9 @@ def run_alert_stream(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 
 def current_alerts(spark: SparkSession, out_dir: str, folder: str) -> DataFrame:
-    snap = snapshots.latest(spark, f"{out_dir}/alerts")
-    if snap is None:
-        snap = initial_state(read_table(spark, folder, "alerts"))
-    return snap.select(*ev.ALERT_COLUMNS)
+    stored = read_table(spark, folder, "alerts")
+    found = alert_table(spark, out_dir, stored).read()
+    return (initial_state(stored) if found is None else found).select(*ev.ALERT_COLUMNS)
 
 
 def alerts_from_events_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,8 @@ def test_online_stream_restart_equals_batch(spark, sf0001):
     web = spark.read.parquet(f"{sf0001}/web_forms.parquet").withColumn(
         "_i", F.monotonically_increasing_id()).cache()
     n = web.count()
-    spark.read.parquet(f"{sf0001}/patients.parquet").write.parquet(f"{src}/patients.parquet")
+    for name in ("patients", "episodes"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{src}/{name}.parquet")
     os.makedirs(f"{src}/web_forms.parquet")
 
     def add(df, name):
