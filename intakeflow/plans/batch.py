@@ -31,13 +31,14 @@ from pyspark.sql import functions as F
 from ..functions.hashing import set_fingerprint
 from ..operators import intake as ops
 from ..operators.normalize import drop_identifiers, identifier_warning_events
-from ..operators.validation import distinct_lines, validate_split
+from ..operators.validation import cross_field_warnings, distinct_lines, validate_split
 from ..presets import clinical
 from ..session import cut_lineage, new_run_dir, path_exists, store
 from ..sources.claims import reserve_ids
 from ..sources.csv_files import delivered_records
 from ..sources.tables import read_table
 from .deliveries import csv_files
+from .intake import lines
 from .scoring import Models, prediction_records, registered_models, stored_scores
 
 
@@ -115,12 +116,15 @@ def _batch_id(pending: DataFrame, *cols: str) -> str | None:
 
 
 def intake_batch_all_job(spark: SparkSession, folder: str, out_dir: str,
-                         mode: str = "replace", models: Models | None = None) -> DataFrame:
-    """Run the intake over every delivery under `folder`; returns one row per delivery.
+                         mode: str = "replace", models: Models | None = None,
+                         deliveries: DataFrame | None = None) -> DataFrame:
+    """Run the intake over every delivery under `folder`, or those named; returns one row per delivery.
 
     New episodes are scored with `models`; without them their prediction records are pending.
     """
     forms = ops.as_text_cells(read_table(spark, folder, "intake_forms"))
+    if deliveries is not None:
+        forms = forms.join(deliveries, ops.DELIVERY, "left_semi")
     _, identifiers = drop_identifiers(forms)
     validated = store(validate_split(distinct_lines(ops.without_identifiers(forms))), "lines")
     catalog = ops.delivery_catalog(validated)
@@ -130,11 +134,11 @@ def intake_batch_all_job(spark: SparkSession, folder: str, out_dir: str,
     pending = deliveries.filter(~F.col("skipped"))
     batch_id = _batch_id(pending, "source_file", "received_at", "fingerprint")
     if batch_id:
-        lines = validated.join(pending.select(*ops.DELIVERY), ops.DELIVERY, "left_semi")
+        loading = validated.join(pending.select(*ops.DELIVERY), ops.DELIVERY, "left_semi")
         if identifiers:
-            warnings = identifier_warning_events(ops.identifier_counts(lines, identifiers), f"batch-{batch_id}")
+            warnings = identifier_warning_events(ops.identifier_counts(loading, identifiers), f"batch-{batch_id}")
             _write(warnings, out_dir, "identifier_events", batch_id)
-        _load(spark, lines, committed, folder, out_dir, batch_id, mode, models)
+        _load(spark, loading, committed, folder, out_dir, batch_id, mode, models)
         commit = pending.select("source_file", "received_at", "fingerprint", "lines",
                                 F.current_timestamp().alias("committed_at"))
         _write(commit, out_dir, "catalog", batch_id)
@@ -144,12 +148,12 @@ def intake_batch_all_job(spark: SparkSession, folder: str, out_dir: str,
                          inserted.alias("patients_inserted"), inserted.alias("episodes_inserted"))
 
 
-def _load(spark, lines, committed, folder, out_dir, batch_id, mode, models, key=ops.DELIVERY) -> None:
+def _load(spark, judged, committed, folder, out_dir, batch_id, mode, models, key=ops.DELIVERY) -> None:
     """Everything that validated lines of new deliveries become: rejects, patients, episodes, predictions, metrics."""
-    _write(ops.quarantine_rows(lines.filter(~F.col("valid")), key=key), out_dir, "rejects", batch_id)
+    _write(ops.quarantine_rows(judged.filter(~F.col("valid")), key=key), out_dir, "rejects", batch_id)
 
-    typed = lines.filter("valid").select(*key, "row_index", F.lit(None).cast("string").alias("submission_id"),
-                                         *ops.typed_form_columns(lines))
+    typed = judged.filter("valid").select(*key, "row_index", F.lit(None).cast("string").alias("submission_id"),
+                                         *ops.typed_form_columns(judged))
     numbered = with_new_ids(typed, folder, out_dir, batch_id)
     run = ops.run_id(*[F.col(c) for c in key])
     lineage = [F.concat(F.lit("csv_batch:"), F.col("source_file")).alias("source"),
@@ -164,7 +168,7 @@ def _load(spark, lines, committed, folder, out_dir, batch_id, mode, models, key=
     for table, rows in zip(("triage_predictions", "disease_predictions"), records):
         _write(rows, out_dir, table, batch_id)
 
-    summary = ops.run_summary(ops.run_counts(lines, key), key)
+    summary = ops.run_summary(ops.run_counts(judged, key), key)
     _write(ops.audit_events(summary, key=key, scored=models is not None), out_dir, "events", batch_id)
     _refresh_daily(spark, out_dir, summary, committed, batch_id, mode)
 
@@ -176,6 +180,35 @@ def intake_batch_all(spark: SparkSession, folder: str) -> DataFrame:
     return cut_lineage(report)
 
 
+def default_delivery(ls: DataFrame) -> DataFrame:
+    """The file with the most distinct lines (ties to the smallest path) and its first arrival."""
+    per_file = ls.groupBy("source_file").agg(
+        F.count_distinct("row_index").alias("_n"), F.min("received_at").alias("received_at"))
+    best = per_file.agg(F.min_by(F.struct("source_file", "received_at"),
+                                 F.struct(-F.col("_n"), F.col("source_file"))).alias("_b"))
+    return best.select("_b.source_file", "_b.received_at")
+
+
+def intake_batch_file(spark: SparkSession, folder: str, source_file: str | None = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """Load one file delivery into the warehouse folder `out_dir`; returns its validated, typed forms.
+
+    The delivery is the first of `source_file`, or of the file with the most lines.
+    Loading it again adds nothing.
+    """
+    ls = lines(spark, folder)
+    if source_file is None:
+        target = default_delivery(ls)
+    else:
+        target = (ls.filter(F.col("source_file") == source_file)
+                    .groupBy("source_file").agg(F.min("received_at").alias("received_at")))
+    target = cut_lineage(target)
+    intake_batch_all_job(spark, folder, out_dir or new_run_dir(spark, "intake"), deliveries=target)
+    delivery = ls.join(F.broadcast(target), ops.DELIVERY, "left_semi")
+    v = cross_field_warnings(validate_split(delivery).filter("valid"))
+    return v.select("source_file", "row_index", *ops.typed_form_columns(v), "warning_count")
+
+
 CSV_DELIVERY = [*ops.DELIVERY, "delivery_id"]
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..operators import intake as ops
 from ..operators.labeling import form_triage_label
-from ..operators.normalize import (coerce_and_clamp as coerce_cells, identifier_report,
+from ..operators.normalize import (coerce_and_clamp as coerce_cells, drop_identifiers, identifier_report,
+                                   identifier_warning_events,
                                    normalize_categories as normalize_cells, normalize_multivalue)
 from ..operators.validation import (LINE_KEY, compact, cross_field_warnings, distinct_lines,
                                     pattern_reason_parts, validate_split, with_reasons)
@@ -61,7 +62,7 @@ def run_lines(spark: SparkSession, folder: str) -> DataFrame:
     forms = ops.without_identifiers(raw_forms(spark, folder))
     hashes = forms.select(*LINE_KEY, *ops.HASHES).distinct()
     runs = ops.mark_repeats(ops.delivery_catalog(hashes)).filter(~F.col("skipped")).select(*ops.DELIVERY)
-    return validate_split(distinct_lines(forms.drop(*ops.HASHES).join(runs, ops.DELIVERY, "left_semi")))
+    return validate_split(distinct_lines(forms.drop(*ops.HASHES, ops.IDENTIFIERS).join(runs, ops.DELIVERY, "left_semi")))
 
 
 def intake_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,9 +135,16 @@ def normalize_chronic_conditions(spark: SparkSession, folder: str) -> DataFrame:
                      .alias("enfermedades_cronicas"))
 
 
-def drop_identifier_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Identifier columns removed from intake data, with their non-null cell counts."""
-    return identifier_report(read_table(spark, folder, "intake_forms"))
+def drop_identifier_columns(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Identifier columns removed from intake data, with their non-null cell counts.
+
+    Writes the table without them as `intake_forms` under `out_dir`, and one warning event per column.
+    """
+    out_dir, forms = out_dir or new_run_dir(spark, "intake"), read_table(spark, folder, "intake_forms")
+    drop_identifiers(forms)[0].write.mode("overwrite").parquet(f"{out_dir}/intake_forms")
+    report = cut_lineage(identifier_report(forms))
+    ops.append_rows(identifier_warning_events(report), f"{out_dir}/identifier_events")
+    return report
 
 
 def file_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,7 +234,7 @@ def _stored_max(df: DataFrame, value) -> DataFrame:
 
 def pseudo_id_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive PAT- pseudonyms for new valid lines, after the highest stored one."""
-    valid = run_lines(spark, folder).filter("valid").select(*LINE_KEY)
+    valid = store(run_lines(spark, folder).filter("valid").select(*LINE_KEY), "valid")
     start = _stored_max(read_table(spark, folder, "patients"),
                         ops.pseudo_id_number(F.col("pseudo_id")))
     numbered = ops.consecutive_ids(valid.crossJoin(F.broadcast(start)), F.col("_start"))
@@ -237,7 +245,7 @@ def append_episodes_with_ids(spark: SparkSession, folder: str, out_dir: str | No
     """New episodes with consecutive ids after the stored maximum, appended to `episodes`."""
     valid = run_lines(spark, folder).filter("valid")
     start = _stored_max(read_table(spark, folder, "episodes"), F.col("id"))
-    typed = valid.select(*LINE_KEY, *ops.typed_form_columns(valid))
+    typed = store(valid.select(*LINE_KEY, *ops.typed_form_columns(valid)), "valid")
     numbered = ops.consecutive_ids(typed.crossJoin(F.broadcast(start)), F.col("_start"))
     episodes = numbered.select(F.col("_id").alias("id"), "source_file", "row_index",
                                F.col("received_at").alias("fecha_ingreso"),
@@ -257,28 +265,6 @@ def split_patient_episode(spark: SparkSession, folder: str) -> DataFrame:
                       "attributes")
 
 
-def default_delivery(ls: DataFrame) -> DataFrame:
-    """The file with the most distinct lines (ties to the smallest path) and its first arrival."""
-    per_file = ls.groupBy("source_file").agg(
-        F.count_distinct("row_index").alias("_n"), F.min("received_at").alias("received_at"))
-    best = per_file.agg(F.min_by(F.struct("source_file", "received_at"),
-                                 F.struct(-F.col("_n"), F.col("source_file"))).alias("_b"))
-    return best.select("_b.source_file", "_b.received_at")
-
-
-def intake_batch_file(spark: SparkSession, folder: str, source_file: str | None = None) -> DataFrame:
-    """Validated, typed forms of one file delivery, ready to load (identifiers removed)."""
-    ls = lines(spark, folder)
-    if source_file is None:
-        target = default_delivery(ls)
-    else:
-        target = (ls.filter(F.col("source_file") == source_file)
-                    .groupBy("source_file").agg(F.min("received_at").alias("received_at")))
-    delivery = ls.join(F.broadcast(target), ops.DELIVERY, "left_semi")
-    v = cross_field_warnings(validate_split(delivery).filter("valid"))
-    return v.select("source_file", "row_index", *ops.typed_form_columns(v), "warning_count")
-
-
 def load_patients_first_wins(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Patients sent by another centre whose key is new, appended to `patients` under `out_dir`.
 

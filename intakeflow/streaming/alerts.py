@@ -83,6 +83,17 @@ def alert_table(spark: SparkSession, out_dir: str, stored: DataFrame) -> KeyedTa
     return table
 
 
+def merge_events(table: KeyedTable, events: DataFrame, batch_id: int) -> None:
+    """Bring the warnings and errors of one micro-batch into the alert table."""
+    candidates = ev.alert_candidates(events, None, None).persist()
+    parts = table.touched(candidates)
+    state = table.read(batch_id + 1, parts)
+    if state is None:
+        state = candidates.sparkSession.createDataFrame([], table.read(batch_id + 1).schema)
+    table.replace(batch_id + 1, parts, merge_state(state, candidates))
+    candidates.unpersist()
+
+
 def run_alert_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
                      max_files_per_trigger: int | None = None) -> str:
     """Run the alert stream over everything available, then stop; returns out_dir.
@@ -90,16 +101,10 @@ def run_alert_stream(spark: SparkSession, folder: str, out_dir: str | None = Non
     Restarting with the same out_dir resumes from the checkpoint.
     """
     out_dir = out_dir or new_run_dir(spark, "alert-stream")
-    stored = read_table(spark, folder, "alerts")
-    table = alert_table(spark, out_dir, stored)
+    table = alert_table(spark, out_dir, read_table(spark, folder, "alerts"))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        candidates = ev.alert_candidates(batch, None, None).persist()
-        parts = table.touched(candidates)
-        state = table.read(batch_id + 1, parts)
-        merged = merge_state(initial_state(stored).limit(0) if state is None else state, candidates)
-        table.replace(batch_id + 1, parts, merged)
-        candidates.unpersist()
+        merge_events(table, batch, batch_id)
 
     query = (table_stream(spark, folder, "system_events", max_files_per_trigger)
              .writeStream.foreachBatch(merge_batch)

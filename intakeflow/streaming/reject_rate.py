@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_dir
 from ..sources.tables import read_table, table_stream
+from .alerts import alert_table, merge_events
 
 COUNTS_SCHEMA = "struct<valid:bigint,rejected:bigint>"
 
@@ -36,6 +37,16 @@ def window_rates(counts: DataFrame, threshold: float = 0.10) -> DataFrame:
                     rate.cast("double").alias("rate"), (rate > threshold).alias("alert"))
 
 
+def rate_events(windows: DataFrame) -> DataFrame:
+    """Windows with too many rejects as warning events: one alert per hour, updated as more records arrive."""
+    hour = F.date_format("window_start", "yyyy-MM-dd'T'HH")
+    return windows.select(
+        F.format_string("reject-rate-%s-%012d", hour, "records").alias("event_id"), F.col("window_end").alias("timestamp"),
+        F.lit("pipeline").alias("service"), F.lit("pipeline.reject_rate.high").alias("event"), F.lit("warning").alias("level"),
+        hour.alias("correlation_id"), F.format_string("%.1f%% of the records of an hour were rejected", F.col("rate") * 100).alias("message"),
+        F.to_json(F.struct("records", "rejected", "rate")).alias("payload"))
+
+
 def reject_rate_batch(spark: SparkSession, folder: str, threshold: float = 0.10) -> DataFrame:
     """The same windows computed in one batch pass (for checks and backfills)."""
     ev = read_table(spark, folder, "system_events").dropDuplicates(["event_id"])
@@ -44,15 +55,19 @@ def reject_rate_batch(spark: SparkSession, folder: str, threshold: float = 0.10)
 
 def run_reject_rate_stream(spark: SparkSession, folder: str, out_dir: str | None = None,
                            threshold: float = 0.10) -> str:
-    """Maintain the window table and alert rows from the event stream; returns out_dir."""
+    """Maintain the window table, and the alert table, from the event stream; returns out_dir."""
     out_dir = out_dir or new_run_dir(spark, "reject-rate")
     stream = validation_counts(table_stream(spark, folder, "system_events")).dropDuplicates(
         ["event_id"])
     rates = window_rates(stream, threshold)
 
+    table = alert_table(spark, out_dir, read_table(spark, folder, "alerts"))
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         batch.write.mode("overwrite").parquet(f"{out_dir}/windows")
-        batch.filter("alert").write.mode("overwrite").parquet(f"{out_dir}/alert_rows")
+        merge_events(table, rate_events(batch.filter("alert")), batch_id)
+        batch.unpersist()
 
     query = (rates.writeStream.outputMode("complete").foreachBatch(write)
              .option("checkpointLocation", f"{out_dir}/checkpoint")
