@@ -15,14 +15,13 @@ import uuid
 from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.hashing import row_fingerprint, seeded_hash, set_fingerprint
+from ..functions.hashing import row_fingerprint, set_fingerprint
 from ..operators import evaluation as ev
 from ..operators import models as ops
 from ..operators import sampling
-from ..operators.ranking import bucketed_rank
 from ..presets import clinical
 from ..session import cut_lineage, path_exists, shared_dir
 from .training import split_dataset
@@ -196,42 +195,44 @@ def triage_cross_validation(spark: SparkSession, folder: str, k: int = 5,
                       "macro_f1", "acc_std", "f1_std")
 
 
-def permutation_importance(spark: SparkSession, folder: str, repeats: int = 10,
-                           params: dict | None = None) -> DataFrame:
-    """Mean accuracy lost on the test split when one feature is shuffled, per feature.
+def shuffled_copies(rows: DataFrame, repeats: int, block: int = 256) -> DataFrame:
+    """Copies of all rows (sample_id, target, features), in each of which one feature is shuffled: fi, rep, target, features.
 
-    Every (feature, repeat) permutation is a seeded hash order of the test rows;
-    the shuffled value of the row at position p is the value of the row at hash
-    position p. All permutations are scored in one distributed pass.
+    Rows are dealt at random to blocks of about `block`, the only time they move. Within a block
+    the hash order of its places, another one for every feature and repeat, tells which row each
+    takes its value from. Copies are made where the block lies, and no permutation is sorted whole.
     """
+    blocks = F.greatest(F.lit(1), F.ceil(F.lit(rows.count() / block)))
+    member = F.struct(F.xxhash64("sample_id").alias("h"), "sample_id", "target", "features")
+    dealt = rows.groupBy(F.pmod(F.xxhash64(F.lit("block"), "sample_id"), blocks).alias("block")).agg(
+        F.sort_array(F.collect_list(member)).alias("rows"))
+    combos = rows.sparkSession.range(len(clinical.FEATURES) * repeats).select(
+        (F.col("id") / repeats).cast("int").alias("fi"), (F.col("id") % repeats).cast("int").alias("rep"))
+    places = F.sequence(F.lit(0), F.size("rows") - 1)
+    donors = F.sort_array(F.transform(places, lambda i: F.struct(F.xxhash64("fi", "rep", "block", i).alias("h"), i.alias("place"))))
+
+    def swapped(donor: Column, i: Column) -> Column:
+        value = F.get(F.get("rows", donor["place"])["features"], F.col("fi"))
+        row = F.get("rows", i)
+        return F.struct(row["target"].alias("target"), F.transform(
+            row["features"], lambda x, k: F.when(k == F.col("fi"), value).otherwise(x)).alias("features"))
+
+    each = dealt.crossJoin(F.broadcast(combos)).withColumn("donors", donors)
+    return each.select("fi", "rep", F.transform("donors", swapped).alias("copies")).select("fi", "rep", F.inline("copies"))
+
+
+def permutation_importance(spark: SparkSession, folder: str, repeats: int = 10,
+                           params: dict | None = None) -> DataFrame:
+    """Mean accuracy lost on the test split when one feature is shuffled, per feature."""
     labels = clinical.TRIAGE_LABELS
     data = encoded_dataset(spark, folder).cache()
-    model = ops.train_forest(data.filter(F.col("split") == "train"), "target", labels,
-                             params=params)
+    model = ops.train_forest(data.filter(F.col("split") == "train"), "target", labels, params=params)
     test = data.filter(F.col("split") == "test").select("sample_id", "target", "features")
-    base = ops.predict(model, test, labels, TRIAGE_KEYS).agg(
-        F.avg((F.col("predicted") == F.col("target")).cast("double")).alias("baseline"))
-    combos = spark.createDataFrame(
-        [(i, name, r) for i, name in enumerate(clinical.FEATURES) for r in range(repeats)],
-        "fi int, feature string, rep int")
-    by_id = bucketed_rank(test, [F.col("sample_id")], [F.shiftright("sample_id", 12)],
-                          rank_col="_p").drop("_group_rows")
-    exploded = by_id.crossJoin(F.broadcast(combos))
-    h = seeded_hash("perm", F.concat_ws(":", F.col("feature"), F.col("rep"),
-                                        F.col("sample_id")))
-    donors = bucketed_rank(exploded.withColumn("_h", h), [F.col("_h"), F.col("sample_id")],
-                           [F.shiftright("_h", 12)], group=["fi", "rep"], rank_col="_q")
-    donors = donors.select("fi", "rep", F.col("_q").alias("_p"),
-                           F.element_at("features", F.col("fi") + 1).alias("_v"))
-    swapped = exploded.join(donors, ["fi", "rep", "_p"]).withColumn(
-        "features", F.transform("features", lambda x, i: F.when(i == F.col("fi"), F.col("_v"))
-                                .otherwise(x)))
-    scored = ops.predict(model, swapped, labels, TRIAGE_KEYS)
-    acc = scored.groupBy("fi", "feature", "rep").agg(
-        F.avg((F.col("predicted") == F.col("target")).cast("double")).alias("acc"))
-    out = (acc.crossJoin(base).groupBy("fi", "feature").agg(
-        (F.first("baseline") - F.avg("acc")).alias("importance"),
-        F.coalesce(F.stddev_pop("acc"), F.lit(0.0)).alias("std")))
-    out = cut_lineage(out.select("feature", "importance", "std"))
+    right = F.avg((F.col("predicted") == F.col("target")).cast("double"))
+    base = ops.predict(model, test, labels, TRIAGE_KEYS).agg(right).first()[0]
+    acc = ops.predict(model, shuffled_copies(test, repeats), labels, TRIAGE_KEYS).groupBy("fi", "rep").agg(right.alias("acc"))
+    name = F.get(F.array(*[F.lit(f) for f in clinical.FEATURES]), F.col("fi"))
+    out = cut_lineage(acc.groupBy(name.alias("feature")).agg(
+        (F.lit(base) - F.avg("acc")).alias("importance"), F.coalesce(F.stddev_pop("acc"), F.lit(0.0)).alias("std")))
     data.unpersist()
     return out

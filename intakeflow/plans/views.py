@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import views as ops
+from ..operators.paging import key_at, page_from
 from ..presets import clinical
+from ..session import store
 from ..sources.tables import read_table
 
 
@@ -66,46 +68,37 @@ def patient_overview(spark: SparkSession, folder: str,
 
 
 def patient_listing_page(spark: SparkSession, folder: str, limit: int = 50, offset: int = 0,
-                         triage_class_filter: str | None = None) -> DataFrame:
+                         triage_class_filter: str | None = None, after: tuple | None = None,
+                         counts: DataFrame | None = None) -> DataFrame:
     """One newest-first page of the listing after the class filter, with the total count.
 
-    The page is a top-k (offset + limit rows), never a global sort; the total is
-    a separate count joined as one row. Without a class filter the page is
-    taken from the patient table first, and only the page's keys (at most 500,
-    broadcast) are looked up in the episode and prediction logs.
+    A page costs about as much far down the listing as at its top. `after` is the time (in
+    microseconds) and key of the row before the page, if the caller has it; `offset` then only
+    numbers the rows. `counts` are stored `hourly_counts` of the listing. Without a class filter
+    only the page's keys (at most 500, broadcast) are looked up in the episode and prediction logs.
     """
     if not 1 <= limit <= 500:
         raise ValueError("limit must be between 1 and 500")
     if offset < 0:
         raise ValueError("offset must not be negative")
-    order = [F.desc_nulls_last("ingested_at"), F.desc("pseudo_id")]
+    patients, names = _t(spark, folder, "patients"), ["pseudo_id", "ingested_at"]
+    listed = patients.select(*names)
+    if triage_class_filter is not None:
+        listed = store(patient_overview(spark, folder, triage_class_filter)
+                       .select(*names, "triage_class", "disease_top_label"), "listing")
+    first, total = key_at(listed, "ingested_at", "pseudo_id", 0 if after else offset, counts)
+    page = page_from(listed, "ingested_at", "pseudo_id", after or first, limit, not after) if first else listed.limit(0)
     if triage_class_filter is None:
-        patients = _t(spark, folder, "patients")
-        page_keys = (patients.select("pseudo_id", "ingested_at").orderBy(*order)
-                     .offset(offset).limit(limit))
-        keys = F.broadcast(page_keys.select("pseudo_id"))
-        rows = ops.overview(
-            patients.join(keys, "pseudo_id", "left_semi"),
-            _t(spark, folder, "episodes").join(
-                keys.withColumnRenamed("pseudo_id", "paciente_pseudo_id"),
-                "paciente_pseudo_id", "left_semi"),
-            _t(spark, folder, "triage_predictions").join(
-                keys.withColumnRenamed("pseudo_id", "patient_pseudo_id"),
-                "patient_pseudo_id", "left_semi"),
-            _t(spark, folder, "disease_predictions").join(
-                keys.withColumnRenamed("pseudo_id", "patient_pseudo_id"),
-                "patient_pseudo_id", "left_semi"))
-        page = rows
-        total = patients.agg(F.count(F.lit(1)).alias("total"))
-    else:
-        rows = patient_overview(spark, folder, triage_class_filter)
-        page = rows.orderBy(*order).offset(offset).limit(limit)
-        total = rows.agg(F.count(F.lit(1)).alias("total"))
-    w = Window.orderBy(*order)
-    return (page.withColumn("position", F.row_number().over(w) + F.lit(offset))
-                .crossJoin(total)
-                .select(F.col("position").cast("long"), "pseudo_id", "ingested_at",
-                        "triage_class", "disease_top_label", "total"))
+        keys = F.broadcast(page.select("pseudo_id"))
+
+        def of_page(table: str, key: str) -> DataFrame:
+            return _t(spark, folder, table).join(keys.withColumnRenamed("pseudo_id", key), key, "left_semi")
+
+        page = ops.overview(of_page("patients", "pseudo_id"), of_page("episodes", "paciente_pseudo_id"),
+                            of_page("triage_predictions", "patient_pseudo_id"), of_page("disease_predictions", "patient_pseudo_id"))
+    place = F.row_number().over(Window.orderBy(F.desc_nulls_last("ingested_at"), F.desc("pseudo_id")))
+    return page.select((place + F.lit(offset)).cast("long").alias("position"), *names, "triage_class", "disease_top_label",
+                       F.lit(total).cast("long").alias("total"))
 
 
 def patient_record_detail(spark: SparkSession, folder: str,
