@@ -28,6 +28,7 @@ from intakeflow.session import new_run_dir
 
 LONGEST = 4
 TABLE_BITS = 27  # the bit table takes 16 MB
+SHARES = 64
 PART_BYTES = 1 << 23  # text bytes for each part of the key space
 _CUTS = np.zeros(256, bool)
 _CUTS[[*b".,;:!?\n\x0b\x0c\r"]] = True
@@ -211,7 +212,9 @@ def collocations(docs: DataFrame, least: int = 30, covered: int = 80, top: int =
     alone = phrases.join(inside, "gram", "left").where(~F.coalesce(hidden, F.lit(False))).drop("around")
     spelled = (alone.select("gram", F.posexplode("gram").alias("at", "id")).join(words, "id").groupBy("gram").agg(
         F.min("lang").alias("lang"), F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "word"))), lambda w: w["word"]), " ").alias("phrase")))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    best = _scored(alone, counts).join(spelled, "gram").withColumn("rank", rank.cast("long")).where(F.col("rank") <= top)
+    order = F.desc("score"), F.desc("a"), "phrase"
+    best = _scored(alone, counts).join(spelled, "gram").withColumn("share", F.pmod(F.xxhash64("gram"), F.lit(SHARES)))
+    for group in (["lang", "share"], ["lang"]):  # first the best of every share, so that no task orders a whole language
+        best = best.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long")).where(F.col("rank") <= top)
     sizes = words.where("word = ''").select("lang", F.col("found").alias("n"))
     return best.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
