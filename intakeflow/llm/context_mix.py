@@ -41,7 +41,6 @@ BEGUN, SEEN = (1, 2, 8, 64, 1024), (1, 8, 64)
 GATES = (len(BEGUN) + 1) * (len(SEEN) + 1)
 WORDS = "token long, word binary, count long"
 END = np.uint64(0x5EED0E2D5EED0E2D)
-NO_ID = -(1 << 63)
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -306,16 +305,16 @@ def scored_texts(docs: DataFrame, teaches: Column, key: str = "doc_id", text: st
                  frequent: float = 5e-6) -> DataFrame:
     """Log10 probabilities of whole texts, learned from the rows where `teaches` holds.
 
-    Returns one row per id: `id`, `n_tokens` (words and the end), `n_known`
+    Returns one row per row of `docs`: `id`, `n_tokens` (words and the end), `n_known`
     (tokens seen in learning), `train_tokens`, `base_score` (a unigram model with one
     added to every count), `score` (this model) and `bits_per_byte`. A null text is empty. Rows that repeat an
-    id, or have none, are scored together as one text of that id.
+    id, or have none, are scored one by one. An empty table gives no rows.
 
     Words that make up at least the share `frequent` of all tokens, 1 / `frequent` at
     most, are looked up in a broadcast table; only the others are joined, so no join
     key is hot. The share does not change any score.
     """
-    texts = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text).cast("string").alias("text"),
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"),
                         F.coalesce(teaches, F.lit(False)).alias("teaches"))
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Every pass reads this stored frame whole, so its batches are the same blocks of words each time.
@@ -342,18 +341,19 @@ def scored_texts(docs: DataFrame, teaches: Column, key: str = "doc_id", text: st
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot, counts, logs = table.value
         for batch in batches:
-            ids = batch["id"].to_numpy(zero_copy_only=False)
+            rows = batch["row"].to_numpy()
             for at, texts, tokens, text, _ in _distinct_words(batch["text"]):
                 tokens, n = tokens.view(np.int64), len(texts)
                 place = np.minimum(np.searchsorted(hot, tokens), max(len(hot) - 1, 0))
                 found = hot[place] == tokens if len(hot) else np.zeros(len(tokens), bool)
                 place, of = place[found], text[found]
                 base = np.log10(counts[place] + 1.0)
-                own = ids[at: at + n]
+                own = rows[at: at + n]
                 rest, where = tokens[~found], text[~found]
-                # The sums of a text travel as a row of its own, under a token made of its id.
+                # The sums of a text travel as a row of its own, under a token made of its row's number.
                 yield pa.record_batch({
-                    "id": np.r_[own, own[where]], "token": np.r_[mix(own.astype(np.int64).view(np.uint64)).view(np.int64), rest],
+                    "row": np.r_[own, own[where]], "id": pa.concat_arrays([batch["id"].slice(at, n), pa.nulls(len(rest), pa.int64())]),
+                    "token": np.r_[mix(own.view(np.uint64)).view(np.int64), rest],
                     "n": np.r_[np.bincount(text, minlength=n), np.zeros(len(rest), np.int64)],
                     "bytes": np.r_[np.diff(texts.offsets), np.zeros(len(rest), np.int64)],
                     "seen": np.r_[np.bincount(of, minlength=n), np.zeros(len(rest), np.int64)],
@@ -361,17 +361,18 @@ def scored_texts(docs: DataFrame, teaches: Column, key: str = "doc_id", text: st
                     "log": np.r_[np.bincount(of, logs[place], n), np.zeros(len(rest))],
                     "joins": np.r_[np.zeros(n, bool), np.ones(len(rest), bool)]})
 
-    parts = texts.select("id", "text").mapInArrow(
-        add, "id long, token long, n long, bytes long, seen long, base double, log double, joins boolean")
+    parts = texts.select("row", "id", "text").mapInArrow(
+        add, "row long, id long, token long, n long, bytes long, seen long, base double, log double, joins boolean")
     rare = priced.where(~common).select("token", F.col("count").alias("c"), F.col("log").alias("l"))
     joined = parts.join(rare, "token", "left")
     real = F.col("joins") & F.col("c").isNotNull()
-    sums = joined.groupBy("id").agg(
+    sums = joined.groupBy("row").agg(
+        F.max("id").alias("id"),
         F.sum("n").alias("n_tokens"), F.sum("bytes").alias("bytes"),
         F.sum(F.col("seen") + F.when(real & (F.col("c") > 0), 1).otherwise(0)).alias("n_known"),
         F.sum(F.col("base") + F.when(real, F.log10(F.col("c") + 1.0)).otherwise(0.0)).alias("base"),
         F.sum(F.col("log") + F.when(real, F.col("l")).otherwise(0.0)).alias("score"))
-    return sums.select(F.nullif("id", F.lit(NO_ID)).alias("id"), "n_tokens", "n_known", F.lit(total.n).cast("long").alias("train_tokens"),
+    return sums.select("id", "n_tokens", "n_known", F.lit(total.n).cast("long").alias("train_tokens"),
                        (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(total.n + total.v + 1)))).alias("base_score"),
                        "score", (F.col("score") / -F.log10(F.lit(2.0)) / F.greatest("bytes", F.lit(1))).alias("bits_per_byte"))
 

@@ -1,9 +1,9 @@
 """Verdicts on web pages from host rules and from trust that spreads along links.
 
 Pages that a rule fits get its verdict. The other hosts are judged by the link
-graph: hosts that are mostly allowed send trust to the hosts they link to, and
-hosts that are mostly blocked send distrust back to the hosts that link to them.
-Both are personalised PageRank, on the host edges and on the reversed edges.
+graph: hosts send trust to the hosts they link to by the share of their pages that
+rules allow, and distrust back to the hosts that link to them by the share that rules
+block. What counts is what reaches a host from others. Both are personalised PageRank, on the host edges and on the reversed edges.
 """
 
 from __future__ import annotations
@@ -68,12 +68,13 @@ def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, left: floa
     passes the damped mass on, split over a host's edges by their links. A walk ends
     when no more than the share `left` of what its first round moved is still on its
     way, whatever the other walks do. Mass that reaches a host without edges stays there.
+    A host's own seed is not part of its mass, only what comes back to it over links.
     """
     total = edges.groupBy("walk", "src").agg(F.sum("links").alias("total"))
     shares = cut_lineage(edges.join(total, ["walk", "src"]).select(
         "walk", F.col("src").alias("host"), "dst", (F.col("links") / F.col("total")).alias("share")))
     moving = cut_lineage(seeds)
-    steps, start = [moving], None
+    steps, start = [], None
     while start is None or moved:
         moving = cut_lineage(moving.join(shares, ["walk", "host"]).groupBy("walk", F.col("dst").alias("host")).agg(
             F.sum(F.col("mass") * F.col("share") * damping).alias("mass")))
@@ -94,15 +95,16 @@ def judge_pages(pages: DataFrame, rules: list[HostRule], key: str = "page_id", u
 
     Where no rule fits, a host is blocked when distrust makes up more than `limit`
     of all the trust and distrust that reach it. Hosts that neither reaches, and
-    urls without a host, are allowed. A host is a seed when one kind of rule covers
-    more than half of its pages. Null html has no links. Also returns `trust` and `distrust`.
+    urls without a host, are allowed; so one blocked page does not block the others of
+    its host. Null html has no links. Rows that repeat a key are judged one by one, and an
+    empty table gives no rows. Also returns `trust` and `distrust`.
     """
     at = pages.select(F.col(key), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
     ruled = at.withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules)).select(
         key, "host", "path", "fit.rule", "fit.verdict")
     share = {v: F.avg(F.when(F.col("verdict") == v, 1.0).otherwise(0.0)) for v in ("allow", "block")}
     hosts = ruled.where("host != ''").groupBy("host").agg(share["allow"].alias("trust"), share["block"].alias("distrust"))
-    seeds = hosts.select("host", F.expr("stack(2, 'trust', trust, 'distrust', distrust) as (walk, mass)")).where("mass > 0.5")
+    seeds = hosts.select("host", F.expr("stack(2, 'trust', trust, 'distrust', distrust) as (walk, mass)")).where("mass > 0")
     links = cut_lineage(host_edges(pages, url, html))
     walks = links.select(F.lit("trust").alias("walk"), "src", "dst", "links").union(
         links.select(F.lit("distrust"), F.col("dst"), F.col("src"), "links"))

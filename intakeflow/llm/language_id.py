@@ -2,12 +2,15 @@
 
 Subwords are the runs of two to four bytes of the lower-cased text, with everything
 but letters read as a space. Embeddings and softmax are trained together by
-stochastic gradient descent. Probabilities are calibrated by a temperature, and a
-text is rejected when its best one is lower than texts of known language ever get.
+stochastic gradient descent. Probabilities are calibrated by a temperature. A text is
+rejected when its best logit stands out much less than it does in texts of known
+language: subwords that were never learned say nothing, but even a slight lead may
+come out as a high probability.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -53,9 +56,14 @@ def pool(column: pa.Array, table: np.ndarray) -> np.ndarray:
     return sums / np.maximum(counts, 1)[:, None]
 
 
+def lead(logits: np.ndarray) -> np.ndarray:
+    """How far the best language stands above the average one; about 0 where nothing was learned."""
+    return logits.max(axis=1) - logits.mean(axis=1)
+
+
 @dataclass
 class LanguageModel:
-    """Pooling table, its projection to logits, and the least score that is accepted."""
+    """Pooling table, its projection to logits, and how far the best logit must stand out."""
 
     languages: list[str]
     table: np.ndarray
@@ -63,8 +71,10 @@ class LanguageModel:
     heat: float = 1.0
     least: float = 0.0
 
-    def scores(self, column: pa.Array) -> np.ndarray:
-        return softmax(pool(column, self.table) @ self.weights / self.heat)
+    def judge(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Probabilities of the languages for each text, and whether it is rejected."""
+        logits = pool(column, self.table) @ self.weights
+        return softmax(logits / self.heat), lead(logits) < self.least
 
     @classmethod
     def fit(cls, bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, languages: list[str], size: int = 16,
@@ -90,28 +100,28 @@ class LanguageModel:
         if len(back):
             logits = np.array([bags[i][1] @ table[bags[i][0]] for i in back]) @ weights
             model.heat = temperature(logits, labels[back])
-            best = softmax(logits / model.heat).max(axis=1)
-            model.least = float(min(0.5, 0.9 * np.quantile(best, 0.001)))
+            model.least = float(np.quantile(lead(logits), 0.001)) / 2
         if len(languages) <= size:
             model.table, model.weights = (table @ weights).astype(np.float32), np.eye(len(languages))
         return model
 
 
-def train(docs: DataFrame, teaches: Column, key: str, text: str, lang: str, each: int = 1000, most: int = 300) -> LanguageModel | None:
-    """Fit on about `each` documents per language of the `most` frequent ones, chosen by a hash of the key.
+def train(docs: DataFrame, teaches: Column, text: str, lang: str, each: int = 1000, most: int = 300) -> LanguageModel | None:
+    """Fit on about `each` distinct texts per language of the `most` frequent ones, chosen by their hash.
 
-    Subwords are counted where the texts are, so the driver gets at most 2^15 pairs
-    of a document. None without a labelled text.
+    Subwords are counted where the texts are; one task learns from the counts, and only
+    the model comes to the driver. Rows that repeat a text teach once, whatever their
+    ids. None without a labelled text, as in an empty table.
     """
     known = docs.where(teaches & F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
-        F.col(lang).alias("lang"), F.col(text).alias("text"), F.pmod(F.xxhash64(key), F.lit(1 << 30)).alias("draw"))
+        F.col(lang).alias("lang"), F.col(text).alias("text"), F.pmod(F.xxhash64(text), F.lit(1 << 62)).alias("draw"))
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most).collect()}
     if not counts:
         return None
     languages = sorted(counts)
     chosen = F.lit(False)
     for name in languages:
-        chosen = chosen | ((F.col("lang") == name) & (F.col("draw") < int((1 << 30) * min(1.0, each / counts[name]))))
+        chosen = chosen | ((F.col("lang") == name) & (F.col("draw") < int((1 << 62) * min(1.0, each / counts[name]))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,10 +135,15 @@ def train(docs: DataFrame, teaches: Column, key: str, text: str, lang: str, each
                                        "buckets": pa.array([own.astype(np.int32).tobytes()], pa.binary()),
                                        "shares": pa.array([(seen[own] / max(1, seen.sum())).astype(np.float32).tobytes()], pa.binary())})
 
-    rows = sorted(known.where(chosen).mapInArrow(count, "lang string, draw long, buckets binary, shares binary").collect(),
-                  key=lambda r: (r["draw"], r["lang"], r["buckets"]))
-    bags = [(np.frombuffer(r["buckets"], np.int32), np.frombuffer(r["shares"], np.float32)) for r in rows]
-    return LanguageModel.fit(bags, np.array([languages.index(r["lang"]) for r in rows]), languages)
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((r for batch in batches for r in batch.to_pylist()), key=lambda r: (r["draw"], r["lang"]))
+        bags = [(np.frombuffer(r["buckets"], np.int32), np.frombuffer(r["shares"], np.float32)) for r in rows]
+        model = LanguageModel.fit(bags, np.array([languages.index(r["lang"]) for r in rows]), languages)
+        yield pa.record_batch({"model": pa.array([pickle.dumps(model)], pa.binary())})
+
+    texts = known.where(chosen).groupBy("lang", "draw").agg(F.any_value("text").alias("text"))
+    counted = texts.mapInArrow(count, "lang string, draw long, buckets binary, shares binary")
+    return pickle.loads(counted.repartition(1).mapInArrow(learn, "model binary").first()["model"])
 
 
 def identified(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
@@ -136,7 +151,8 @@ def identified(docs: DataFrame, model: LanguageModel | None, text: str = "text")
 
     A null text, or one without a letter, is `und` with score 0 and rejected; so is
     every text without a model. Others get the best language learned, and are rejected
-    when its score is under the calibrated limit. Columns of these names are replaced.
+    when it stands out less than the calibrated limit asks. Rows that repeat are judged
+    alike, and an empty table gives no rows. Columns of these names are replaced.
     """
     out = ["lang_pred", "lang_score", "lang_rejected"]
     kept = docs.select(*[c for c in docs.columns if c not in out])
@@ -150,11 +166,11 @@ def identified(docs: DataFrame, model: LanguageModel | None, text: str = "text")
         for batch in batches:
             if not batch.num_rows:
                 continue
-            scores = model.scores(batch[text])
+            scores, rejected = model.judge(batch[text])
             best = scores.max(axis=1)
             names = np.array(model.languages, object)[scores.argmax(axis=1)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(names, pa.string()), pa.array(best), pa.array(best < model.least)],
+                [*batch.columns, pa.array(names, pa.string()), pa.array(best), pa.array(rejected)],
                 [*batch.schema.names, *out])
 
     schema = StructType(list(kept.schema)).add("lang_pred", "string").add("lang_score", "double").add("lang_rejected", "boolean")

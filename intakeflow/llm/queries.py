@@ -40,8 +40,8 @@ TOKEN_LIMIT = 1024
 
 
 def held_out(key: Column, folds: int) -> Column:
-    """Rows kept out of learning: those whose CRC-32 of the key as text leaves remainder 2."""
-    return F.crc32(key.cast("string")) % folds == 2
+    """Rows kept out of learning: those whose CRC-32 of the key as text leaves remainder 2. A null key does not."""
+    return F.coalesce(F.crc32(key.cast("string")) % folds == 2, F.lit(False))
 
 
 def tokenizer_file(name: str) -> str:
@@ -91,7 +91,7 @@ def text_probability(spark: SparkSession, folder: str) -> DataFrame:
 def text_language(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every text, learned from the documents whose language is known."""
     docs = read_table(spark, folder, "documents")
-    model = train(docs, ~held_out(F.col("doc_id"), 4), "doc_id", "text", "lang")
+    model = train(docs, ~held_out(F.col("doc_id"), 4), "text", "lang")
     return identified(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out(F.col("doc_id"), 4).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_rejected")
 

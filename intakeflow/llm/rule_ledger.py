@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from intakeflow.llm.textbytes import Texts, mix, span_hashes, windows
 
@@ -99,16 +100,19 @@ def ledger(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
     """One row per document: key, the measurements, and `failures`, the bits of all rules it fails.
 
     Words are runs of anything but space and 0x09 to 0x0D. Null and empty texts have
-    no words and so fail `few_words`. Other columns are not read.
+    no words and so fail `few_words`. Rows that repeat a key are measured one by one, and an
+    empty table gives an empty ledger. Other columns are not read.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"id": batch["id"], **{k: pa.array(v) for k, v in measure(batch["text"]).items()}})
 
-    kind = docs.schema[key].dataType.simpleString()
+    schema = StructType().add("id", docs.schema[key].dataType)
+    for name in MEASURES:
+        schema = schema.add(name, "long")
     measured = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text")).mapInArrow(
-        run, f"id {kind}, " + ", ".join(f"{m} long" for m in MEASURES))
+        run, schema)
     bits = [F.when(F.expr(r.fails), 1 << i).otherwise(0) for i, r in enumerate(RULES)]
     failures = bits[0]
     for bit in bits[1:]:

@@ -45,41 +45,52 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, limit:
         F.col("most"), F.col("weight") * F.max("level").over(everything)).alias("target"))
 
 
-def copies(key: Column, rate: Column, draw: Column | int) -> Column:
-    """How often a document is emitted: floor(rate), plus one by a draw from the hash of its key."""
-    drawn = F.pmod(F.xxhash64(key, F.lit(draw) if isinstance(draw, int) else draw), F.lit(1 << 40)) / float(1 << 40)
+def lot(key: Column, text: Column) -> Column:
+    """What a document's draw depends on: its key, or its text where it has no key."""
+    return F.when(key.isNull(), F.xxhash64(text)).otherwise(F.xxhash64(key))
+
+
+def copies(lot: Column, rate: Column, draw: Column | int) -> Column:
+    """How often a document is emitted: floor(rate), plus one by a draw from the hash of its lot."""
+    drawn = F.pmod(F.xxhash64(lot, F.lit(draw) if isinstance(draw, int) else draw), F.lit(1 << 40)) / float(1 << 40)
     return (F.floor(rate) + F.when(drawn < rate - F.floor(rate), 1).otherwise(0)).cast("long")
 
 
-def mixing_plan(sized: DataFrame, key: str, weights: list[float], share: float = 1.5, limit: float = 2.0,
+def mixing_plan(sized: DataFrame, weights: list[float], share: float = 1.5, limit: float = 2.0,
                 draws: int = 32) -> DataFrame:
     """Per source: `source_size`, `target`, `rate`, and the `draw` (hash seed) to use.
 
-    `sized` has the key, `source` and `size`. Where few long documents hold most of
+    `sized` has `lot`, `source` and `size`. Where few long documents hold most of
     a source's words, a single draw can miss the target widely; so `draws` seeds are
-    summed in one aggregate and each source keeps the one that comes nearest.
+    summed in one aggregate and each source keeps the one that comes nearest. The
+    draws of a source's documents are therefore not quite independent of each other.
     """
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, limit)
     rated = cut_lineage(targets.withColumn("rate", F.when(
         F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)))
     renamed = rated.select(F.col("source").alias("of"), "rate", "target")
-    taken = sized.join(renamed, F.col("source").eqNullSafe(F.col("of"))).groupBy("source").agg(F.array(*[
-        F.struct(F.abs(F.sum(F.col("size") * copies(F.col(key), F.col("rate"), d)) - F.first("target")).alias("off"),
+    taken = sized.join(sent(renamed), F.col("source").eqNullSafe(F.col("of"))).groupBy("source").agg(F.array(*[
+        F.struct(F.abs(F.sum(F.col("size") * copies(F.col("lot"), F.col("rate"), d)) - F.first("target")).alias("off"),
                  F.lit(d).alias("draw")) for d in range(draws)]).alias("tries"))
     best = taken.select(F.col("source").alias("of"), F.array_min("tries")["draw"].alias("draw"))
     return cut_lineage(rated.join(best, F.col("source").eqNullSafe(F.col("of"))).drop("of"))
 
 
-def planned(rows: DataFrame, plan: DataFrame, key: str) -> DataFrame:
-    """`rows` with the plan of their source and the number of `copies` to emit."""
+def sent(plan: DataFrame, most: int = 100_000) -> DataFrame:
+    """The plan, sent to every task if it has at most `most` sources, so that no document is moved to join it."""
+    return F.broadcast(plan) if plan.count() <= most else plan
+
+
+def planned(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """`rows`, which have a `lot`, with the plan of their source and the number of `copies` to emit."""
     own = plan.select(F.col("source").alias("plan_source"), "source_size", "target", "rate", "draw")
-    return (rows.join(own, rows["source"].eqNullSafe(own["plan_source"])).drop("plan_source")
-            .withColumn("copies", copies(F.col(key), F.col("rate"), F.col("draw"))).drop("rate", "draw"))
+    return (rows.join(sent(own), rows["source"].eqNullSafe(own["plan_source"])).drop("plan_source")
+            .withColumn("copies", copies(F.col("lot"), F.col("rate"), F.col("draw"))).drop("rate", "draw", "lot"))
 
 
 def sized_documents(docs: DataFrame, key: str, text: str, source: str) -> DataFrame:
-    """Key, source and number of words of every document, counted once."""
-    return cut_lineage(docs.select(F.col(key), F.col(source).alias("source"), word_count(F.col(text)).alias("size")))
+    """Key, lot, source and number of words of every document, counted once."""
+    return cut_lineage(docs.select(F.col(key), lot(F.col(key), F.col(text)).alias("lot"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")))
 
 
 def taken_words(docs: DataFrame, weights: list[float], key: str = "doc_id", text: str = "text",
@@ -87,20 +98,21 @@ def taken_words(docs: DataFrame, weights: list[float], key: str = "doc_id", text
     """What the mix takes of each document: key, `size`, `source_size`, `target` and `taken` (words, repeats counted).
 
     Null and empty texts have size 0 and add nothing. A null source is a source of its
-    own. Rows that repeat a key are drawn alike.
+    own. Rows that repeat a key are drawn alike, and so are those without a key that
+    repeat a text. An empty table gives no rows.
     """
     sized = sized_documents(docs, key, text, source)
-    return planned(sized, mixing_plan(sized, key, weights, **plan), key).select(
+    return planned(sized, mixing_plan(sized, weights, **plan)).select(
         key, "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame, weights: list[float], key: str = "doc_id", text: str = "text",
                     source: str = "source", **plan: float) -> DataFrame:
-    """The mix itself: the rows of `docs`, each as often as its source's rate says, with their own columns."""
-    sized = sized_documents(docs, key, text, source)
-    made = mixing_plan(sized, key, weights, **plan).select(
-        F.col("source").alias("plan_source"), F.col("rate").alias("plan_rate"), F.col("draw").alias("plan_draw"))
-    repeated = docs.join(made, docs[source].eqNullSafe(made["plan_source"])).withColumn(
-        "plan_copies", copies(docs[key], F.col("plan_rate"), F.col("plan_draw")))
-    return repeated.where("plan_copies > 0").select(
-        *[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("plan_copies"))).alias("plan_copy")).drop("plan_copy")
+    """The mix itself: the rows of `docs`, each as often as its source's rate says, with their own columns.
+
+    Columns may have any names: rows travel whole beside the plan.
+    """
+    plan_of = mixing_plan(sized_documents(docs, key, text, source), weights, **plan)
+    rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("source"), lot(F.col(key), F.col(text)).alias("lot"))
+    return planned(rows, plan_of).where("copies > 0").select(
+        "row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("row.*")

@@ -45,7 +45,9 @@ def table_bits(n_bits: int, tables: int, width: int, seed: int = 11) -> np.ndarr
 def _unit_links(unit: pa.Table, least: float) -> pa.RecordBatch | None:
     """Per vector of one index entry: its links that no earlier table has found, and its component here."""
     ids, table = unit["id"].to_numpy(), int(unit["pos"][0].as_py())
-    x = np.array(unit["vector"].to_pylist(), np.float64)
+    vectors = unit["vector"].to_pylist()
+    lengths = np.array([len(v) for v in vectors])
+    x = np.array([v + [0.0] * (lengths.max() - len(v)) for v in vectors], np.float64)
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     entries = np.array(unit["entries"].to_pylist(), np.int64)
     label, copies = unit["label"].to_numpy(), unit["copies"].to_numpy()
@@ -54,7 +56,7 @@ def _unit_links(unit: pa.Table, least: float) -> pa.RecordBatch | None:
     for at in range(0, len(ids), 256):
         i, j = np.nonzero(x[at: at + 256] @ x.T >= least)
         i += at
-        keep = (i != j) & (label[i] == label[j])
+        keep = (i != j) & (label[i] == label[j]) & (lengths[i] == lengths[j])
         if crossing:
             keep &= block[i] != block[j]
         i, j = i[keep], j[keep]
@@ -71,54 +73,69 @@ def _unit_links(unit: pa.Table, least: float) -> pa.RecordBatch | None:
 def linked_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label",
                    least: float = 0.98, tables: int = 16, width: int = 16, sample: int = 20_000,
                    most: int = 2048) -> DataFrame:
-    """Links between vectors of one label whose cosine is at least `least`.
+    """Links between vectors of one label and length whose cosine is at least `least`.
 
     Returns one row per row of `rows`: `id`, `n_links` (other vectors linked
     directly, copies included) and `component` (smallest id reachable by links,
-    itself included). Rows link with nothing if the label is null, or if the vector
-    is null, zero, or holds a null or non-finite value. Of vectors of unusual length
-    (not the most frequent one) only equal ones link.
-
-    The rotation is fitted on at most `sample` distinct vectors; every vector is
-    indexed. No pair under `least` is linked. A pair above it is missed when each
-    table has one of its bits changed, which for cosines near 0.98 and 16 tables
-    of 16 bits is rare (the tests measure recall).
+    itself included; null where no vector of the component has an id). Rows that repeat
+    an id, or have none, are vectors of their own. Rows link with nothing if the label is
+    null, or if the vector is null, zero, or holds a null or non-finite value.
+
+    Rotations are fitted on at most `sample` distinct vectors, one for each length that
+    has more vectors in the sample than components; other lengths are coded by the signs
+    of their components. Every vector is indexed. No pair under `least` is linked. A pair
+    above it is missed when each table has one of its bits changed, which for cosines near
+    0.98 and 16 tables of 16 bits is rare (the tests measure recall).
     """
     value = F.col("vector")
     known = rows.select(F.col(key).alias("id"), F.col(label).cast("long").alias("label"),
                         F.col(vector).cast("array<double>").alias("vector"))
-    sound = (F.col("label").isNotNull() & F.forall(value, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-             & F.exists(value, lambda v: v != 0))
+    sound = F.coalesce(
+        F.col("label").isNotNull() & F.forall(value, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+        & F.exists(value, lambda v: v != 0), F.lit(False))
+    # Equal vectors are one class, known by a number of its own, as ids may be null or repeated.
     classes = cut_lineage(known.where(sound).groupBy("label", "vector").agg(
-        F.min("id").alias("first"), F.count("*").alias("copies")))
-    lengths = classes.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    own = known.join(classes, ["label", "vector"]).select("id", "first", "copies")
-    if lengths is None:
-        return known.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
-    usual = classes.where(F.size("vector") == lengths.n)
-    fitted = usual.orderBy(F.xxhash64("first")).limit(sample).select("vector").toPandas()["vector"]
-    points = np.array(fitted.tolist(), np.float64)
-    mean, axes = learn_rotation(points / np.linalg.norm(points, axis=1, keepdims=True))
-    bits = table_bits(lengths.n, tables, min(width, lengths.n))
+        F.min("id").alias("first"), F.count("*").alias("copies")).withColumn("class", F.monotonically_increasing_id()))
+    drawn = classes.orderBy(F.xxhash64("vector"), "label").limit(sample).select("vector").toArrow()["vector"]
+    by_length: dict[int, list[np.ndarray]] = {}
+    for one in drawn:
+        by_length.setdefault(len(one), []).append(one.values.to_numpy())
+    rotations = {}
+    for length, found in by_length.items():
+        if len(found) > length:
+            points = np.array(found)
+            rotations[length] = learn_rotation(points / np.linalg.norm(points, axis=1, keepdims=True))
+
+    def code(x: np.ndarray) -> np.ndarray:
+        """Index entries of vectors of one length. Short ones are filed by half of their bits at most."""
+        length = x.shape[1]
+        bits = table_bits(length, tables, min(width, max(1, length // 2)))
+        unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+        mean, axes = rotations.get(length, (0.0, None))
+        signs = (unit if axes is None else (unit - mean) @ axes) > 0
+        return np.stack([signs[:, b] @ (1 << np.arange(bits.shape[1], dtype=np.int64)) for b in bits], axis=1)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = 1 << np.arange(bits.shape[1], dtype=np.int64)
         for batch in batches:
-            if batch.num_rows:
-                x = np.array(batch["vector"].to_pylist(), np.float64)
-                signs = (x / np.linalg.norm(x, axis=1, keepdims=True) - mean) @ axes > 0
-                entries = np.stack([signs[:, b] @ weights for b in bits], axis=1)
-                yield pa.record_batch({**{c: batch[c] for c in ("id", "label", "copies", "vector")},
+            lengths = np.diff(batch["vector"].offsets.to_numpy())
+            for length in np.unique(lengths):
+                own = batch.filter(pa.array(lengths == length))
+                entries = code(own["vector"].flatten().to_numpy().reshape(-1, length))
+                yield pa.record_batch({**{c: own[c] for c in ("id", "label", "copies", "vector")},
                                        "entries": pa.array(list(entries), pa.list_(pa.int64()))})
 
-    usual = usual.withColumnRenamed("first", "id")
-    coded = cut_lineage(usual.mapInArrow(encode, "id long, label long, copies long, vector array<double>, entries array<long>"))
-    filed = coded.select("id", "label", F.posexplode("entries").alias("pos", "entry")).select(
-        "id", "pos", F.xxhash64("label", "pos", "entry").alias("list"))
+    coded = cut_lineage(classes.select(F.col("class").alias("id"), "label", "copies", "vector").mapInArrow(
+        encode, "id long, label long, copies long, vector array<double>, entries array<long>"))
+    filed = coded.select("id", "label", F.size("vector").alias("length"), F.posexplode("entries").alias("pos", "entry")).select(
+        "id", "pos", F.xxhash64("label", "length", "pos", "entry").alias("list"))
     carried = work_units(filed, "list", "id", most).drop("list").join(coded, "id")
     found = cut_lineage(by_unit(carried, lambda u: _unit_links(u, least), "a long, b long, links long"))
-    counted = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
-    joined = components(found.select("a", "b").union(own.where("id != first").select("id", "first")))
-    return (known.select("id").join(own.join(counted, "first", "left"), "id", "left").join(joined, "id", "left")
-            .select("id", (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))).alias("n_links"),
-                    F.coalesce("component", "id").alias("component")))
+    counted = found.groupBy(F.col("a").alias("class")).agg(F.sum("links").alias("links"))
+    joined = components(found.select("a", "b")).withColumnRenamed("id", "class")
+    placed = (classes.select("class", "label", "vector", "first", "copies").join(counted, "class", "left").join(joined, "class", "left")
+              .withColumn("component", F.coalesce("component", "class")))
+    smallest = placed.groupBy("component").agg(F.min("first").alias("smallest"))
+    judged = placed.join(smallest, "component").select(
+        "label", "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.col("smallest").alias("component"))
+    alone = known.where(~sound).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
+    return known.where(sound).join(judged, ["label", "vector"]).select("id", "n_links", "component").unionByName(alone)

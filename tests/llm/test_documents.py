@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from intakeflow.llm.host_trust import HostRule, judge_pages, spread
 from intakeflow.llm.rule_ledger import RULES, ablation, ledger, passes
 from intakeflow.llm.source_mix import mixed_documents, taken_words
@@ -84,3 +87,39 @@ def test_a_small_walk_goes_on_beside_a_large_one(spark):
     seeds = [("trust", f"h{i}", 1.0) for i in range(200)] + [("distrust", "bad", 1.0)]
     got = {r.host: r.mass for r in spread(edges, spark.createDataFrame(seeds, "walk string, host string, mass double")).collect()}
     assert abs(got["far"] - 0.15 * 0.85 ** 2) < 1e-12
+
+
+def test_mix_without_ids_reaches_targets(spark):
+    docs = documents(spark, [" ".join(prose(i, 20)) for i in range(1200)], sources=["ab"[i % 2] for i in range(1200)])
+    rows = taken_words(docs.withColumn("doc_id", F.lit(None).cast("long")), [3, 1]).groupBy("target").agg(F.sum("taken").alias("taken")).collect()
+    assert len(rows) == 2 and all(abs(r.taken - r.target) < 0.02 * r.target for r in rows)
+    clashing = docs.withColumns({"copies": F.lit(1), "rate": F.lit(2), "lot": F.lit(3), "row": F.lit(4), "a-b": F.lit(5)})
+    mixed = mixed_documents(clashing, [3, 1])
+    assert mixed.columns == clashing.columns and mixed.where("lot = 3 and copies = 1 and row = 4").count() == mixed.count() > 0
+
+
+def test_walks_equal_plain_python(spark):
+    rng = random.Random(3)
+    links = Counter((rng.randrange(30), rng.randrange(30)) for _ in range(120))
+    edges = [(f"h{a}", f"h{b}", n) for (a, b), n in links.items() if a != b]
+    seeds = {f"h{i}": rng.random() for i in range(5)}
+    moving, want = dict(seeds), Counter()
+    for _ in range(200):
+        passed = Counter()
+        for a, b, n in edges:
+            passed[b] += 0.85 * moving.get(a, 0) * n / sum(m for c, _, m in edges if c == a)
+        want.update({h: 0.15 * m for h, m in passed.items()})
+        moving = passed
+    got = spread(spark.createDataFrame([("w", *e) for e in edges], "walk string, src string, dst string, links long"),
+                 spark.createDataFrame([("w", *s) for s in seeds.items()], "walk string, host string, mass double"))
+    found = {r.host: r.mass for r in got.collect()}
+    assert sum(abs(found.get(h, 0) - m) for h, m in want.items()) < 0.01 * sum(seeds.values())
+
+
+def test_a_partly_blocked_host_spreads_distrust_but_keeps_its_other_pages(spark):
+    pages = [(i, "http://mixed.org/" + ("bad/" if i < 4 else "good/"), "") for i in range(10)]
+    pages += [(10, "http://friend.org/", "<a href='http://mixed.org/bad/'>")]
+    frame = spark.createDataFrame(pages, "page_id int, url string, html string")
+    got = {r.page_id: r.verdict for r in judge_pages(frame, [HostRule("mixed.org", "/bad/", "block")]).collect()}
+    assert [got[i] for i in range(11)] == ["block"] * 4 + ["allow"] * 6 + ["block"]
+    assert judge_pages(frame.limit(0), [HostRule("a", "/", "block")]).count() == 0

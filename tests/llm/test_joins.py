@@ -11,6 +11,8 @@ from intakeflow.llm.vector_links import linked_vectors
 
 from .texts import ODD, WORD, documents, lowered, prose
 
+VECTORS = "vec_id long, embedding array<double>, label int"
+
 
 def joined(ids, linked):
     up = {i: i for i in ids}
@@ -69,3 +71,20 @@ def test_linked_vectors_find_what_all_pairs_find(spark):
     assert sum(got[i].n_links for i in want) >= 0.95 * sum(want.values())
     assert [got[i].n_links for i in (2000, 2001, 2002, 2003, 2004, 2005, 2006, 2007, 3000, 3001)] == [0] * 6 + [1, 1, 0, 0]
     assert got[1049].component == 0 and got[2007].component == 2006
+
+
+def test_vectors_of_two_lengths_without_or_with_repeated_ids(spark):
+    rng = np.random.default_rng(5)
+    rows, want = [], {}
+    for n in (2, 8, 40):
+        for c in range(60):
+            near = rng.normal(size=n)
+            for i in range(3):
+                rows.append((len(rows), [float(v) for v in near * (i + 1)], n * 100 + c))
+                want[len(rows) - 1] = (2, len(rows) - 1 - i)
+    got = {r.id: (r.n_links, r.component) for r in linked_vectors(spark.createDataFrame(rows, VECTORS)).collect()}
+    assert got == want
+    odd = [(None, [1.0, 2.0], 1), (None, [2.0, 4.0], 1), (7, [3.0, 6.0], 1), (7, [-1.0, 1.0], 1), (None, [-2.0, -2.0], 1), (7, None, 1)]
+    got = [tuple(r) for r in linked_vectors(spark.createDataFrame(odd, VECTORS)).collect()]
+    assert sorted(got, key=str) == sorted([(None, 2, 7), (None, 2, 7), (7, 2, 7), (7, 0, 7), (None, 0, None), (7, 0, 7)], key=str)
+    assert linked_vectors(spark.createDataFrame([], VECTORS)).count() == 0

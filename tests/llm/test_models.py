@@ -22,7 +22,7 @@ def test_language_of_held_out_texts(spark):
     langs = [list(alphabets)[i % 3] for i in range(300)]
     texts = [" ".join(prose(i, 30, alphabets[langs[i]])) for i in range(300)]
     docs = documents(spark, texts + ODD, langs + [None] * len(ODD)).withColumn("lettered", F.lit(1))
-    model = train(docs, F.col("doc_id") % 4 != 2, "doc_id", "text", "lang")
+    model = train(docs, F.col("doc_id") % 4 != 2, "text", "lang")
     got = {r.doc_id: r for r in identified(docs, model).collect()}
     held = [i for i in range(2, 300, 4)]
     assert sum(got[i].lang_pred == langs[i] for i in held) >= 0.97 * len(held)
@@ -30,7 +30,33 @@ def test_language_of_held_out_texts(spark):
     assert [got[300 + i].lang_pred == "und" for i in range(len(ODD))] == [t is None or not any(c.isalpha() for c in t) for t in ODD]
     assert all(0 <= r.lang_score <= 1 for r in got.values())
     empty = documents(spark, [None])
-    assert identified(empty, train(empty, F.lit(True), "doc_id", "text", "lang")).first().lang_pred == "und"
+    assert identified(empty, train(empty, F.lit(True), "text", "lang")).first().lang_pred == "und"
+
+
+def test_unlearned_languages_are_rejected(spark):
+    texts = [" ".join(prose(i, 30, "abcdefg" if i % 2 else "hijklmn")) for i in range(300)]
+    model = train(documents(spark, texts, ["aa" if i % 2 else "bb" for i in range(300)]), F.lit(True), "text", "lang")
+    strange = [" ".join(prose(1000 + i, 30, "бгджлф")) for i in range(50)]
+    got = {r.doc_id: r.lang_rejected for r in identified(documents(spark, texts + strange), model).collect()}
+    assert sum(got[i] for i in range(300)) <= 3 and sum(got[300 + i] for i in range(50)) >= 45
+
+
+def test_copies_without_ids_teach_once(spark):
+    texts = [" ".join(prose(i, 30, "abcdefg" if i % 2 else "hijklmn")) for i in range(100)] + [" ".join(prose(1, 30, "abcdefg"))] * 400
+    docs = documents(spark, texts, ["aa" if i % 2 or i >= 100 else "bb" for i in range(500)]).withColumn("doc_id", F.lit(None).cast("long"))
+    got = identified(docs, train(docs, F.lit(True), "text", "lang")).where("lang = lang_pred").count()
+    assert got >= 495
+
+
+def test_every_row_is_scored_also_without_an_id(spark):
+    texts = [" ".join(prose(i, 20)) for i in range(30)]
+    rows = documents(spark, texts + texts)
+    named = rows.withColumn("doc_id", F.when(F.col("doc_id") >= 30, F.col("doc_id") % 3))
+    whole = {r.id: r.score for r in scored_texts(rows, F.lit(True)).collect()}
+    got = scored_texts(named, F.lit(True)).collect()
+    assert sum(r.id is None for r in got) == 30 and len(got) == 60
+    assert np.allclose(sorted(r.score for r in got), sorted(whole.values()))
+    assert scored_texts(rows.limit(0), F.lit(True)).count() == 0
 
 
 def test_quality_of_held_out_texts(spark):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import good_quality, one_of_each
+from pyspark.sql import functions as F
+
+from corpus_pipeline import good_quality, known_language, one_of_each, weighted_mix
 
 from .texts import SCHEMA, prose
 
@@ -26,3 +28,17 @@ def test_one_row_of_each_group_is_kept(spark):
     kept = one_of_each(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r.source, r.doc_id) for r in kept.collect()) == [("c", 3), ("d", None), ("e", 5), ("f", 5)]
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    rows = [(i, " ".join(prose(i, 60)), "s") for i in range(20)] + [(99, "", "s")]
+    more = ["lang_pred", "row_key", "row", "id", "component", "failures", "n_words", "rate", "copies", "a-b"]
+    docs = rows_of(spark, *rows).withColumns({c: F.concat(F.lit(c), F.col("doc_id")) for c in more})
+    repeated = docs.union(docs)
+    for stage in (known_language, good_quality, one_of_each, weighted_mix):
+        for given in (docs, repeated):
+            kept = stage(spark, given, "")
+            assert kept.columns == docs.columns
+            found = kept.collect()
+            assert found and all(r[c] == f"{c}{r.doc_id}" for r in found for c in more)
+        assert stage(spark, docs.limit(0), "").count() == 0
