@@ -22,29 +22,33 @@ from intakeflow.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that was learned; those without letters or of doubtful language go."""
-    model = train(docs, F.lit(True), "doc_id", "text", "lang")
-    return identified(docs, model).where(~F.col("lang_rejected")).select(*docs.columns)
+    # Whole rows travel beside the text in this stage and the next, so their columns may have any names.
+    model = train(docs, F.lit(True), "text", "lang")
+    return identified(docs.select(F.struct("*").alias("row"), "text"), model).where(~F.col("lang_rejected")).select("row.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that fail no rule of the current policy."""
-    # Whole rows go through the ledger, as ids may be null or repeated.
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return ledger(rows, "row").where(passes(POLICY)).select("row.*")
+    """Documents that fail no rule of the current policy. Ids may be null or repeated."""
+    return ledger(docs.select(F.struct("*").alias("row"), "text"), "row").where(passes(POLICY)).select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of similar ones, that with the smallest id; one without an id if none has any.
 
-    Ids may be null or repeated, so rows are told apart by a key that is stored with them.
+    Where ids are null or repeated, rows are told apart by a key that is stored with them.
     """
-    folder = new_run_dir(spark, "keyed")
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        first = similar_texts(docs).where("id = component").select("id")
+        return docs.join(first, docs["doc_id"] == first["id"], "left_semi")
+    key, folder = "row_key", new_run_dir(spark, "keyed")
+    while key in docs.columns:
+        key += "_"
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(folder)
     keyed = spark.read.parquet(folder)
-    found = similar_texts(keyed, "row_key").join(keyed.select(F.col("row_key").alias("id"), "doc_id"), "id")
+    found = similar_texts(keyed, key).join(keyed.select(F.col(key).alias("id"), "doc_id"), "id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id")).alias("first")
-    kept = found.groupBy("component").agg(first).select(F.col("first.id").alias("row_key"))
-    return keyed.join(kept, "row_key", "left_semi").select(*docs.columns)
+    kept = found.groupBy("component").agg(first).select(F.col("first.id").alias(key))
+    return keyed.join(kept, keyed[key] == kept[key], "left_semi").drop(key)
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
