@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from intakeflow.llm.dense import softmax, temperature
-from intakeflow.llm.textbytes import BLOCK, KINDS, Texts
+from intakeflow.llm.textbytes import BLOCK, KINDS, Texts, values_of
 
 ORDERS, BITS = (2, 3, 4), 15
 UNKNOWN = "und"
@@ -147,7 +147,7 @@ def train(docs: DataFrame, teaches: Column, text: str, lang: str, each: int = 10
 
 
 def identified(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
-    """`docs` with `lang_pred`, `lang_score` (0 to 1) and `lang_rejected`.
+    """`docs` with `lang_pred`, `lang_score` (0 to 1) and `lang_rejected`. `text` may be a field of a struct.
 
     A null text, or one without a letter, is `und` with score 0 and rejected; so is
     every text without a model. Others get the best language learned, and are rejected
@@ -166,7 +166,7 @@ def identified(docs: DataFrame, model: LanguageModel | None, text: str = "text")
         for batch in batches:
             if not batch.num_rows:
                 continue
-            scores, rejected = model.judge(batch[text])
+            scores, rejected = model.judge(values_of(batch, text))
             best = scores.max(axis=1)
             names = np.array(model.languages, object)[scores.argmax(axis=1)]
             yield pa.RecordBatch.from_arrays(

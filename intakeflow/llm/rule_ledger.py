@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from intakeflow.llm.textbytes import Texts, mix, span_hashes, windows
+from intakeflow.llm.textbytes import Texts, mix, span_hashes, windows, values_of
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_lower", "n_upper")
 WINDOW = 8
@@ -101,17 +101,21 @@ def ledger(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
 
     Words are runs of anything but space and 0x09 to 0x0D. Null and empty texts have
     no words and so fail `few_words`. Rows that repeat a key are measured one by one, and an
-    empty table gives an empty ledger. Other columns are not read.
+    empty table gives an empty ledger. Other columns are not read. The key may be a whole
+    row as a struct, and the text a field of it (`row.text`), which then travels once.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"id": batch["id"], **{k: pa.array(v) for k, v in measure(batch["text"]).items()}})
+            yield pa.record_batch({"id": batch["id"], **{k: pa.array(v) for k, v in measure(values_of(batch, place)).items()}})
 
+    inside = text.startswith(f"{key}.")
+    place = "id" + text[len(key):] if inside else "text"
     schema = StructType().add("id", docs.schema[key].dataType)
     for name in MEASURES:
         schema = schema.add(name, "long")
-    measured = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text")).mapInArrow(
+    measured = docs.select(
+        F.col(key).alias("id"), *([] if inside else [F.col(text).cast("string").alias("text")])).mapInArrow(
         run, schema)
     bits = [F.when(F.expr(r.fails), 1 << i).otherwise(0) for i, r in enumerate(RULES)]
     failures = bits[0]

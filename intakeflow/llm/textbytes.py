@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
@@ -68,6 +69,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return out
 
 
+def values_of(batch: pa.RecordBatch, path: str) -> pa.Array:
+    """A column of a batch, or a field of a struct column (`row.text`)."""
+    name, *fields = path.split(".")
+    return pc.struct_field(batch[name], fields) if fields else batch[name]
+
+
 @dataclass
 class Texts:
     """The bytes of a column's texts, one after another; nulls are empty."""
@@ -91,7 +98,7 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def blocks(self, most: int = 8 * BLOCK):
+    def blocks(self, most: int = 2 * BLOCK):
         """Runs of whole texts of about `most` bytes, as (first row, Texts)."""
         at = 0
         while at < len(self):
