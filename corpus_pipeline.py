@@ -22,14 +22,14 @@ from intakeflow.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that was learned; those without letters or of doubtful language go."""
-    # Whole rows travel beside the text in this stage and the next, so their columns may have any names.
+    # Rows travel as one column in this stage and the next, so their own columns may have any names.
     model = train(docs, F.lit(True), "text", "lang")
-    return identified(docs.select(F.struct("*").alias("row"), "text"), model).where(~F.col("lang_rejected")).select("row.*")
+    return identified(docs.select(F.struct("*").alias("row")), model, "row.text").where(~F.col("lang_rejected")).select("row.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that fail no rule of the current policy. Ids may be null or repeated."""
-    return ledger(docs.select(F.struct("*").alias("row"), "text"), "row").where(passes(POLICY)).select("row.*")
+    return ledger(docs.select(F.struct("*").alias("row")), "row", "row.text").where(passes(POLICY)).select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
