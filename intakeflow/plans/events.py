@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ..operators import events as ops
 from ..presets import clinical
-from ..session import new_run_dir
+from ..session import new_run_dir, store
 from ..sources.tables import read_table
+from ..sources.text_index import piece_index, that_may_hold
 
 
 def run_event_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,15 +31,25 @@ LOG_SEARCH_TO = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 def log_search(spark: SparkSession, folder: str, service: str = "pipeline",
                substring: str = "rechaz", start: dt.datetime = LOG_SEARCH_FROM,
-               end: dt.datetime = LOG_SEARCH_TO) -> DataFrame:
-    """Events of one service whose message contains a substring, in [start, end)."""
-    ev = read_table(spark, folder, "system_events").filter(
+               end: dt.datetime = LOG_SEARCH_TO, index: DataFrame | None = None) -> DataFrame:
+    """Events of one service whose message contains a substring, in [start, end).
+
+    With an `index` of the messages (see `piece_index`), files that cannot match are not read.
+    """
+    log = read_table(spark, folder, "system_events")
+    ev = (log if index is None else that_may_hold(log, index, substring)).filter(
         (F.col("service") == service) & F.col("message").contains(substring)
         & (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
     cols = ["event_id", "timestamp", "event", "level", "correlation_id", "message"]
     return ops.unique_events(ev.select(*cols))
 
 
+def indexed_log_search(spark: SparkSession, folder: str, substring: str = "rechaz") -> DataFrame:
+    """The same search after indexing the log's messages; the stored index serves any later substring."""
+    index = store(piece_index(read_table(spark, folder, "system_events"), "message"), "log-index")
+    return log_search(spark, folder, substring=substring, index=index)
+
+
 def alert_scan(events: DataFrame, stored: DataFrame, as_of: dt.datetime | None = None,
                lookback_minutes: float = 10.0):
     """Merge the events of the lookback window into the stored alerts.
