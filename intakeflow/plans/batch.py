@@ -35,7 +35,7 @@ from ..operators.validation import cross_field_warnings, distinct_lines, validat
 from ..presets import clinical
 from ..session import cut_lineage, new_run_dir, path_exists, store
 from ..sources.claims import reserve_ids
-from ..sources.csv_files import delivered_records
+from ..sources.csv_files import delivered_records, stored_records
 from ..sources.tables import read_table
 from .deliveries import csv_files
 from .intake import lines
@@ -117,12 +117,12 @@ def _batch_id(pending: DataFrame, *cols: str) -> str | None:
 
 def intake_batch_all_job(spark: SparkSession, folder: str, out_dir: str,
                          mode: str = "replace", models: Models | None = None,
-                         deliveries: DataFrame | None = None) -> DataFrame:
+                         deliveries: DataFrame | None = None, forms: DataFrame | None = None) -> DataFrame:
     """Run the intake over every delivery under `folder`, or those named; returns one row per delivery.
 
-    New episodes are scored with `models`; without them their prediction records are pending.
+    `forms` are lines from elsewhere to take in their place. New episodes are scored with `models`; without them their prediction records are pending.
     """
-    forms = ops.as_text_cells(read_table(spark, folder, "intake_forms"))
+    forms = ops.as_text_cells(read_table(spark, folder, "intake_forms") if forms is None else forms)
     if deliveries is not None:
         forms = forms.join(deliveries, ops.DELIVERY, "left_semi")
     _, identifiers = drop_identifiers(forms)
@@ -148,6 +148,34 @@ def intake_batch_all_job(spark: SparkSession, folder: str, out_dir: str,
                          inserted.alias("patients_inserted"), inserted.alias("episodes_inserted"))
 
 
+def stored_csv_intake_job(spark: SparkSession, root: str, folder: str, out_dir: str, glob: str = "*.csv",
+                          models: Models | None = None) -> DataFrame:
+    """Run the intake over the CSV files in storage under `root`; returns one row per file.
+
+    Large files are read by many tasks. A file with a `reason` is rejected alone and noted
+    in `file_events`. A file that an earlier run loaded is skipped until its content changes.
+    """
+    records = store(stored_records(spark, root, clinical.FORM_COLUMNS, glob), "csv-records")
+    report = intake_batch_all_job(spark, folder, out_dir, models=models,
+                                  forms=records.where("row_index is not null").drop("file_reason"))
+    others = records.where("row_index is null").select(*ops.DELIVERY, F.col("file_reason").alias("reason"))
+    unreadable = others.where("reason is not null")
+    batch_id = _batch_id(unreadable, *ops.DELIVERY)
+    if batch_id:
+        _write(file_events(unreadable, ops.DELIVERY), out_dir, "file_events", batch_id)
+    none = {c: F.lit(0).cast("long") for c in ("records_in", "valid", "rejected", "patients_inserted", "episodes_inserted")}
+    return report.withColumn("reason", F.lit(None).cast("string")).unionByName(
+        others.withColumns({**none, "skipped": F.lit(True)}))
+
+
+def file_events(unreadable: DataFrame, key: list[str]) -> DataFrame:
+    """One error event per file that was rejected whole, with its reason."""
+    return unreadable.select(
+        *key, F.lit("pipeline.file.rejected").alias("event"), F.lit("error").alias("level"),
+        ops.run_id(*[F.col(c) for c in key]).alias("correlation_id"), F.col("received_at").alias("timestamp"),
+        F.lit("pipeline").alias("service"), F.to_json(F.struct("source_file", "reason")).alias("payload"))
+
+
 def _load(spark, judged, committed, folder, out_dir, batch_id, mode, models, key=ops.DELIVERY) -> None:
     """Everything that validated lines of new deliveries become: rejects, patients, episodes, predictions, metrics."""
     _write(ops.quarantine_rows(judged.filter(~F.col("valid")), key=key), out_dir, "rejects", batch_id)
@@ -241,12 +269,7 @@ def csv_batch_intake_job(spark: SparkSession, deliveries: DataFrame, folder: str
     pending = report.where(~F.col("noted"))
     batch_id = _batch_id(pending, "delivery_id", "digest")
     if batch_id:
-        unreadable = pending.where("status = 'rejected'")
-        _write(unreadable.select(
-            *CSV_DELIVERY, F.lit("pipeline.file.rejected").alias("event"), F.lit("error").alias("level"),
-            ops.run_id(*[F.col(c) for c in CSV_DELIVERY]).alias("correlation_id"), F.col("received_at").alias("timestamp"),
-            F.lit("pipeline").alias("service"), F.to_json(F.struct("source_file", "reason")).alias("payload")),
-            out_dir, "file_events", batch_id)
+        _write(file_events(pending.where("status = 'rejected'"), CSV_DELIVERY), out_dir, "file_events", batch_id)
         loaded = pending.where("status = 'loaded'").select("delivery_id")
         _load(spark, records.where(isrecord).join(loaded, "delivery_id", "left_semi"), committed, folder, out_dir,
               batch_id, mode, models, CSV_DELIVERY)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
-from intakeflow.plans import deliveries
-from intakeflow.sources.csv_files import delivered_records, stored_files
+from pyspark.sql import functions as F
+
+from intakeflow.plans import batch, deliveries
+from intakeflow.sources.csv_files import delivered_records, stored_files, stored_records
 
 from .builders import BASE_FORM
 
@@ -41,6 +44,43 @@ def test_files_in_storage_are_deliveries(spark, tmp_path):
     assert sorted((r["row_index"], r["edad"], r["sexo"]) for r in rows.collect()) == WHOLE
 
 
+def test_lines_of_stored_files_equal_whole_files(spark, tmp_path):
+    rng = random.Random(5)
+    pieces = ["45", "F", "", " ", "é", ",", ",", "\n", "\r\n", "\r", '"', '""', '"a, b"', '"a ""b"""', '"c\nd"', "x"]
+    made = {str(i): ("edad,sexo,notas\n" + "".join(rng.choices(pieces[:rng.choice([10, 13, 16])], k=12))).encode() for i in range(150)}
+    many = b"sexo,edad\n" + b"".join(b'"F",%d\n\n' % i for i in range(20_000))
+    for name, data in {**FILES, **made, "many": many, "blank": b"\n\r\n"}.items():
+        (tmp_path / f"{name}.csv").write_bytes(data or b"")
+    expected = delivered_records(stored_files(spark, str(tmp_path)), ["edad", "sexo"], "source_file")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = stored_records(spark, str(tmp_path), ["edad", "sexo"])
+        name = F.url_decode(F.element_at(F.split("source_file", "/"), -1)).alias("file")
+        cells = ["file_reason", "row_index", "edad", "sexo"]
+        left, right = (sorted(map(tuple, rows.select(name, *cells).collect()), key=str) for rows in (got, expected))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(right) > 20_000 and left == right
+
+
+def test_stored_files_are_loaded_once_and_bad_ones_noted(spark, sf0001, tmp_path):
+    form = {**BASE_FORM, "Telefono": "600"}
+    lines = [",".join(form), *[",".join({**form, "edad": age}.values()) for age in ("40", "200", "30")]]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "good.csv").write_text("\n".join(lines))
+    (tmp_path / "in" / "bad.csv").write_bytes(FILES["long record"])
+
+    def run():
+        rows = batch.stored_csv_intake_job(spark, str(tmp_path / "in"), sf0001, str(tmp_path / "out")).collect()
+        return {r["source_file"].rsplit("/")[-1]: (r["reason"], r["records_in"], r["rejected"], r["skipped"], r["episodes_inserted"])
+                for r in rows}
+
+    assert run() == {"good.csv": (None, 3, 1, False, 2), "bad.csv": ("parser", 0, 0, True, 0)}
+    assert run() == {"good.csv": (None, 3, 1, True, 0), "bad.csv": ("parser", 0, 0, True, 0)}
+    stored = {t: spark.read.parquet(str(tmp_path / "out" / t)) for t in ("patients", "episodes", "rejects", "file_events")}
+    assert {t: rows.count() for t, rows in stored.items()} == {"patients": 2, "episodes": 2, "rejects": 1, "file_events": 1}
+
+
 def test_quality_is_compared_with_earlier_deliveries(spark, tmp_path):
     def file(*ages):
         lines = [",".join(BASE_FORM), *[",".join({**BASE_FORM, "edad": a}.values()) for a in ages]]
