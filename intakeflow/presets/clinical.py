@@ -113,6 +113,12 @@ CATEGORY_SYNONYMS = {
         "no se": "no_se", "desconocido": "no_se"}, "no_se"),
 }
 
+# Further spellings that stand for one code when rejected lines are recovered.
+RECOVERY_SYNONYMS = {
+    "sexo": {"otros": "Otro", "na": "Otro"},
+    "embarazo": {"n/a": "na", "no_aplica": "na", "no aplica": "na", "ninguno": "na", "ninguna": "na"},
+}
+
 # Chronic condition codes accepted in the cleaned list, and the "none" marker.
 CHRONIC_ALLOWED = ["diabetes", "hipertension", "asma_epoc", "cardiopatia", "inmunosupresion",
                    "ninguna"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from intakeflow.plans import events, images, intake, training, views
+from intakeflow.plans import events, images, intake, surveillance, training, views
 from intakeflow.plans.reference_sql import reference_sql
 
 from .compare import duckdb_views, rows_of_duckdb, rows_of_spark
@@ -14,6 +14,9 @@ QUERIES = {
     "log_search": events.log_search,
     "run_event_timeline": events.run_event_timeline,
     "run_listing": events.run_listing,
+    "early_return_visits": surveillance.early_return_visits,
+    "condition_surveillance": surveillance.condition_surveillance,
+    "scored_form_drift": surveillance.scored_form_drift,
     "latest_episode_per_patient": views.latest_episode_per_patient,
     "latest_prediction_per_patient": views.latest_prediction_per_patient,
     "known_patient_keys": views.known_patient_keys,
