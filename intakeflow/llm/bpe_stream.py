@@ -43,7 +43,7 @@ def byte_letters() -> dict[str, int]:
 class ByteBpe:
     """Encoder and decoder of one tokenizer file (JSON text of a byte-level BPE without dropout)."""
 
-    def __init__(self, spec: str, remembered: int = 300_000):
+    def __init__(self, spec: str, remembered: int = 600_000):
         told = json.loads(spec)
         letters = byte_letters()
         spell = lambda token: bytes(letters[c] for c in token)
