@@ -59,8 +59,12 @@ def bucketed_rank(df: DataFrame, order: Sequence[Column], buckets: Sequence[Colu
 
 
 def hash_rank(df: DataFrame, hash_col: Column, tiebreak: Column, group: Sequence[str] = (),
-              bits: int = 12, rank_col: str = "_rank", size_col: str = "_group_rows") -> DataFrame:
-    """`bucketed_rank` ordered by a 32-bit hash then a unique tiebreak key."""
+              bits: int = 20, rank_col: str = "_rank", size_col: str = "_group_rows") -> DataFrame:
+    """`bucketed_rank` ordered by a 32-bit hash then a unique tiebreak key.
+
+    There are 2**(32 - bits) buckets in a group, however many rows it has: their
+    counts stay small enough to be ordered whole and broadcast.
+    """
     return bucketed_rank(df, [hash_col, tiebreak], [F.shiftright(hash_col, bits)], group,
                          rank_col, size_col)
 

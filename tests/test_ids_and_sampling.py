@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from intakeflow.operators import ranking
 from intakeflow.operators.intake import consecutive_ids, format_pseudo_id, load_first_wins
 from intakeflow.operators.sampling import inject_label_noise, stratified_cap, stratified_split
 
@@ -87,3 +88,10 @@ def test_many_single_line_deliveries_get_ids_in_order(spark):
     frame = spark.createDataFrame(rows, "source_file string, received_at timestamp, row_index bigint").repartition(5)
     got = {(r["received_at"], r["source_file"], r["row_index"]): r["_id"] for r in consecutive_ids(frame, F.lit(10)).collect()}
     assert [got[key] for key in sorted(got)] == list(range(11, 411))
+
+
+def test_rank_buckets_stay_few_however_many_rows(spark, monkeypatch):
+    held, offsets = [], ranking._offsets
+    monkeypatch.setattr(ranking, "_offsets", lambda counts, *rest: held.append(counts.count()) or offsets(counts, *rest))
+    ranked = stratified_split(spark.range(20_000).withColumn("label", F.lit("A")), "id", "label")
+    assert held[0] <= 4096 and ranked.where("split = 'train'").count() == 14_000
