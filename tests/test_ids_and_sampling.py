@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from intakeflow.operators import ranking
 from intakeflow.operators.intake import consecutive_ids, format_pseudo_id, load_first_wins
 from intakeflow.operators.sampling import inject_label_noise, stratified_cap, stratified_split
+from intakeflow.operators.validation import distinct_lines
 
 
 def lines(spark, n_files=3, per_file=50):
@@ -95,3 +96,9 @@ def test_rank_buckets_stay_few_however_many_rows(spark, monkeypatch):
     monkeypatch.setattr(ranking, "_offsets", lambda counts, *rest: held.append(counts.count()) or offsets(counts, *rest))
     ranked = stratified_split(spark.range(20_000).withColumn("label", F.lit("A")), "id", "label")
     assert held[0] <= 4096 and ranked.where("split = 'train'").count() == 14_000
+
+
+def test_lines_are_dealt_out_before_copies_are_merged(spark):
+    merged = distinct_lines(lines(spark).union(lines(spark)))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert merged.count() == 150 and plan.rindex("HashAggregate") < plan.index("Exchange")
