@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -27,6 +28,8 @@ from . import evaluation as ev
 # over the data grow more nodes, so a tree level takes one pass.
 DEFAULT_FOREST = {"numTrees": 50, "maxDepth": 12, "featureSubsetStrategy": "0.7",
                   "impurity": "entropy", "seed": 3, "maxMemoryInMB": 1024}
+# Training rows that one task keeps, bagged for every tree, when there are more than the cores share.
+ROWS_PER_TASK = 1_000_000
 
 
 def _long_format(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFrame:
@@ -103,10 +106,16 @@ def label_index(col: str, labels: Sequence[str]) -> Column:
 
 def train_forest(rows: DataFrame, label: str, labels: Sequence[str],
                  weight_col: str | None = None, params: dict | None = None):
-    """Fit a multiclass random forest on encoded rows (features array + label)."""
+    """Fit a multiclass random forest on encoded rows (features array + label).
+
+    For each level of the trees every partition sends the statistics of all nodes, however
+    few rows it holds. So the rows lie in about as many partitions as there are cores.
+    """
     p = dict(DEFAULT_FOREST, **(params or {}))
     data = (rows.withColumn("_y", label_index(label, labels)).filter(F.col("_y").isNotNull())
                 .withColumn("_x", array_to_vector("features")))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    data = data.coalesce(max(cores, math.ceil(data.count() / ROWS_PER_TASK)))
     rf = RandomForestClassifier(featuresCol="_x", labelCol="_y", probabilityCol="_prob",
                                 rawPredictionCol="_raw", predictionCol="_pred", **p)
     if weight_col:

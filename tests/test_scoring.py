@@ -8,7 +8,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from intakeflow.operators import models as ops
 from intakeflow.plans import batch, models, scoring
+from intakeflow.presets import clinical
 from intakeflow.session import new_run_dir
 from intakeflow.sources.tables import read_table
 
@@ -87,3 +89,9 @@ def test_csv_files_are_loaded_scored_and_loaded_once(spark, sf001, trained):
     assert all(r["episodes_inserted"] == 0 and r["status"] != "loaded" for r in again)
     assert batch.csv_batch_intake_job(spark, deliveries.limit(0), sf001, out).count() == 0
     assert {t: spark.read.parquet(f"{out}/{t}").count() for t in tables} == tables
+
+
+def test_forests_learn_from_as_many_partitions_as_there_are_cores(spark, monkeypatch):
+    monkeypatch.setattr(ops.RandomForestClassifier, "fit", lambda self, data: data.rdd.getNumPartitions())
+    rows = spark.range(100).select(F.lit("Alta").alias("target"), F.array(F.col("id").cast("double")).alias("features"))
+    assert ops.train_forest(rows.repartition(50), "target", clinical.TRIAGE_LABELS) == spark.sparkContext.defaultParallelism
