@@ -172,7 +172,7 @@ def triage_cross_validation(spark: SparkSession, folder: str, k: int = 5,
     rows = []
     for fold in range(k):
         fit_rows = s.filter(F.col("fold") != fold)
-        encoder = ops.fit_encoder(fit_rows)
+        encoder = cut_lineage(ops.fit_encoder(fit_rows))
         enc = ops.encode(s, encoder)
         model = ops.train_forest(enc.filter(F.col("fold") != fold), "target", labels,
                                  params=params)

@@ -95,3 +95,15 @@ def test_forests_learn_from_as_many_partitions_as_there_are_cores(spark, monkeyp
     monkeypatch.setattr(ops.RandomForestClassifier, "fit", lambda self, data: data.rdd.getNumPartitions())
     rows = spark.range(100).select(F.lit("Alta").alias("target"), F.array(F.col("id").cast("double")).alias("features"))
     assert ops.train_forest(rows.repartition(50), "target", clinical.TRIAGE_LABELS) == spark.sparkContext.defaultParallelism
+
+
+def test_each_fold_encodes_with_stored_medians_and_codes(spark, sf0001, monkeypatch):
+    encode, plans = ops.encode, []
+
+    def noted(rows, encoder):
+        plans.append(encoder._jdf.queryExecution().analyzed().toString())
+        return encode(rows, encoder)
+
+    monkeypatch.setattr(ops, "encode", noted)
+    assert models.triage_cross_validation(spark, sf0001, 2, {"numTrees": 2, "maxDepth": 2}).count() == 3
+    assert len(plans) == 2 and not any("Aggregate" in p for p in plans)
