@@ -65,7 +65,8 @@ def with_new_ids(typed: DataFrame, folder: str, out_dir: str, owner: str) -> Dat
     The ids come from ranges that no other job writing to `out_dir` gets, so jobs may overlap.
     A job repeated after a stop gives the same ids.
     """
-    spark, count = typed.sparkSession, typed.count()
+    spark, typed = typed.sparkSession, store(typed, "typed")  # read to count, to rank and to number
+    count = typed.count()
     stored = {"patients": F.max(ops.pseudo_id_number(F.col("pseudo_id"))), "episodes": F.max("id")}
     patient, episode = (
         reserve_ids(spark, f"{out_dir}/ids/{table}", owner, count, read_table(spark, folder, table).agg(last).first()[0] or 0)

@@ -97,6 +97,21 @@ def test_forests_learn_from_as_many_partitions_as_there_are_cores(spark, monkeyp
     assert ops.train_forest(rows.repartition(50), "target", clinical.TRIAGE_LABELS) == spark.sparkContext.defaultParallelism
 
 
+def test_forms_are_typed_once_before_they_are_numbered(spark, sf0001, monkeypatch):
+    number, read = batch.ops.consecutive_ids, []
+
+    def noted(forms, start):
+        read.extend(forms.inputFiles())
+        return number(forms, start)
+
+    monkeypatch.setattr(batch.ops, "consecutive_ids", noted)
+    forms = spark.range(3).select(F.lit("a.csv").alias("source_file"), F.lit(dt.datetime(2026, 3, 1)).alias("received_at"),
+                                  F.col("id").alias("row_index"))
+    numbered = batch.with_new_ids(forms, sf0001, new_run_dir(spark, "ids"), "one").orderBy("row_index").collect()
+    assert [r["episode_id"] - numbered[0]["episode_id"] for r in numbered] == [0, 1, 2]
+    assert read
+
+
 def test_each_fold_encodes_with_stored_medians_and_codes(spark, sf0001, monkeypatch):
     encode, plans = ops.encode, []
 
