@@ -17,7 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..presets import clinical
@@ -28,10 +28,15 @@ from . import evaluation as ev
 # over the data grow more nodes, so a tree level takes one pass.
 DEFAULT_FOREST = {"numTrees": 50, "maxDepth": 12, "featureSubsetStrategy": "0.7",
                   "impurity": "entropy", "seed": 3, "maxMemoryInMB": 1024}
-# Training rows that one task keeps, bagged for every tree, when there are more than the cores share.
+# Rows that one task trains on or scores when there are more than the cores share.
 ROWS_PER_TASK = 1_000_000
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Tasks for work with a forest: one per core, more only for many rows."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+
+
 def _long_format(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFrame:
     entries = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast(value_type)
                                  .alias("value")) for c in cols])
@@ -114,8 +119,7 @@ def train_forest(rows: DataFrame, label: str, labels: Sequence[str],
     p = dict(DEFAULT_FOREST, **(params or {}))
     data = (rows.withColumn("_y", label_index(label, labels)).filter(F.col("_y").isNotNull())
                 .withColumn("_x", array_to_vector("features")))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    data = data.coalesce(max(cores, math.ceil(data.count() / ROWS_PER_TASK)))
+    data = data.coalesce(task_count(rows.sparkSession, data.count()))
     rf = RandomForestClassifier(featuresCol="_x", labelCol="_y", probabilityCol="_prob",
                                 rawPredictionCol="_raw", predictionCol="_pred", **p)
     if weight_col:

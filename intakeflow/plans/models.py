@@ -129,10 +129,12 @@ def _run(spark, folder, task, label, labels, weight, prefix, out_dir, params, pr
             label, (F.col("_n") / F.greatest(F.lit(c) * F.col("_c"), F.lit(1))).alias("_w"))
         train = train.join(F.broadcast(w), label)
     model = ops.train_forest(train, label, labels, "_w" if weight else None, params)
-    test = ops.predict(model, data.filter(F.col("split") == "test"), labels, prob_keys)
+    # Every task that scores rows unpacks the whole forest first, so few tasks take the rows.
+    unseen = data.coalesce(ops.task_count(spark, data.count()))
+    test = ops.predict(model, unseen.filter(F.col("split") == "test"), labels, prob_keys)
     matrix = ev.confusion_matrix(test, label, "predicted", labels).cache()
     per_class = ev.per_class_metrics(matrix, labels).cache()
-    validated = ops.predict(model, data.filter(F.col("split") == "val"), labels, prob_keys)
+    validated = ops.predict(model, unseen.filter(F.col("split") == "val"), labels, prob_keys)
     right = validated.agg(F.avg((F.col("predicted") == F.col(label)).cast("double")).alias("share")).first()
     metrics = dict(_metrics_dict(per_class, labels, matrix), validation_accuracy=right["share"])
     version = register_model(spark, out_dir or model_store(spark, folder), task, prefix, model, encoder,

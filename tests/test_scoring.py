@@ -97,6 +97,23 @@ def test_forests_learn_from_as_many_partitions_as_there_are_cores(spark, monkeyp
     assert ops.train_forest(rows.repartition(50), "target", clinical.TRIAGE_LABELS) == spark.sparkContext.defaultParallelism
 
 
+def test_forests_score_rows_in_few_partitions(spark, sf0001, monkeypatch):
+    predict, seen = ops.predict, []
+
+    def noted(model, rows, *names):
+        seen.append(rows.rdd.getNumPartitions())
+        return predict(model, rows, *names)
+
+    monkeypatch.setattr(ops, "predict", noted)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        models.triage_training_run(spark, sf0001, new_run_dir(spark, "models"), {"numTrees": 2, "maxDepth": 2})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert seen and max(seen) <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_forms_are_typed_once_before_they_are_numbered(spark, sf0001, monkeypatch):
     number, read = batch.ops.consecutive_ids, []
 
