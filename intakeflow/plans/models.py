@@ -204,11 +204,14 @@ def shuffled_copies(rows: DataFrame, repeats: int, block: int = 256) -> DataFram
     the hash order of its places, another one for every feature and repeat, tells which row each
     takes its value from. Copies are made where the block lies, and no permutation is sorted whole.
     """
-    blocks = F.greatest(F.lit(1), F.ceil(F.lit(rows.count() / block)))
+    count, combinations = rows.count(), len(clinical.FEATURES) * repeats
+    blocks = F.greatest(F.lit(1), F.ceil(F.lit(count / block)))
     member = F.struct(F.xxhash64("sample_id").alias("h"), "sample_id", "target", "features")
-    dealt = rows.groupBy(F.pmod(F.xxhash64(F.lit("block"), "sample_id"), blocks).alias("block")).agg(
+    # The number of tasks follows the copies: by their own size the blocks would fit into one.
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64(F.lit("block"), "sample_id"), blocks)).repartition(
+        ops.task_count(rows.sparkSession, count * combinations), "block").groupBy("block").agg(
         F.sort_array(F.collect_list(member)).alias("rows"))
-    combos = rows.sparkSession.range(len(clinical.FEATURES) * repeats).select(
+    combos = rows.sparkSession.range(combinations).select(
         (F.col("id") / repeats).cast("int").alias("fi"), (F.col("id") % repeats).cast("int").alias("rep"))
     places = F.sequence(F.lit(0), F.size("rows") - 1)
     donors = F.sort_array(F.transform(places, lambda i: F.struct(F.xxhash64("fi", "rep", "block", i).alias("h"), i.alias("place"))))

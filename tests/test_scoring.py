@@ -114,6 +114,14 @@ def test_forests_score_rows_in_few_partitions(spark, sf0001, monkeypatch):
     assert seen and max(seen) <= 2 * spark.sparkContext.defaultParallelism
 
 
+def test_every_core_scores_shuffled_copies(spark):
+    rows = spark.range(2000).select(F.col("id").alias("sample_id"), F.lit("Alta").alias("target"),
+                                    F.array(*[F.col("id").cast("double")] * len(clinical.FEATURES)).alias("features"))
+    copies = models.shuffled_copies(rows, 1)
+    assert copies.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert copies.count() == 2000 * len(clinical.FEATURES)
+
+
 def test_forms_are_typed_once_before_they_are_numbered(spark, sf0001, monkeypatch):
     number, read = batch.ops.consecutive_ids, []
 
