@@ -102,3 +102,7 @@ def test_lines_are_dealt_out_before_copies_are_merged(spark):
     merged = distinct_lines(lines(spark).union(lines(spark)))
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert merged.count() == 150 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_merged_lines_stay_in_all_partitions(spark):
+    assert distinct_lines(lines(spark)).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
