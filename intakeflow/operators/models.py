@@ -114,14 +114,15 @@ def train_forest(rows: DataFrame, label: str, labels: Sequence[str],
     """Fit a multiclass random forest on encoded rows (features array + label).
 
     For each level of the trees every partition sends the statistics of all nodes, however
-    few rows it holds. So the rows lie in about as many partitions as there are cores.
+    few rows it holds. So the rows lie in about as many partitions as there are cores. Each
+    row's place in the trees is kept from level to level, not looked up from the root again.
     """
     p = dict(DEFAULT_FOREST, **(params or {}))
     data = (rows.withColumn("_y", label_index(label, labels)).filter(F.col("_y").isNotNull())
                 .withColumn("_x", array_to_vector("features")))
     data = data.coalesce(task_count(rows.sparkSession, data.count()))
     rf = RandomForestClassifier(featuresCol="_x", labelCol="_y", probabilityCol="_prob",
-                                rawPredictionCol="_raw", predictionCol="_pred", **p)
+                                rawPredictionCol="_raw", predictionCol="_pred", **{"cacheNodeIds": True, **p})
     if weight_col:
         rf = rf.setWeightCol(weight_col)
     return rf.fit(data)

@@ -113,3 +113,7 @@ def test_payloads_that_are_not_json_objects(spark):
 def test_foreign_patient_keys_have_no_number(spark):
     rows = spark.createDataFrame([("PAT-000012",), ("ext-7",), (None,)], "k string")
     assert [r[0] for r in rows.select(pseudo_id_number(F.col("k"))).collect()] == [12, None, None]
+
+
+def test_differential_ranks_the_scores_once(spark):
+    assert str(differential_topk(F.col("scores"))).count("array_sort") == 1

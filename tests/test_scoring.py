@@ -97,6 +97,17 @@ def test_forests_learn_from_as_many_partitions_as_there_are_cores(spark, monkeyp
     assert ops.train_forest(rows.repartition(50), "target", clinical.TRIAGE_LABELS) == spark.sparkContext.defaultParallelism
 
 
+def test_training_keeps_the_place_of_each_row_in_the_trees(spark):
+    rows = spark.range(300).select(
+        F.element_at(F.array(*[F.lit(x) for x in clinical.TRIAGE_LABELS]), (F.col("id") % 3 + 1).cast("int")).alias("target"),
+        F.array((F.col("id") % 3 + F.col("id") % 2).cast("double"), (F.col("id") % 7).cast("double")).alias("features"))
+    small = {"numTrees": 3, "maxDepth": 4}
+    kept, looked_up = (ops.train_forest(rows, "target", clinical.TRIAGE_LABELS, params=params)
+                       for params in (small, {**small, "cacheNodeIds": False}))
+    assert kept.getCacheNodeIds()
+    assert [t.toDebugString.split("\n", 1)[1] for t in kept.trees] == [t.toDebugString.split("\n", 1)[1] for t in looked_up.trees]
+
+
 def test_forests_score_rows_in_few_partitions(spark, sf0001, monkeypatch):
     predict, seen = ops.predict, []
 
