@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from intakeflow.operators import ranking
+from intakeflow.operators import ranking, validation
 from intakeflow.operators.intake import consecutive_ids, format_pseudo_id, load_first_wins
 from intakeflow.operators.sampling import inject_label_noise, stratified_cap, stratified_split
 from intakeflow.operators.validation import distinct_lines
@@ -106,3 +106,8 @@ def test_lines_are_dealt_out_before_copies_are_merged(spark):
 
 def test_merged_lines_stay_in_all_partitions(spark):
     assert distinct_lines(lines(spark)).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_more_lines_are_merged_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(validation, "LINES_PER_TASK", 10)
+    assert distinct_lines(lines(spark)).rdd.getNumPartitions() == 15
