@@ -111,3 +111,15 @@ def test_merged_lines_stay_in_all_partitions(spark):
 def test_more_lines_are_merged_in_more_partitions(spark, monkeypatch):
     monkeypatch.setattr(validation, "LINES_PER_TASK", 10)
     assert distinct_lines(lines(spark)).rdd.getNumPartitions() == 15
+
+
+def test_more_lines_are_numbered_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(validation, "LINES_PER_TASK", 10)
+    numbered = consecutive_ids(lines(spark), F.lit(0))
+    assert numbered.rdd.getNumPartitions() == 15 and numbered.agg(F.max("_id")).first()[0] == 150
+
+
+def test_ranks_count_rows_without_a_group_or_bucket(spark):
+    rows = spark.createDataFrame([(None, None, 1), (None, None, 2), (None, 5, 3), ("a", None, 4), ("a", 5, 5)], "g string, b int, k int")
+    ranked = ranking.bucketed_rank(rows, [F.col("b"), F.col("k")], [F.col("b")], ["g"], partitions=3)
+    assert {r["k"]: (r["_rank"], r["_group_rows"]) for r in ranked.collect()} == {1: (0, 3), 2: (1, 3), 3: (2, 3), 4: (0, 2), 5: (1, 2)}
