@@ -66,9 +66,12 @@ def score_forms(forms: DataFrame, models: Models | None) -> DataFrame:
 def stored_scores(spark: SparkSession, forms: DataFrame, models: Models | None) -> DataFrame:
     """Scored forms, written once and read back.
 
-    `inference_time_ms` is the run's time divided by its forms, rounded up.
+    `inference_time_ms` is the run's time divided by its forms, rounded up. Forms pack so well that
+    Spark would read many thousands in one task, so they are dealt out to every core to be scored.
     """
     path, started = new_run_dir(spark, "scored"), time.perf_counter()
+    if models:
+        forms = forms.repartition(spark.sparkContext.defaultParallelism, "id")
     score_forms(forms, models).write.parquet(path)
     elapsed, scored = time.perf_counter() - started, spark.read.parquet(path)
     return scored.withColumn("inference_time_ms", F.lit(math.ceil(1000 * elapsed / max(scored.count(), 1))))

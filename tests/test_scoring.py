@@ -125,6 +125,13 @@ def test_forests_score_rows_in_few_partitions(spark, sf0001, monkeypatch):
     assert seen and max(seen) <= 2 * spark.sparkContext.defaultParallelism
 
 
+def test_forms_from_one_small_file_are_scored_on_every_core(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(scoring, "score_forms", lambda forms, models: dealt.append(forms.rdd.getNumPartitions()) or forms)
+    assert scoring.stored_scores(spark, spark.range(100).coalesce(1), object()).count() == 100
+    assert dealt == [spark.sparkContext.defaultParallelism]
+
+
 def test_every_core_scores_shuffled_copies(spark):
     rows = spark.range(2000).select(F.col("id").alias("sample_id"), F.lit("Alta").alias("target"),
                                     F.array(*[F.col("id").cast("double")] * len(clinical.FEATURES)).alias("features"))
